@@ -70,21 +70,22 @@ def event_messages(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding the topic
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed events of the landed topic (batch or stream).
 
     A message gives no row when its value is not JSON, its event time is
     missing or not an instant, or it has no lat or lng.  Replays stay.
     Hour, day of week (1 = Sunday) and month come from the local wall clock.
+    Columns named in ``keep`` (for example the topic) are carried along.
     """
     parsed = messages.select(
-        "kafka_partition", "msg_offset", "broker_time",
+        "kafka_partition", "msg_offset", "broker_time", *keep,
         F.from_json("msg_value", EVENT_SCHEMA).alias("e"),
         F.try_parse_json("msg_value").isNotNull().alias("_json"),
     )
     fields = [F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_time"]
     typed = parsed.select(
-        "kafka_partition", "msg_offset", "broker_time", "_json",
+        "kafka_partition", "msg_offset", "broker_time", "_json", *keep,
         F.col("e.event_time").try_cast("timestamp").alias("event_time"),
         *fields,
     ).where(F.col("_json") & F.col("event_time").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
@@ -98,6 +99,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
         F.hour(local).alias("hour"),
         F.dayofweek(local).alias("day_of_week"),
         F.month(local).alias("month"),
+        *keep,
     )
 
 
@@ -126,18 +128,20 @@ def trigger_of(ts: Column, start: Column, every_seconds: int = 60) -> Column:
 
 
 def replay_watermark(scored: DataFrame, start: Column, every_seconds: int = 60,
-                     delay_seconds: int = 120) -> DataFrame:
-    """Rows tagged with their trigger and the watermark in force for it.
-
-    The watermark of a trigger is the latest event time seen in all earlier
-    triggers minus the delay, as a streaming query computes it between
-    micro-batches.  The per-trigger table has one row per interval.
+                     delay_seconds: int = 120, lag: int = 0) -> DataFrame:
+    """Rows tagged with their trigger and the watermark that judges them late.
+
+    With ``lag=0`` the watermark of a trigger is the latest event time seen
+    in all earlier triggers minus the delay.  Spark's stateful operators
+    judge late input against the watermark of the previous batch (and evict
+    state with the current one); ``lag=1`` reproduces that.  The per-trigger
+    table has one row per interval.
     """
     tagged = scored.withColumn("batch_id", trigger_of(F.col("ingested_at"), start, every_seconds))
     per_trigger = tagged.groupBy("batch_id").agg(F.max("event_time").alias("_max"))
     wm = per_trigger.select(
         "batch_id",
-        (F.max("_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        (F.max("_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1 - lag))
          - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
     return tagged.join(wm, "batch_id", "left")
@@ -159,11 +163,11 @@ def window_risk(rows: DataFrame, window: str = "1 minute", threshold: float = HI
 
 
 def replay_window_risk(scored: DataFrame, start: Column, window: str = "1 minute", every_seconds: int = 60,
-                       delay_seconds: int = 120, threshold: float = HIGH_RISK) -> DataFrame:
+                       delay_seconds: int = 120, threshold: float = HIGH_RISK, lag: int = 0) -> DataFrame:
     """Final windowed risk of a stream replayed in triggers of
     ``every_seconds`` of arrival time: rows whose window ended at or before
     their trigger's watermark are late and dropped, as the stream drops them."""
-    tagged = replay_watermark(scored, start, every_seconds, delay_seconds)
+    tagged = replay_watermark(scored, start, every_seconds, delay_seconds, lag)
     w_end = F.window("event_time", window)["end"]
     kept = tagged.where(F.col("watermark").isNull() | (w_end > F.col("watermark")))
     return window_risk(kept, window, threshold)

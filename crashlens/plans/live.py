@@ -42,10 +42,7 @@ def event_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scored_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded events with the rule-based stand-in score and their topic."""
-    msgs = messages(spark, base_dir)
-    decoded = ev.decode_events(msgs)
-    topics = msgs.select("kafka_partition", "msg_offset", "topic")
-    return ev.standin_risk(decoded).join(topics, ["kafka_partition", "msg_offset"])
+    return ev.standin_risk(ev.decode_events(messages(spark, base_dir), keep=("topic",)))
 
 
 def live_window_risk(spark: SparkSession, base_dir: str) -> DataFrame:
