@@ -38,3 +38,18 @@ def explicit_null_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reports_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return dc.reports_by_state(report_docs_typed(spark, base_dir))
+
+
+def report_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "report_changes")
+
+
+def report_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the change feed, store the result as a new table version, read it back."""
+    from crashlens.operators import changes as ch
+    from crashlens.session import work_path
+
+    final = ch.report_columns(ch.apply_changes(report_docs(spark, base_dir), report_changes(spark, base_dir)))
+    path = work_path(spark, "reports")
+    final.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
