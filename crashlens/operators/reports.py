@@ -249,14 +249,17 @@ def overall_summary(curated: DataFrame) -> DataFrame:
     )
 
 
-def contingency(df: DataFrame, row: str, col: str, col_values: Sequence | None = None) -> DataFrame:
+def contingency(df: DataFrame, row: str, col: str, col_values: Sequence | None = None,
+                weight: str | None = None) -> DataFrame:
     """Zero-filled cross-tabulation in long form: (row, col, accidents).
 
     The grid is every row value present by every column value present
     (NULL being a value of its own).  Column values are few (a category);
     they are discovered with one small distinct query when not given.
+    With ``weight`` the input rows are pre-aggregated counts to add up.
     """
-    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("accidents"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.groupBy(row, col).agg(n.alias("accidents"))
     if col_values is None:
         col_values = [r[0] for r in counts.select(col).distinct().collect()]
     dtype = dict(df.dtypes)[col]

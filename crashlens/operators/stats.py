@@ -73,14 +73,19 @@ def mid_ranks(counts: DataFrame, value: str, n: str = "n", buckets: int = 64) ->
     return joined.select(F.col(value), F.col("n"), rank.cast("double").alias("rank"), F.col("total"))
 
 
-def chi_square(df: DataFrame, row: str, col: str) -> DataFrame:
+def _count(weight: str | None) -> Column:
+    return F.sum(weight) if weight else F.count(F.lit(1))
+
+
+def chi_square(df: DataFrame, row: str, col: str, weight: str | None = None) -> DataFrame:
     """Chi-square test of independence of two categorical columns.
 
     The grid is every row value by every column value present (NULL is a
     category), zeros included.  Returns one row: chi2, dof, n, p_value,
-    cramers_v, reject_h0.
+    cramers_v, reject_h0.  ``weight`` names a count column when the rows
+    are already aggregated.
     """
-    grid = contingency(df, row, col).withColumnRenamed("accidents", "o")
+    grid = contingency(df, row, col, weight=weight).withColumnRenamed("accidents", "o")
     all_rows = Window.partitionBy()
     # The grid has one row per category pair, so these windows are small.
     g = grid.select(
@@ -119,14 +124,14 @@ def chi_square(df: DataFrame, row: str, col: str) -> DataFrame:
     ).withColumn("reject_h0", F.col("p_value") < ALPHA)
 
 
-def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
+def spearman(df: DataFrame, x: str, y: str, weight: str | None = None) -> DataFrame:
     """Spearman's rho of two columns over rows where both are present.
 
     One row: rho, n, p_value, reject_h0.  Rows are reduced to counts per
     (x, y) pair before ranks are attached, and the correlation is computed
     on centred ranks so large n does not lose precision.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(F.count(F.lit(1)).alias("n"))
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(_count(weight).alias("n"))
     rx = mid_ranks(pairs.groupBy(x).agg(F.sum("n").alias("n")), x).select(x, F.col("rank").alias("rx"))
     ry = mid_ranks(pairs.groupBy(y).agg(F.sum("n").alias("n")), y).select(y, F.col("rank").alias("ry"),
                                                                          F.col("total"))
@@ -148,13 +153,14 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     return out.select("rho", "n", p.alias("p_value")).withColumn("reject_h0", F.col("p_value") < ALPHA)
 
 
-def kruskal_wallis_stat(df: DataFrame, value: str, group: str, min_size: int = 6) -> DataFrame:
+def kruskal_wallis_stat(df: DataFrame, value: str, group: str, min_size: int = 6,
+                        weight: str | None = None) -> DataFrame:
     """Kruskal-Wallis H over the groups with at least ``min_size`` rows.
 
     One row: h, dof, n (rows in the kept groups), p_value, reject_h0.
     """
     data = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    pairs = data.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    pairs = data.groupBy(group, value).agg(_count(weight).alias("n"))
     sizes = pairs.groupBy(group).agg(F.sum("n").alias("size"))
     kept = sizes.where(F.col("size") >= min_size).select(group)
     kept_pairs = pairs.join(kept, on=group, how="left_semi")
@@ -243,20 +249,30 @@ def severe_indicator(df: DataFrame) -> DataFrame:
 
 
 def statistical_tests(curated: DataFrame) -> DataFrame:
-    """The four tests of the statistics job as one table (one row per test)."""
+    """The four tests of the statistics job as one table (one row per test).
+
+    The incidents are scanned once: all four tests only need the joint
+    counts of (weather bucket, severity, night flag, visibility), a table
+    bounded by the number of distinct combinations, which is stored once
+    (checkpoint) and shared by the tests.
+    """
     cols = ["test", "h0", "statistic", "dof", "n", "p_value", "cramers_v", "reject_h0"]
+    profile = severe_indicator(
+        curated.groupBy("weather_bucket", "severity", "is_night", "visibility_mi").agg(F.count(F.lit(1)).alias("w"))
+    ).checkpoint()
 
     def tag(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("test"), F.lit(H0_TEXT[name]).alias("h0"), *df.columns)
 
-    chi_w = tag(chi_square(curated, "weather_bucket", "severity"), "chi2_independence").select(
+    chi_w = tag(chi_square(profile, "weather_bucket", "severity", weight="w"), "chi2_independence").select(
         "test", "h0", F.col("chi2").alias("statistic"), "dof", "n", "p_value", "cramers_v", "reject_h0")
-    chi_n = tag(chi_square(severe_indicator(curated), "is_night", "severe"), "chi2_night_vs_severe").select(
+    chi_n = tag(chi_square(profile, "is_night", "severe", weight="w"), "chi2_night_vs_severe").select(
         "test", "h0", F.col("chi2").alias("statistic"), "dof", "n", "p_value", "cramers_v", "reject_h0")
-    sp = tag(spearman(curated, "visibility_mi", "severity"), "spearman_visibility_severity").select(
+    sp = tag(spearman(profile, "visibility_mi", "severity", weight="w"), "spearman_visibility_severity").select(
         "test", "h0", F.col("rho").alias("statistic"), F.lit(None).cast("int").alias("dof"), "n", "p_value",
         F.lit(None).cast("double").alias("cramers_v"), "reject_h0")
-    kw = tag(kruskal_wallis_stat(curated, "visibility_mi", "severity"), "kruskal_visibility_by_severity").select(
+    kw = tag(kruskal_wallis_stat(profile, "visibility_mi", "severity", weight="w"),
+             "kruskal_visibility_by_severity").select(
         "test", "h0", F.col("h").alias("statistic"), "dof", "n", "p_value",
         F.lit(None).cast("double").alias("cramers_v"), "reject_h0")
     return chi_w.unionByName(chi_n).unionByName(sp).unionByName(kw).select(*cols)

@@ -125,3 +125,18 @@ def test_nearest_within_matches_all_pairs(spark, base_dir):
     have = sorted(zip(got["probe_id"], got["rank"], got["id"], got["in_radius"]))
     assert have == want
     assert {900001, 900002} <= set(got["probe_id"])
+
+
+def test_statistics_job_equals_the_separate_tests(spark, base_dir):
+    cur = incidents.curated(spark, base_dir)
+    job = {r["test"]: r for r in st.statistical_tests(cur).collect()}
+    chi = st.chi_square(cur, "weather_bucket", "severity").first()
+    night = st.chi_square(st.severe_indicator(cur), "is_night", "severe").first()
+    sp = st.spearman(cur, "visibility_mi", "severity").first()
+    kw = st.kruskal_wallis_stat(cur, "visibility_mi", "severity").first()
+    assert job["chi2_independence"]["statistic"] == pytest.approx(chi["chi2"])
+    assert job["chi2_night_vs_severe"]["statistic"] == pytest.approx(night["chi2"])
+    assert job["chi2_night_vs_severe"]["dof"] == night["dof"]
+    assert job["spearman_visibility_severity"]["statistic"] == pytest.approx(sp["rho"])
+    assert job["kruskal_visibility_by_severity"]["statistic"] == pytest.approx(kw["h"])
+    assert job["kruskal_visibility_by_severity"]["n"] == kw["n"]
