@@ -34,3 +34,47 @@ def forecast_regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     split = _split(spark, base_dir)
     return se.forecast_next_day(se.train_forecaster(split), split)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+def _series_sql(select: str) -> str:
+    from crashlens.plans.incidents import _on_curated
+
+    return _on_curated("""
+WITH top AS (
+  SELECT city, state FROM curated GROUP BY city, state
+  ORDER BY count(*) DESC, city ASC NULLS LAST, state ASC NULLS LAST LIMIT 25
+), daily AS (
+  SELECT CASE WHEN c.city IS NULL THEN c.state ELSE c.city || ', ' || c.state END AS place, c.date, count(*) AS n
+  FROM curated c JOIN top t ON c.city IS NOT DISTINCT FROM t.city AND c.state = t.state
+  GROUP BY 1, 2
+), spans AS (
+  SELECT place, min(date) AS first, max(max(date)) OVER () AS last FROM daily GROUP BY place
+), cal AS (
+  SELECT place, last, CAST(unnest(generate_series(first, last + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM spans
+), series AS (
+  SELECT cal.place, cal.date,
+         CASE WHEN cal.date > cal.last THEN NULL ELSE coalesce(daily.n, 0) END AS cnt
+  FROM cal LEFT JOIN daily ON daily.place = cal.place AND daily.date = cal.date
+), lags AS (
+  SELECT place, date, cnt,
+    lag(cnt, 1) OVER w AS lag1, lag(cnt, 7) OVER w AS lag7,
+    avg(cnt) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS mean7,
+    avg(cnt) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS mean28,
+    CAST(dayofweek(date) + 1 AS VARCHAR) AS dow, CAST(month(date) AS DOUBLE) AS month,
+    CASE WHEN dayofweek(date) IN (0, 6) THEN 1.0 ELSE 0.0 END AS is_weekend
+  FROM series WINDOW w AS (PARTITION BY place ORDER BY date)
+), feats AS (
+  SELECT * FROM lags WHERE lag7 IS NOT NULL
+)
+""" + select)
+
+
+PLACE_DAILY_SERIES_SQL = _series_sql("SELECT place, date, cnt FROM series")
+FORECAST_LAG_FEATURES_SQL = _series_sql("SELECT * FROM feats")
+NAIVE_FORECAST_ERROR_SQL = _series_sql("""
+SELECT count(*) AS n, avg(abs(cnt - lag7)) AS mae_naive_lastweek FROM feats
+WHERE cnt IS NOT NULL AND date > (SELECT max(date) FROM feats WHERE cnt IS NOT NULL) - INTERVAL 90 DAY
+""")

@@ -121,3 +121,151 @@ def live_weather_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("kafka_partition", "msg_offset", "temperature_f", "humidity", "visibility_mi",
                       "wind_speed_mph", "precipitation_in", "weather_condition", "weather_bucket", "is_night",
                       "weather_source")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Each reads views named after the landed tables; the tests run them with
+# DuckDB (session time zone UTC) and compare with the jobs above.
+
+_DECODED_SQL = """
+WITH m AS (
+  SELECT * FROM event_messages WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+), d AS (
+  SELECT kafka_partition, msg_offset, topic, broker_time,
+    json_extract_string(msg_value, '$.id') AS id,
+    TRY_CAST(json_extract_string(msg_value, '$.event_time') AS TIMESTAMPTZ) AS event_time,
+    json_extract_string(msg_value, '$.local_time') AS local_time,
+    TRY_CAST(json_extract(msg_value, '$.lat') AS DOUBLE) AS lat,
+    TRY_CAST(json_extract(msg_value, '$.lng') AS DOUBLE) AS lng,
+    json_extract_string(msg_value, '$.city') AS city,
+    json_extract_string(msg_value, '$.state') AS state,
+    json_extract_string(msg_value, '$.street') AS street,
+    TRY_CAST(json_extract(msg_value, '$.severity_actual') AS INTEGER) AS severity_actual,
+    TRY_CAST(json_extract(msg_value, '$.temperature_f') AS DOUBLE) AS temperature_f,
+    TRY_CAST(json_extract(msg_value, '$.humidity') AS DOUBLE) AS humidity,
+    TRY_CAST(json_extract(msg_value, '$.visibility_mi') AS DOUBLE) AS visibility_mi,
+    TRY_CAST(json_extract(msg_value, '$.wind_speed_mph') AS DOUBLE) AS wind_speed_mph,
+    TRY_CAST(json_extract(msg_value, '$.precipitation_in') AS DOUBLE) AS precipitation_in,
+    json_extract_string(msg_value, '$.weather_condition') AS weather_condition,
+    json_extract_string(msg_value, '$.weather_bucket') AS weather_bucket,
+    json_extract_string(msg_value, '$.weather_source') AS weather_source,
+    TRY_CAST(json_extract(msg_value, '$.is_night') AS INTEGER) AS is_night,
+    TRY_CAST(json_extract(msg_value, '$.amenity') AS INTEGER) AS amenity,
+    TRY_CAST(json_extract(msg_value, '$.bump') AS INTEGER) AS bump,
+    TRY_CAST(json_extract(msg_value, '$.crossing') AS INTEGER) AS crossing,
+    TRY_CAST(json_extract(msg_value, '$.give_way') AS INTEGER) AS give_way,
+    TRY_CAST(json_extract(msg_value, '$.junction') AS INTEGER) AS junction,
+    TRY_CAST(json_extract(msg_value, '$.no_exit') AS INTEGER) AS no_exit,
+    TRY_CAST(json_extract(msg_value, '$.railway') AS INTEGER) AS railway,
+    TRY_CAST(json_extract(msg_value, '$.roundabout') AS INTEGER) AS roundabout,
+    TRY_CAST(json_extract(msg_value, '$.station') AS INTEGER) AS station,
+    TRY_CAST(json_extract(msg_value, '$.stop') AS INTEGER) AS stop,
+    TRY_CAST(json_extract(msg_value, '$.traffic_calming') AS INTEGER) AS traffic_calming,
+    TRY_CAST(json_extract(msg_value, '$.traffic_signal') AS INTEGER) AS traffic_signal
+  FROM m
+), decoded AS (
+  SELECT *, try_strptime(local_time, '%Y-%m-%d %H:%M:%S') AS _local FROM d
+  WHERE event_time IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL
+), scored AS (
+  SELECT *, CAST(least(100, 20 * coalesce(severity_actual, 0) + 10 * coalesce(is_night, 0)
+                        + 10 * coalesce(junction, 0)) AS DOUBLE) AS risk_score,
+         CAST(floor((epoch_us(broker_time) - epoch_us(TIMESTAMPTZ '2026-07-01 12:00:00+00')) / 60000000.0)
+              AS BIGINT) AS batch_id
+  FROM decoded
+), triggers AS (
+  SELECT batch_id, max(event_time) AS mx FROM scored GROUP BY batch_id
+), marks AS (
+  SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 2 MINUTE AS wm FROM triggers
+), windows AS (
+  SELECT state, time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start,
+         time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE AS window_end,
+         count(*) AS events, round(avg(risk_score), 2) AS avg_risk, max(risk_score) AS max_risk,
+         count(*) FILTER (WHERE risk_score >= 70) AS high_risk_events
+  FROM scored JOIN marks USING (batch_id)
+  WHERE wm IS NULL OR time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE > wm
+  GROUP BY 1, 2, 3
+), recent AS (
+  SELECT * FROM scored
+  WHERE broker_time > TIMESTAMPTZ '2026-07-01 17:55:00+00' AND broker_time <= TIMESTAMPTZ '2026-07-01 18:00:00+00'
+  ORDER BY broker_time DESC, kafka_partition DESC, msg_offset DESC LIMIT 2000
+)
+"""
+
+EVENT_STREAM_DECODE_SQL = _DECODED_SQL + """
+SELECT kafka_partition, msg_offset, id, event_time, local_time, lat, lng, city, state, street, severity_actual,
+       temperature_f, humidity, visibility_mi, wind_speed_mph, precipitation_in, weather_condition, weather_bucket,
+       weather_source, is_night, amenity, bump, crossing, give_way, junction, no_exit, railway, roundabout, station,
+       stop, traffic_calming, traffic_signal, broker_time AS ingested_at,
+       CAST(hour(_local) AS INTEGER) AS hour, CAST(dayofweek(_local) + 1 AS INTEGER) AS day_of_week,
+       CAST(month(_local) AS INTEGER) AS month
+FROM decoded
+"""
+
+LIVE_WINDOW_RISK_SQL = _DECODED_SQL + "SELECT * FROM windows"
+
+HIGH_RISK_ALERTS_SQL = _DECODED_SQL + """
+SELECT kafka_partition, msg_offset, regexp_replace(topic, '^(.*\\.)?[^.]*$', '\\1alerts') AS topic,
+       state AS msg_key, id, event_time, risk_score
+FROM scored WHERE risk_score >= 70
+"""
+
+LIVE_KPIS_SQL = _DECODED_SQL + """
+SELECT count(*) AS events, avg(risk_score) AS avg_risk, count(*) FILTER (WHERE risk_score >= 70) AS high_risk,
+       count(DISTINCT state) AS states
+FROM recent
+"""
+
+TOP_LIVE_EVENTS_SQL = _DECODED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, broker_time DESC, kafka_partition, msg_offset) AS INTEGER)
+       AS rank, id, state, event_time, risk_score
+FROM recent ORDER BY risk_score DESC, broker_time DESC, kafka_partition, msg_offset LIMIT 10
+"""
+
+LIVE_STATE_ROLLUP_SQL = _DECODED_SQL + """
+SELECT state, CAST(sum(events) AS BIGINT) AS events, avg(avg_risk) AS avg_risk FROM windows
+WHERE window_start >= TIMESTAMPTZ '2026-07-01 17:50:00+00' AND state IS NOT NULL
+GROUP BY state ORDER BY events DESC, state LIMIT 15
+"""
+
+_WEATHER_SQL = """
+WITH v AS (
+  SELECT *, json_extract(body, '$.current') AS cur FROM weather_payloads
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.current') = 'OBJECT'
+), obs AS (
+  SELECT payload_id,
+    CAST(round_even(req_lat / 0.25, 0) AS BIGINT) AS cell_lat,
+    CAST(round_even(req_lng / 0.25, 0) AS BIGINT) AS cell_lng,
+    fetched_at AS observed_at,
+    TRY_CAST(json_extract(cur, '$.temperature_2m') AS DOUBLE) AS temperature_f,
+    TRY_CAST(json_extract(cur, '$.relative_humidity_2m') AS DOUBLE) AS humidity,
+    coalesce(TRY_CAST(json_extract(cur, '$.precipitation') AS DOUBLE), 0.0) AS precipitation_in,
+    TRY_CAST(json_extract(cur, '$.wind_speed_10m') AS DOUBLE) AS wind_speed_mph,
+    round(TRY_CAST(json_extract(cur, '$.visibility') AS DOUBLE) / 1609.34, 2) AS visibility_mi,
+    coalesce(TRY_CAST(json_extract(cur, '$.is_day') AS INTEGER), 1) AS is_day,
+    CASE WHEN json_type(cur, '$.weather_code') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(cur, '$.weather_code') AS INTEGER) END AS weather_code
+  FROM v
+), bucketed AS (
+  SELECT *, CASE WHEN weather_code IS NULL THEN 'Unknown'
+                 WHEN weather_code IN (0, 1) THEN 'Clear'
+                 WHEN weather_code IN (2, 3) THEN 'Cloudy'
+                 WHEN weather_code IN (45, 48) THEN 'Fog'
+                 WHEN weather_code IN (56, 57, 66, 67, 71, 72, 73, 74, 75, 76, 77, 85, 86) THEN 'Snow'
+                 WHEN weather_code IN (51, 52, 53, 54, 55, 61, 62, 63, 64, 65, 80, 81, 82) THEN 'Rain'
+                 WHEN weather_code BETWEEN 95 AND 99 THEN 'Thunderstorm'
+                 ELSE 'Other' END AS bucket
+  FROM obs
+)
+"""
+
+WMO_CODE_BUCKETS_SQL = _WEATHER_SQL + """
+SELECT weather_code, any_value(bucket) AS bucket, count(*) AS payloads FROM bucketed GROUP BY weather_code
+"""
+
+WEATHER_OBSERVATION_UPSERT_SQL = _WEATHER_SQL + """
+SELECT cell_lat, cell_lng, observed_at, temperature_f, humidity, precipitation_in, wind_speed_mph, visibility_mi,
+       is_day, weather_code, bucket
+FROM bucketed
+QUALIFY row_number() OVER (PARTITION BY cell_lat, cell_lng, observed_at ORDER BY payload_id DESC) = 1
+"""

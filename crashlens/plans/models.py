@@ -124,3 +124,26 @@ def probe_risk_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     hot = hotspot_table(spark, base_dir).checkpoint()
     nearest = hs.nearest_hotspots(probes, hot, k=10)
     return hs.assess_risk(probes, nearest, weather_relative_risk(spark, base_dir), state_hour_factors(spark, base_dir))
+
+
+# ---------------------------------------------------------------- DuckDB statement of the probe join
+
+def _near_sql() -> str:
+    from crashlens.plans.incidents import _on_curated
+
+    return _on_curated("""
+WITH d AS (
+  SELECT p.probe_id, c.id,
+    2 * 6378.1 * asin(least(1, sqrt(pow(sin(radians(c.lat - p.lat) / 2), 2)
+      + cos(radians(p.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lng - p.lng) / 2), 2)))) AS dist_km
+  FROM risk_probes p CROSS JOIN curated c
+), hit AS (
+  SELECT *, count(*) OVER (PARTITION BY probe_id) AS in_radius,
+         row_number() OVER (PARTITION BY probe_id ORDER BY dist_km, id) AS rank
+  FROM d WHERE dist_km <= 5
+)
+SELECT probe_id, CAST(rank AS INTEGER) AS rank, id, dist_km, in_radius FROM hit WHERE rank <= 10
+""")
+
+
+ACCIDENTS_NEAR_PROBES_SQL = _near_sql()

@@ -53,3 +53,44 @@ def report_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, "reports")
     final.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+_TYPED_SQL = """
+WITH p AS (
+  SELECT doc_id, loaded_at, body, CASE WHEN json_valid(body) THEN body END AS j FROM report_docs
+), typed AS (
+  SELECT doc_id, loaded_at,
+    CASE WHEN json_type(j, '$.report_id') = 'VARCHAR' THEN json_extract_string(j, '$.report_id') END AS report_id,
+    CASE WHEN json_type(j, '$.severity') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.severity') AS INTEGER) END
+      AS severity,
+    CASE WHEN json_type(j, '$.is_night') = 'BOOLEAN' THEN CAST(json_extract(j, '$.is_night') AS BOOLEAN) END AS is_night,
+    json_extract_string(j, '$.road.city') AS road_city,
+    CASE WHEN json_type(j, '$.road.state') = 'VARCHAR' THEN json_extract_string(j, '$.road.state') END AS road_state,
+    CASE WHEN json_type(j, '$.road.features') = 'ARRAY'
+         THEN CAST(json_extract(j, '$.road.features') AS VARCHAR[]) END AS features
+  FROM p
+)
+"""
+
+REPORT_SEARCH_SQL = _TYPED_SQL + """
+SELECT doc_id, report_id, severity, road_city FROM typed
+WHERE severity >= 3 AND is_night
+ORDER BY severity DESC, report_id, doc_id LIMIT 5
+"""
+
+REPORTS_WITH_FEATURE_SQL = _TYPED_SQL + """
+SELECT doc_id, report_id FROM typed WHERE list_contains(features, 'junction')
+"""
+
+REPORTS_BY_STATE_SQL = _TYPED_SQL + """
+SELECT road_state AS state, count(*) AS accidents, avg(severity) AS avg_severity FROM typed GROUP BY road_state
+"""
+
+EXPLICIT_NULL_COUNT_SQL = """
+SELECT CASE WHEN json_type(body, '$.wind_chill_f') IS NULL THEN 'absent'
+            WHEN json_type(body, '$.wind_chill_f') = 'NULL' THEN 'null' ELSE 'value' END AS status,
+       count(*) AS docs
+FROM report_docs WHERE json_valid(body) GROUP BY 1
+"""

@@ -38,3 +38,32 @@ def severity_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def statistical_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.statistical_tests(curated(spark, base_dir))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+def _on_curated(select: str) -> str:
+    from crashlens.plans.incidents import _on_curated as on_curated
+
+    return on_curated(select)
+
+
+SEVERITY_CLASS_WEIGHTS_SQL = _on_curated("""
+SELECT CAST(severity - 1 AS INTEGER) AS label, count(*) AS rows,
+       sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
+FROM curated GROUP BY severity
+""")
+
+WEATHER_RELATIVE_RISK_SQL = _on_curated("""
+WITH g AS (
+  SELECT weather_bucket AS bucket, count(*) AS n, CAST(sum(CASE WHEN severity >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS severe
+  FROM curated GROUP BY weather_bucket
+), p AS (
+  SELECT *, severe / n AS p, sum(severe) OVER () / sum(n) OVER () AS overall FROM g
+)
+SELECT bucket, n, severe, round(p, 4) AS severe_ratio,
+       round(greatest(0, p - 1.959964 * sqrt(p * (1 - p) / n)), 4) AS ci95_low,
+       round(least(1, p + 1.959964 * sqrt(p * (1 - p) / n)), 4) AS ci95_high,
+       CASE WHEN overall = 0 THEN 1.0 ELSE round(p / overall, 3) END AS relative_risk
+FROM p
+""")
