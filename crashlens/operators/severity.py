@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.stats import class_weights
+from crashlens.operators.stats import class_weights, range_buckets
 from crashlens.schemas import ROAD_FLAGS
 
 # Numeric model features, in vector order; the indexed weather bucket is the 24th.
@@ -26,22 +26,25 @@ NUMERIC_FEATURES = [
 FEATURE_NAMES = NUMERIC_FEATURES + ["weather_bucket"]
 
 
-def exact_lower_medians(df: DataFrame, columns: list[str], buckets: int = 32) -> dict[str, float | None]:
+def exact_lower_medians(df: DataFrame, columns: list[str], buckets: int | None = None) -> dict[str, float | None]:
     """Per column, the smallest value v with at least half of the non-NULL
     values <= v.
 
     All columns are unpivoted into (feature, value) counts; each feature's
     values are cut into value ranges at approximate quantiles so running
     counts are computed per range, then offset by the preceding ranges.
-    Only one number per column comes back to the driver.
+    Only one number per column comes back to the driver.  By default the
+    number of ranges grows with the number of distinct values.
     """
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("v")) for c in columns]))
         .alias("p")
     ).select("p.f", "p.v").where(F.col("v").isNotNull())
     counts = long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("n"))
+    if buckets is None:
+        buckets = range_buckets(counts.count())
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy("f").agg(F.percentile_approx("v", probs, 10000).alias("cuts"))
+    cuts = counts.groupBy("f").agg(F.percentile_approx("v", probs, max(10000, 4 * buckets)).alias("cuts"))
     # One row per feature: the cut table is bounded by the number of columns.
     keyed = counts.join(F.broadcast(cuts), "f").select(
         "f", "v", "n", F.size(F.filter(F.array_distinct("cuts"), lambda b: b < F.col("v"))).alias("b")

@@ -39,17 +39,25 @@ def t_two_sided(t: Column, dof: Column) -> Column:
     return F.when((dof > 0) & t.isNotNull(), b.cast("double"))
 
 
-def mid_ranks(counts: DataFrame, value: str, n: str = "n", buckets: int = 64) -> DataFrame:
+def range_buckets(distinct_values: int, per_bucket: int = 1_000_000, least: int = 16, most: int = 4096) -> int:
+    """How many value ranges keep each range near ``per_bucket`` distinct values."""
+    return max(least, min(most, -(-distinct_values // per_bucket)))
+
+
+def mid_ranks(counts: DataFrame, value: str, n: str = "n", buckets: int | None = None) -> DataFrame:
     """Mid-rank of every distinct value, given one row per value with its count.
 
-    Returns ``value, n, rank, total``.  Values are cut into at most
-    ``buckets`` ordered ranges at approximate quantiles (a handful of
-    numbers fetched to the driver); each range gets a running sum in its own
-    window partition, and range offsets come from a table of at most
-    ``buckets`` rows.  Tied values share the mean of their positions.
+    Returns ``value, n, rank, total``.  Values are cut into ordered ranges at
+    approximate quantiles (a bounded list of cut points fetched to the
+    driver; by default enough ranges for about a million distinct values
+    each); each range gets a running sum in its own window partition, and
+    range offsets come from a table with one row per range.  Tied values
+    share the mean of their positions.
     """
+    if buckets is None:
+        buckets = range_buckets(counts.count())
     probs = [i / buckets for i in range(1, buckets)]
-    row = counts.agg(F.percentile_approx(value, probs, 10000).alias("q")).first()
+    row = counts.agg(F.percentile_approx(value, probs, max(10000, 4 * buckets)).alias("q")).first()
     cuts = sorted(set(x for x in (row["q"] or []) if x is not None))
     dtype = dict(counts.dtypes)[value]
     if cuts:
@@ -59,7 +67,7 @@ def mid_ranks(counts: DataFrame, value: str, n: str = "n", buckets: int = 64) ->
         bucket = F.lit(0)
     keyed = counts.select(F.col(value), F.col(n).cast("bigint").alias("n"), bucket.alias("_b"))
     per_bucket = keyed.groupBy("_b").agg(F.sum("n").alias("_bn"))
-    # At most ``buckets`` rows: the offsets table is small by construction.
+    # One row per range: the offsets table is small by construction.
     offsets = per_bucket.select(
         "_b",
         (F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
@@ -95,26 +103,18 @@ def chi_square(df: DataFrame, row: str, col: str, weight: str | None = None) ->
         F.sum("o").over(all_rows).alias("n"),
     )
     g = g.withColumn("e", F.col("rt") * F.col("ct") / F.col("n"))
+    d = F.abs(F.col("o") - F.col("e"))
+    dy = F.greatest(d - F.lit(0.5), F.lit(0.0))
+    # Both sums in one pass; Yates' form is used when the grid is 2 x 2.
     cells = g.agg(
         F.first("n").alias("n"),
-        F.count(F.lit(1)).alias("cells"),
         F.count_distinct(F.col(col)).alias("c"),
         F.count_distinct(F.coalesce(F.col(row).cast("string"), F.lit("\u0000null"))).alias("r"),
-        F.collect_list(F.struct("o", "e")).alias("oe"),
+        F.sum(d * d / F.col("e")).alias("plain"),
+        F.sum(dy * dy / F.col("e")).alias("yates"),
     )
     dof = ((F.col("r") - 1) * (F.col("c") - 1)).cast("int")
-
-    def term(yates: bool):
-        def f(acc, x):
-            d = F.abs(x["o"] - x["e"])
-            if yates:
-                d = F.greatest(d - F.lit(0.5), F.lit(0.0))
-            return acc + d * d / x["e"]
-        return f
-
-    chi2 = F.when(dof == 1, F.aggregate("oe", F.lit(0.0), term(True))).otherwise(
-        F.aggregate("oe", F.lit(0.0), term(False))
-    )
+    chi2 = F.when(dof == 1, F.col("yates")).otherwise(F.col("plain"))
     out = cells.select(chi2.alias("chi2"), dof.alias("dof"), F.col("n").cast("bigint").alias("n"),
                        F.least("r", "c").alias("k"))
     return out.select(

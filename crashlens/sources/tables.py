@@ -45,18 +45,18 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_curated(df: DataFrame, path: str, files_per_partition: int = 4) -> None:
+def write_curated(df: DataFrame, path: str, tasks: int | None = None) -> None:
     """Replace the curated table at ``path``, partitioned by state and year.
 
-    Rows are hash-spread over ``(state, year, salt)`` before the write so a
-    hot state-year (one city can hold a tenth of all rows) is written by
-    several tasks instead of one.
+    Rows are range-partitioned on (state, year, id): Spark samples the keys
+    and cuts balanced ranges, so a hot state-year (one city can hold a tenth
+    of all rows) is split over as many tasks as its size needs while each
+    task writes files for only one or two folders.
     """
-    salt = F.pmod(F.xxhash64("id"), F.lit(files_per_partition))
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.select(*CURATED_COLUMNS)
-        .repartition("state", "year", salt)
-        .sortWithinPartitions("state", "year")
+        .repartitionByRange(n, "state", "year", "id")
         .write.mode("overwrite")
         .partitionBy("state", "year")
         .parquet(path)

@@ -41,7 +41,7 @@ def write_live_events(rows: DataFrame, path: str) -> None:
     present in ``rows``: replaying a micro-batch rewrites its own output.
     """
     out = rows.withColumn("ingest_date", F.to_date("ingested_at"))
-    (out.repartition("ingest_date", "batch_id").write.mode("overwrite")
+    (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date", "batch_id").parquet(path))
 
 
