@@ -39,26 +39,59 @@ def t_two_sided(t: Column, dof: Column) -> Column:
     return F.when((dof > 0) & t.isNotNull(), b.cast("double"))
 
 
-def range_buckets(distinct_values: int, per_bucket: int = 1_000_000, least: int = 16, most: int = 4096) -> int:
-    """How many value ranges keep each range near ``per_bucket`` distinct values."""
-    return max(least, min(most, -(-distinct_values // per_bucket)))
+# Quantile grid from which value-range cut points are picked.
+GRID = 4096
+# Up to this many distinct values, ranks come from a single running sum.
+SINGLE_RANGE_LIMIT = 1_000_000
+
+
+def range_buckets(distinct_values: Column, per_bucket: int = 1_000_000, least: int = 16) -> Column:
+    """Number of value ranges (a power of two) that keeps each range near
+    ``per_bucket`` distinct values, between ``least`` and ``GRID``."""
+    want = F.greatest(F.lit(least), F.ceil(distinct_values / F.lit(per_bucket)))
+    power = F.least(F.lit(GRID), F.pow(F.lit(2), F.ceil(F.log2(want))).cast("int"))
+    return power
+
+
+def cut_points(values: str, distinct_values: Column, buckets: int | None = None) -> tuple[Column, Column]:
+    """Aggregate expressions: an approximate quantile grid of ``values`` and
+    the cut points taken from it (``buckets - 1`` of them)."""
+    # One SQL expression for the whole grid: building thousands of literal
+    # columns one by one from Python would dominate small jobs.
+    probs = ", ".join(f"{i / GRID!r}D" for i in range(1, GRID))
+    grid = F.expr(f"percentile_approx(`{values}`, array({probs}), {4 * GRID})")
+    return grid, (F.lit(buckets) if buckets else range_buckets(distinct_values))
+
+
+def pick_cuts(grid: Column, buckets: Column) -> Column:
+    """Every (GRID / buckets)-th grid value, de-duplicated."""
+    step = F.lit(GRID) / buckets
+    return F.array_distinct(F.filter(grid, lambda x, i: F.pmod(i + 1, step.cast("int")) == 0))
 
 
 def mid_ranks(counts: DataFrame, value: str, n: str = "n", buckets: int | None = None) -> DataFrame:
     """Mid-rank of every distinct value, given one row per value with its count.
 
     Returns ``value, n, rank, total``.  Values are cut into ordered ranges at
-    approximate quantiles (a bounded list of cut points fetched to the
-    driver; by default enough ranges for about a million distinct values
-    each); each range gets a running sum in its own window partition, and
-    range offsets come from a table with one row per range.  Tied values
-    share the mean of their positions.
+    approximate quantiles (by default enough ranges for about a million
+    distinct values each; the bounded list of cut points is fetched to the
+    driver); each range gets a running sum in its own window partition, and
+    range offsets come from a table with one row per range.  When the values
+    are counted to be at most ``SINGLE_RANGE_LIMIT`` distinct ones, a single
+    running sum serves.  Tied values share the mean of their positions.
     """
-    if buckets is None:
-        buckets = range_buckets(counts.count())
-    probs = [i / buckets for i in range(1, buckets)]
-    row = counts.agg(F.percentile_approx(value, probs, max(10000, 4 * buckets)).alias("q")).first()
-    cuts = sorted(set(x for x in (row["q"] or []) if x is not None))
+    row = counts.agg(F.count(F.lit(1)).alias("d"), F.sum(n).alias("t")).first()
+    if buckets is None and row["d"] <= SINGLE_RANGE_LIMIT:
+        # Few distinct values (counted above): one running sum over all of them.
+        cum = F.sum(n).over(Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+        return counts.select(
+            F.col(value), F.col(n).cast("bigint").alias("n"),
+            (cum - (F.col(n) - F.lit(1)) / F.lit(2.0)).cast("double").alias("rank"),
+            F.lit(row["t"]).cast("bigint").alias("total"),
+        )
+    grid, nb = cut_points(value, F.count(F.lit(1)), buckets)
+    q = counts.agg(pick_cuts(grid, nb).alias("q")).first()["q"]
+    cuts = sorted(set(x for x in (q or []) if x is not None))
     dtype = dict(counts.dtypes)[value]
     if cuts:
         cut_arr = F.array(*[F.lit(c).cast(dtype) for c in cuts])

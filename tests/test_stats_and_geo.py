@@ -140,3 +140,19 @@ def test_statistics_job_equals_the_separate_tests(spark, base_dir):
     assert job["spearman_visibility_severity"]["statistic"] == pytest.approx(sp["rho"])
     assert job["kruskal_visibility_by_severity"]["statistic"] == pytest.approx(kw["h"])
     assert job["kruskal_visibility_by_severity"]["n"] == kw["n"]
+
+
+def test_medians_agree_on_both_paths(spark):
+    from crashlens.operators.severity import exact_lower_medians
+
+    pdf = pd.DataFrame({"a": np.random.default_rng(5).integers(0, 300, 4001).astype(float),
+                        "b": np.random.default_rng(6).normal(size=4001)})
+    pdf.loc[::7, "b"] = np.nan
+    rows = [(float(a), None if np.isnan(b) else float(b)) for a, b in zip(pdf["a"], pdf["b"])]
+    df = spark.createDataFrame(rows, "a double, b double")
+    small = exact_lower_medians(df, ["a", "b"])
+    ranged = exact_lower_medians(df, ["a", "b"], buckets=16)
+    for col in ("a", "b"):
+        v = np.sort(pdf[col].dropna().to_numpy())
+        want = v[(len(v) + 1) // 2 - 1]
+        assert small[col] == pytest.approx(want) and ranged[col] == pytest.approx(want)
