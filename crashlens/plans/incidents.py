@@ -98,6 +98,11 @@ def raw_state_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.raw_state_summary(accident_records(spark, base_dir))
 
 
+def raw_state_benchmark_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The benchmark query in its Spark SQL form over a temporary view."""
+    return rep.raw_state_summary_sql(spark, accident_records(spark, base_dir))
+
+
 def weather_condition_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     from crashlens.functions.weather import weather_bucket
 

@@ -34,7 +34,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``"`` is both quote and escape; there is no schema inference.
     """
-    return (
+    return spread(
         spark.read.schema(RAW_SCHEMA)
         .option("header", True)
         .option("quote", '"')
