@@ -90,3 +90,63 @@ def append_reports(target: DataFrame, new: DataFrame) -> DataFrame:
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Drop rows where ``cond`` is true; rows where it is NULL stay."""
     return df.where(~F.coalesce(cond, F.lit(False)))
+
+
+def _nested(col_path: str) -> tuple[str, list[str]]:
+    parts = col_path.split(".")
+    return parts[0], parts[1:]
+
+
+def _with_value(df: DataFrame, path: str, value: Column) -> DataFrame:
+    top, rest = _nested(path)
+    if not rest:
+        return df.withColumn(top, value)
+    base = F.col(top) if top in df.columns else F.struct()
+    return df.withColumn(top, base.withField(".".join(rest), value))
+
+
+def update_where(df: DataFrame, cond: Column, set_values: dict | None = None, inc: dict | None = None,
+                 push: dict | None = None) -> DataFrame:
+    """Update rows matching ``cond`` (NULL does not match): set fields,
+    increment numbers (a missing number counts as 0) and append to arrays;
+    dotted paths reach into nested structs."""
+    hit = F.coalesce(cond, F.lit(False))
+    out = df
+    for path, value in (set_values or {}).items():
+        v = value if isinstance(value, Column) else F.lit(value)
+        out = _with_value(out, path, F.when(hit, v).otherwise(F.col(path)) if _has(out, path) else F.when(hit, v))
+    for path, amount in (inc or {}).items():
+        cur = F.col(path) if _has(out, path) else F.lit(None)
+        out = _with_value(out, path, F.when(hit, F.coalesce(cur, F.lit(0)) + F.lit(amount)).otherwise(cur))
+    for path, value in (push or {}).items():
+        cur = F.col(path) if _has(out, path) else F.lit(None).cast("array<string>")
+        v = value if isinstance(value, Column) else F.lit(value)
+        appended = F.when(cur.isNull(), F.array(v)).otherwise(F.array_append(cur, v))
+        out = _with_value(out, path, F.when(hit, appended).otherwise(cur))
+    return out
+
+
+def _has(df: DataFrame, path: str) -> bool:
+    try:
+        df.select(F.col(path))
+        return True
+    except Exception:
+        return False
+
+
+def merge_reports(target: DataFrame, source: DataFrame, keys: Sequence[str], on_match: str = "keep") -> DataFrame:
+    """Merge by key: ``keep`` inserts source rows whose key is absent and
+    leaves matched rows; ``replace`` also swaps matched rows for the source's."""
+    if on_match not in ("keep", "replace"):
+        raise ValueError("on_match must be 'keep' or 'replace'")
+    if on_match == "keep":
+        new = source.join(target.select(*keys), list(keys), "left_anti")
+        return target.unionByName(new, allowMissingColumns=True)
+    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(source, allowMissingColumns=True)
+
+
+def deleted_count(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows removed by a delete, as one count."""
+    both = before.select(F.lit(1).alias("d")).unionByName(after.select(F.lit(-1).alias("d")))
+    return both.agg(F.sum("d").cast("bigint").alias("deleted"))

@@ -285,3 +285,11 @@ def modal_value(df: DataFrame, group: Sequence[str], value: str, count_name: str
                        F.col(value).alias("v"))).alias("_b")
     )
     return best.select(*group, F.col("_b.v").alias(value), (-F.col("_b.neg")).alias(count_name))
+
+
+def leaderboard(view: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of a result table in the given order, with their
+    position (top hotspots by risk, top rules by lift, latest forecasts,
+    streets by rank)."""
+    top = view.orderBy(*order).limit(k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -85,7 +85,7 @@ def start_live_pipeline(messages: DataFrame, out_dir: str, checkpoint_dir: str,
         ev.live_event_rows(scored).writeStream.foreachBatch(sinks.live_events_batch_writer(f"{base}/live_events"))
         .option("checkpointLocation", f"{cp}/live_events").trigger(**trig).queryName("live_events").start()
     )
-    windows = ev.window_risk(scored.withWatermark("event_time", delay), window, threshold)
+    windows = ev.window_risk(with_lateness(scored, delay), window, threshold)
     windows_q = (
         windows.writeStream.outputMode("update").foreachBatch(sinks.window_batch_writer(f"{base}/live_windows"))
         .option("checkpointLocation", f"{cp}/live_windows").trigger(**trig).queryName("live_windows").start()
@@ -110,3 +110,29 @@ def run_available(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with an ``availableNow`` trigger to finish."""
     for q in queries:
         q.awaitTermination()
+
+
+def with_lateness(stream: DataFrame, delay: str = "2 minutes", column: str = "event_time") -> DataFrame:
+    """Bound the state of event-time aggregations: rows whose window closed
+    before the watermark (latest event time minus ``delay``) are dropped."""
+    return stream.withWatermark(column, delay)
+
+
+def publish_events(events: DataFrame, sink: dict) -> None:
+    """Write events as keyed messages (key = state or ``''``, value = JSON).
+
+    ``sink`` names the writer: ``{"format": "kafka", "topic": ...,
+    "kafka.bootstrap.servers": ...}`` or a file format with a ``path``.
+    Works for batch and streaming DataFrames (a stream also needs a
+    ``checkpointLocation``).
+    """
+    msgs = ev.event_messages(events)
+    opts = dict(sink)
+    fmt = opts.pop("format", "json")
+    if events.isStreaming:
+        msgs.writeStream.format(fmt).options(**opts).start()
+    elif fmt == "kafka":
+        msgs.write.format("kafka").options(**opts).save()
+    else:
+        path = opts.pop("path")
+        msgs.write.mode("append").format(fmt).options(**opts).save(path)
