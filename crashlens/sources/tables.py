@@ -18,10 +18,14 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin; a scan of many files keeps its splits and
     adds no shuffle.  Column pruning and filters still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the SparkContext (Spark Connect) keep
+        # the scan's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
