@@ -215,15 +215,34 @@ def with_risk_score(pred: DataFrame) -> DataFrame:
 
 
 def tune_tree(train: DataFrame, weights: DataFrame, depths=(6, 10, 14), min_rows=(5, 20, 100),
-              seed: int = 11) -> list[tuple[int, int, float]]:
-    """Weighted F1 on a validation split for every grid point."""
+              seed: int = 11, parallelism: int = 2) -> list[tuple[int, int, float]]:
+    """Weighted F1 on a validation split for every grid point.
+
+    The training part is split 80/20 on the id hash; imputation and bucket
+    indexing are fitted once on the fit part, and the trees of the grid are
+    fitted ``parallelism`` at a time on the same cached features.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     fit_part, val_part = split_by_id(train, 0.8, seed + 1)
-    results = []
-    for d in depths:
-        for m in min_rows:
-            model = train_tree(fit_part, weights, max_depth=d, min_instances=m, seed=seed)
-            f1 = weighted_f1(predict(model, val_part)).first()["value"]
-            results.append((d, m, float(f1)))
+    labelled = fit_part.withColumn("label", (F.col("severity") - 1).cast("int"))
+    feats = feature_stages(labelled)
+    fit_df = with_weights(feats.transform(labelled), weights).withColumn("label", F.col("label").cast("double"))
+    fit_df = fit_df.persist()
+    val_df = feats.transform(val_part.withColumn("label", (F.col("severity") - 1).cast("double"))).persist()
+
+    def score(point: tuple[int, int]) -> tuple[int, int, float]:
+        depth, rows = point
+        tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                                      maxDepth=depth, maxBins=64, minInstancesPerNode=rows, seed=seed).fit(fit_df)
+        f1 = weighted_f1(tree.transform(val_df)).first()["value"]
+        return depth, rows, float(f1)
+
+    grid = [(d, m) for d in depths for m in min_rows]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(score, grid))
+    fit_df.unpersist()
+    val_df.unpersist()
     return results
 
 
