@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,42 +84,58 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in cols if c not in keys]).select(*cols)
 
 
+def validity_intervals(obs: DataFrame, ttl_seconds: int = 900) -> DataFrame:
+    """Each observation's interval of use: from its time until the cell's
+    next observation or until it is ``ttl_seconds`` old, whichever is first.
+
+    Intervals of one cell never overlap, so an event falls in at most one.
+    """
+    nxt = F.lead("observed_at").over(Window.partitionBy("cell_lat", "cell_lng").orderBy("observed_at"))
+    expiry = F.col("observed_at") + F.make_interval(secs=F.lit(ttl_seconds))
+    return obs.withColumns({
+        "valid_from": F.col("observed_at"),
+        "valid_to": F.when(nxt.isNull(), expiry).otherwise(F.least(nxt, expiry)),
+    })
+
+
 def overlay_weather(events: DataFrame, obs: DataFrame, ttl_seconds: int = 900,
                     cell_deg: float = CELL_DEG) -> DataFrame:
     """As-of join: each event takes the latest observation of its cell that
     is at or before the event time and less than ``ttl_seconds`` older.
 
-    Observations are matched through (cell, time bucket of ``ttl_seconds``)
-    keys: an event looks in its own and the previous bucket, so each event
-    meets only the observations of one cell over two buckets.  On a hit the
-    readings, condition, bucket, night flag and source come from the
-    observation; on a miss the event is unchanged.
+    Observations become validity intervals; an interval spans at most two
+    time buckets of ``ttl_seconds``, so it is listed under both and events
+    join on (cell, bucket) with a range condition.  Each event meets at most
+    one interval, so the left join needs no aggregation and also works for a
+    stream against the static observation table.  On a hit the readings,
+    condition, bucket, night flag and source come from the observation; on
+    a miss the event is unchanged.
     """
     step = F.lit(ttl_seconds * 1_000_000)
+    iv = validity_intervals(obs, ttl_seconds)
+    first_b = F.floor(F.unix_micros("valid_from") / step)
+    last_b = F.floor((F.unix_micros("valid_to") - F.lit(1)) / step)
+    ob = iv.select(
+        F.col("cell_lat").alias("_cy"), F.col("cell_lng").alias("_cx"),
+        F.explode(F.sequence(first_b, last_b)).alias("_tb"),
+        F.struct("valid_from", "valid_to", *OBS_COLUMNS).alias("_o"),
+    )
     ev = events.select(
         "*",
         cell_index("lat", cell_deg).alias("_cy"),
         cell_index("lng", cell_deg).alias("_cx"),
-        F.explode(F.array(F.floor(F.unix_micros("event_time") / step),
-                          F.floor(F.unix_micros("event_time") / step) - 1)).alias("_tb"),
+        F.floor(F.unix_micros("event_time") / step).alias("_tb"),
     )
-    ob = obs.select(
-        F.col("cell_lat").alias("_cy"), F.col("cell_lng").alias("_cx"),
-        F.floor(F.unix_micros("observed_at") / step).alias("_tb"),
-        F.struct("observed_at", *OBS_COLUMNS).alias("_o"),
+    cond = (
+        (ev["_cy"] == ob["_cy"]) & (ev["_cx"] == ob["_cx"]) & (ev["_tb"] == ob["_tb"])
+        & (ev["event_time"] >= ob["_o.valid_from"]) & (ev["event_time"] < ob["_o.valid_to"])
     )
-    cand = ev.join(ob, ["_cy", "_cx", "_tb"], "left")
-    age = F.unix_micros("event_time") - F.unix_micros(F.col("_o.observed_at"))
-    fresh = (age >= 0) & (age < step)
-    cand = cand.withColumn("_o", F.when(fresh, F.col("_o")))
-    keys = ["kafka_partition", "msg_offset"]
-    best = cand.groupBy(*keys).agg(F.max("_o").alias("_o"))
-    j = events.join(best, keys, "left")
-    hit = F.col("_o").isNotNull()
-    o = F.col("_o")
+    j = ev.join(ob, cond, "left")
+    hit = ob["_o"].isNotNull()
+    o = ob["_o"]
 
     def pick(name: str, value):
-        return F.when(hit, value).otherwise(F.col(name)).alias(name)
+        return F.when(hit, value).otherwise(ev[name]).alias(name)
 
     replaced = {
         "temperature_f": pick("temperature_f", o["temperature_f"]),
@@ -132,4 +148,4 @@ def overlay_weather(events: DataFrame, obs: DataFrame, ttl_seconds: int = 900,
         "is_night": pick("is_night", (F.lit(1) - o["is_day"]).cast("int")),
         "weather_source": pick("weather_source", F.lit("open-meteo")),
     }
-    return j.select(*[replaced.get(c, F.col(c)) for c in events.columns])
+    return j.select(*[replaced.get(c, ev[c]) for c in events.columns])

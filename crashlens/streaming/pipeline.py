@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators import events as ev
 from crashlens.operators import severity as sv
+from crashlens.operators.weather_obs import overlay_weather
 from crashlens.schemas import MESSAGE_SCHEMA
 from crashlens.streaming import sinks
 
@@ -66,9 +67,14 @@ def score_events(decoded: DataFrame, model: PipelineModel | None = None) -> Data
 
 def start_live_pipeline(messages: DataFrame, out_dir: str, checkpoint_dir: str, model: PipelineModel | None = None,
                         threshold: float = ev.HIGH_RISK, trigger: dict | None = None, window: str = "1 minute",
-                        delay: str = "2 minutes", alerts_sink: dict | None = None) -> list[StreamingQuery]:
+                        delay: str = "2 minutes", alerts_sink: dict | None = None,
+                        observations: DataFrame | None = None, ttl_seconds: int = 900) -> list[StreamingQuery]:
     """Start the three sinks; returns their queries.
 
+    With ``observations`` (the static observation table), fresh observed
+    weather is overlaid on each event before scoring (a stream-static
+    as-of join).
+
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "5 seconds"}`` or ``{"availableNow": True}``).
     ``alerts_sink`` selects the alerts writer: by default Parquet files under
@@ -77,6 +83,8 @@ def start_live_pipeline(messages: DataFrame, out_dir: str, checkpoint_dir: str,
     """
     trig = trigger or {"processingTime": "5 seconds"}
     decoded = ev.decode_events(messages, keep=("topic",))
+    if observations is not None:
+        decoded = overlay_weather(decoded, observations, ttl_seconds)
     scored = score_events(decoded, model)
     base = out_dir.rstrip("/")
     cp = checkpoint_dir.rstrip("/")

@@ -123,3 +123,24 @@ def test_retention_rewrites_only_expired_dates(spark):
     assert left.count() == rows.where("ingested_at >= timestamp'2026-07-01 12:01:30'").count()
     sinks.expire_live_events(spark, f"{root}/live", now, ttl_hours=24)
     assert sinks.read_live_events(spark, f"{root}/live").count() == left.count()
+
+
+def test_stream_overlays_observed_weather(spark):
+    root = tempfile.mkdtemp(prefix="crashlens-overlay-")
+    src = f"{root}/topic"
+    _land(spark, _messages(), src)
+    # A made-up observation for the events' cell, eight minutes before 12:01:20.
+    obs = spark.createDataFrame(
+        [(136, -472, datetime(2026, 7, 1, 11, 55, tzinfo=timezone.utc), 30.0, 90.0, 0.1, 12.0, 0.8, 0, 71, "Snow")],
+        "cell_lat long, cell_lng long, observed_at timestamp, temperature_f double, humidity double, "
+        "precipitation_in double, wind_speed_mph double, visibility_mi double, is_day int, weather_code int, "
+        "bucket string")
+    stream = pipeline.read_event_stream(spark, f"{src}/*", fmt="parquet", max_files_per_trigger=1)
+    queries = pipeline.start_live_pipeline(stream, f"{root}/out", f"{root}/cp", trigger={"availableNow": True},
+                                           observations=obs)
+    pipeline.run_available(queries)
+    live = {r["event_id"]: r for r in sinks.read_live_events(spark, f"{root}/out/live_events").collect()}
+    # 12:00:10 and 12:00:30 are within 15 minutes of 11:55; 12:10:05 is not.
+    assert live["T-1"]["weather"] == "Snow" and live["T-1"]["is_night"] is True
+    assert live["T-1"]["weather_source"] == "open-meteo"
+    assert live["T-4"]["weather_source"] == "historic"
