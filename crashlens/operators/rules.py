@@ -72,16 +72,20 @@ def severe_rules(baskets: DataFrame, min_support: float = 0.005, min_confidence:
         & ~F.exists("antecedent", lambda i: i.startswith("sev="))
     )
     ante = F.array_sort("antecedent")
-    out = rules.select(
-        ante.alias("antecedent"),
-        F.col("consequent"),
+    ranked = rules.select(
+        ante.alias("antecedent"), "consequent", "confidence", "lift", "support",
+        F.concat(F.array_join(ante, " AND "), F.lit(" => severe")).alias("rule"),
+    ).orderBy(F.col("lift").desc(), F.col("rule").asc())
+    if k is not None:
+        ranked = ranked.limit(k)
+    # Ranking uses the exact lift; the published figures are rounded.
+    return ranked.select(
+        "antecedent", "consequent",
         F.round("confidence", 4).alias("confidence"),
         F.round("lift", 4).alias("lift"),
         F.round("support", 5).alias("support"),
-        F.concat(F.array_join(ante, " AND "), F.lit(" => severe")).alias("rule"),
+        "rule",
     )
-    out = out.orderBy(F.col("lift").desc(), F.col("rule").asc())
-    return out.limit(k) if k is not None else out
 
 
 def min_count(n: int, min_support: float) -> int:
