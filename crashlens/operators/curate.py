@@ -183,7 +183,11 @@ WITH typed AS (
              lat NULLS FIRST, lng NULLS FIRST, distance_mi NULLS FIRST, street NULLS FIRST, city NULLS FIRST,
              county NULLS FIRST, state NULLS FIRST, timezone NULLS FIRST, weather_condition NULLS FIRST,
              temperature_f NULLS FIRST, humidity NULLS FIRST, pressure_in NULLS FIRST, visibility_mi NULLS FIRST,
-             wind_speed_mph NULLS FIRST, precipitation_in NULLS FIRST) = 1
+             wind_speed_mph NULLS FIRST, precipitation_in NULLS FIRST, amenity NULLS FIRST, bump NULLS FIRST,
+             crossing NULLS FIRST, give_way NULLS FIRST, junction NULLS FIRST, no_exit NULLS FIRST,
+             railway NULLS FIRST, roundabout NULLS FIRST, station NULLS FIRST, stop NULLS FIRST,
+             traffic_calming NULLS FIRST, traffic_signal NULLS FIRST, is_night NULLS FIRST,
+             weather_bucket NULLS FIRST) = 1
 )
 SELECT id, severity, start_time, end_time, lat, lng, distance_mi, street, city, county, state, timezone,
        weather_condition, temperature_f, humidity, pressure_in, visibility_mi, wind_speed_mph, precipitation_in,
