@@ -33,7 +33,7 @@ from crashlens.operators import series as se
 from crashlens.operators import severity as sv
 from crashlens.operators import stats as st
 from crashlens.operators.sampling import sample_rows
-from crashlens.session import build_session
+from crashlens.session import build_session, checkpointed
 from crashlens.sources import catalog
 from crashlens.sources.tables import read_curated, read_raw_csv, spread, write_curated
 
@@ -157,8 +157,8 @@ def main(argv: list[str] | None = None) -> int:
             catalog.replace_view(sv.confusion_matrix(pred), f"{out}/confusion_matrix", run_id, at)
             catalog.replace_view(sv.feature_importance(spark, model), f"{out}/feature_importance", run_id, at)
         elif args.job == "forecast":
-            split = se.with_split(se.lag_features(se.fill_calendar(
-                se.top_place_daily_counts(curated, args.top_cities))).checkpoint(), args.test_days)
+            split = se.with_split(checkpointed(se.lag_features(se.fill_calendar(
+                se.top_place_daily_counts(curated, args.top_cities)))), args.test_days)
             model = se.train_forecaster(split)
             model.write().overwrite().save(f"{out}/model")
             catalog.replace_view(se.forecast_next_day(model, split), f"{out}/forecasts", run_id, at)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.reports import contingency
 from crashlens.schemas import SEVERE_MIN
+from crashlens.session import checkpointed
 
 ALPHA = 0.05
 Z95 = 1.959964
@@ -290,9 +291,9 @@ def statistical_tests(curated: DataFrame) -> DataFrame:
     (checkpoint) and shared by the tests.
     """
     cols = ["test", "h0", "statistic", "dof", "n", "p_value", "cramers_v", "reject_h0"]
-    profile = severe_indicator(
+    profile = checkpointed(severe_indicator(
         curated.groupBy("weather_bucket", "severity", "is_night", "visibility_mi").agg(F.count(F.lit(1)).alias("w"))
-    ).checkpoint()
+    ))
 
     def tag(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("test"), F.lit(H0_TEXT[name]).alias("h0"), *df.columns)

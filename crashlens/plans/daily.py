@@ -25,7 +25,7 @@ from crashlens.operators import severity as sv
 from crashlens.operators import stats as st
 from crashlens.operators.curate import curate
 from crashlens.operators.sampling import sample_rows
-from crashlens.session import work_path
+from crashlens.session import checkpointed, work_path
 from crashlens.sources import catalog
 from crashlens.sources.tables import read_curated, read_table, write_curated
 from crashlens.streaming import pipeline, sinks
@@ -105,7 +105,7 @@ def model_jobs(spark: SparkSession, cur: DataFrame, out: str, run_id: str, at: s
     written.append(("severity tree", "severity_metrics", f"{out}/views/severity_metrics"))
     # Forecast
     series = se.fill_calendar(se.top_place_daily_counts(cur))
-    split = se.with_split(se.lag_features(series).checkpoint())
+    split = se.with_split(checkpointed(se.lag_features(series)))
     reg = se.train_forecaster(split)
     reg.write().overwrite().save(f"{out}/models/forecast")
     catalog.replace_view(se.forecast_next_day(reg, split), f"{out}/views/forecasts", run_id, at)
@@ -161,7 +161,7 @@ def live_risk_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and save the severity model, then stream the topic through it
     into the live-events, window and alert sinks; one row per sink."""
     out = work_path(spark, "live")
-    cur = curate(read_table(spark, base_dir, "accident_records")).checkpoint()
+    cur = checkpointed(curate(read_table(spark, base_dir, "accident_records")))
     weights = st.class_weights(cur)
     train, _ = sv.split_by_id(cur, 0.8, seed=11)
     sv.train_tree(train, weights).write().overwrite().save(f"{out}/model")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import series as se
 from crashlens.plans.incidents import curated
+from crashlens.session import checkpointed
 
 
 def place_daily_series(spark: SparkSession, base_dir: str, top_n: int = 25) -> DataFrame:
@@ -18,7 +19,7 @@ def forecast_lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, base_dir: str, test_days: int = 90) -> DataFrame:
-    feats = forecast_lag_features(spark, base_dir).checkpoint()
+    feats = checkpointed(forecast_lag_features(spark, base_dir))
     return se.with_split(feats, test_days)
 
 

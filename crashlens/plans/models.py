@@ -15,7 +15,7 @@ from crashlens.operators import severity as sv
 from crashlens.operators.sampling import sample_rows
 from crashlens.plans.incidents import curated, state_hour_factors
 from crashlens.plans.statistics import weather_relative_risk
-from crashlens.session import work_path
+from crashlens.session import checkpointed, work_path
 from crashlens.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def _train_parts(spark: SparkSession, base_dir: str, fraction: float = 1.0):
     cur = curated(spark, base_dir)
     if fraction < 1.0:
         cur = sample_rows(cur, fraction)
-    cur = cur.checkpoint()
+    cur = checkpointed(cur)
     weights = sv.class_weights_of(cur)
     train, test = sv.split_by_id(cur, 0.8, seed=11)
     return train, test, weights
@@ -93,7 +93,7 @@ def hotspot_table(spark: SparkSession, base_dir: str, k: int = 0, candidates=(50
                   sweep_fraction: float = 0.1, min_accidents: int = 30, model_path: str | None = None) -> DataFrame:
     """Cluster all incident points (k = 0 sweeps the candidates first),
     save the model and summarise clusters with enough accidents."""
-    points = incident_points(spark, base_dir).checkpoint()
+    points = checkpointed(incident_points(spark, base_dir))
     if not k:
         sweep = hs.sweep_k(sample_rows(points, sweep_fraction, seed=7), candidates)
         k = sweep.where("chosen").first()["k"]
@@ -115,13 +115,13 @@ def accidents_near_probes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hotspot_proximity(spark: SparkSession, base_dir: str) -> DataFrame:
-    hot = hotspot_table(spark, base_dir).checkpoint()
+    hot = checkpointed(hotspot_table(spark, base_dir))
     return hs.nearest_hotspots(risk_probes(spark, base_dir), hot, k=10)
 
 
 def probe_risk_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     probes = risk_probes(spark, base_dir)
-    hot = hotspot_table(spark, base_dir).checkpoint()
+    hot = checkpointed(hotspot_table(spark, base_dir))
     nearest = hs.nearest_hotspots(probes, hot, k=10)
     return hs.assess_risk(probes, nearest, weather_relative_risk(spark, base_dir), state_hour_factors(spark, base_dir))
 
