@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.operators.events import retain
 from crashlens.session import checkpointed
 
 LIVE_EVENTS_SCHEMA = T.StructType([
@@ -73,7 +74,7 @@ def expire_live_events(spark: SparkSession, path: str, now: Column, ttl_hours: i
     dates = [r[0] for r in table.where(F.col("ingested_at") < cutoff).select("ingest_date").distinct().collect()]
     for d in dates:
         part = table.where(F.col("ingest_date") == F.lit(d))
-        keep = checkpointed(part.where(F.col("ingested_at") >= cutoff).drop("ingest_date"))
+        keep = checkpointed(retain(part, now, ttl_hours).drop("ingest_date"))
         (keep.write.mode("overwrite").partitionBy("batch_id")
          .parquet(f"{path.rstrip('/')}/ingest_date={d.isoformat()}"))
     return dates
