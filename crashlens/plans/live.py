@@ -269,3 +269,32 @@ SELECT cell_lat, cell_lng, observed_at, temperature_f, humidity, precipitation_i
 FROM bucketed
 QUALIFY row_number() OVER (PARTITION BY cell_lat, cell_lng, observed_at ORDER BY payload_id DESC) = 1
 """
+
+LIVE_WEATHER_OVERLAY_SQL = _DECODED_SQL.rstrip() + ",\n" + _WEATHER_SQL.strip()[len("WITH"):] + """,
+obs_best AS (
+  SELECT * FROM bucketed
+  QUALIFY row_number() OVER (PARTITION BY cell_lat, cell_lng, observed_at ORDER BY payload_id DESC) = 1
+), ev AS (
+  SELECT *, CAST(round_even(lat / 0.25, 0) AS BIGINT) AS cy, CAST(round_even(lng / 0.25, 0) AS BIGINT) AS cx
+  FROM decoded
+), j AS (
+  SELECT ev.*, o.observed_at AS o_at, o.temperature_f AS o_temp, o.humidity AS o_hum,
+         o.visibility_mi AS o_vis, o.wind_speed_mph AS o_wind, o.precipitation_in AS o_prec,
+         o.bucket AS o_bucket, o.is_day AS o_day
+  FROM ev ASOF LEFT JOIN obs_best o
+    ON ev.cy = o.cell_lat AND ev.cx = o.cell_lng AND ev.event_time >= o.observed_at
+), h AS (
+  SELECT *, o_at IS NOT NULL AND epoch_us(event_time) - epoch_us(o_at) < 900000000 AS hit FROM j
+)
+SELECT kafka_partition, msg_offset,
+  CASE WHEN hit THEN o_temp ELSE temperature_f END AS temperature_f,
+  CASE WHEN hit THEN o_hum ELSE humidity END AS humidity,
+  CASE WHEN hit THEN o_vis ELSE visibility_mi END AS visibility_mi,
+  CASE WHEN hit THEN o_wind ELSE wind_speed_mph END AS wind_speed_mph,
+  CASE WHEN hit THEN o_prec ELSE precipitation_in END AS precipitation_in,
+  CASE WHEN hit THEN o_bucket ELSE weather_condition END AS weather_condition,
+  CASE WHEN hit THEN o_bucket ELSE weather_bucket END AS weather_bucket,
+  CASE WHEN hit THEN CAST(1 - o_day AS INTEGER) ELSE is_night END AS is_night,
+  CASE WHEN hit THEN 'open-meteo' ELSE weather_source END AS weather_source
+FROM h
+"""

@@ -22,6 +22,7 @@ CASES = [
     (live, "live_state_rollup"),
     (live, "wmo_code_buckets"),
     (live, "weather_observation_upsert"),
+    (live, "live_weather_overlay"),
     (reports_docs, "report_search"),
     (reports_docs, "reports_with_feature"),
     (reports_docs, "reports_by_state"),
