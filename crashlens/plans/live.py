@@ -298,3 +298,15 @@ SELECT kafka_partition, msg_offset,
   CASE WHEN hit THEN 'open-meteo' ELSE weather_source END AS weather_source
 FROM h
 """
+
+SCORED_EVENT_SINK_SQL = _DECODED_SQL + """
+SELECT kafka_partition, msg_offset, id AS event_id, event_time, broker_time AS ingested_at,
+       {'type': 'Point', 'coordinates': [lng, lat]} AS location, weather_bucket AS weather,
+       coalesce(is_night = 1, false) AS is_night, round(risk_score / 100.0, 4) AS p_severe, risk_score, batch_id
+FROM scored
+"""
+
+LIVE_EVENT_RETENTION_SQL = _DECODED_SQL + """
+SELECT kafka_partition, msg_offset, broker_time AS ingested_at FROM scored
+WHERE broker_time >= TIMESTAMPTZ '2026-07-01 14:00:00+00'
+"""

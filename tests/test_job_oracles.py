@@ -23,6 +23,8 @@ CASES = [
     (live, "wmo_code_buckets"),
     (live, "weather_observation_upsert"),
     (live, "live_weather_overlay"),
+    (live, "scored_event_sink"),
+    (live, "live_event_retention"),
     (reports_docs, "report_search"),
     (reports_docs, "reports_with_feature"),
     (reports_docs, "reports_by_state"),
