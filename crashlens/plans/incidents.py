@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import curate as cur
 from crashlens.operators import lines as ln
 from crashlens.operators import reports as rep
+from crashlens.schemas import RAW_COLUMNS
 from crashlens.session import work_path
 from crashlens.sources.tables import read_curated, read_table, write_curated
 
@@ -255,3 +256,112 @@ SELECT weather_condition,
   count(*) AS rows
 FROM accident_records GROUP BY weather_condition
 """
+
+
+# Raw CSV lines split, classified and narrowed, for the line-based statements.
+_LINES_SQL = r"""
+WITH t AS (
+  SELECT line_id, line, regexp_extract_all(line, '[^,"]+|"[^"]*(?:""[^"]*)*(?:"|$)|,') AS tok
+  FROM accident_csv_lines
+), idx AS (
+  SELECT *, list_transform(tok, lambda x, i: len(list_filter(tok[1:i], lambda y: y = ','))) AS fidx,
+         len(list_filter(tok, lambda y: y = ',')) AS ncommas
+  FROM t
+), f AS (
+  SELECT line_id, line,
+    list_transform(range(0, ncommas + 1), lambda k: array_to_string(
+      list_transform(list_filter(list_zip(tok, fidx), lambda p: p[2] = k AND p[1] <> ','),
+        lambda p: CASE WHEN starts_with(p[1], '"')
+                       THEN replace(CASE WHEN regexp_full_match(p[1], '"[^"]*(?:""[^"]*)*"') THEN p[1][2:-2]
+                                         ELSE p[1][2:] END, '""', '"')
+                       ELSE p[1] END), '')) AS fields
+  FROM idx
+), n AS (
+  SELECT line_id, line, fields,
+    regexp_replace(fields[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS sev_t,
+    regexp_replace(fields[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS start_t,
+    regexp_replace(fields[12], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS street,
+    regexp_replace(fields[13], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS city,
+    regexp_replace(fields[15], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS state,
+    fields[29] AS weather
+  FROM f
+), c AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(sev_t, '[+-]?[0-9]+') THEN TRY_CAST(sev_t AS INTEGER) END AS severity,
+    CASE WHEN length(start_t) >= 13 AND regexp_full_match(substr(start_t, 12, 2), '[+-]?[0-9]+')
+         THEN TRY_CAST(substr(start_t, 12, 2) AS INTEGER) END AS hour
+  FROM n
+), s AS (
+  SELECT *,
+    CASE WHEN starts_with(line, 'ID,') THEN 'header'
+         WHEN coalesce(len(fields) = 46 AND severity BETWEEN 1 AND 4 AND hour BETWEEN 0 AND 23
+                       AND length(state) > 0, false) THEN 'ok'
+         ELSE 'malformed' END AS status
+  FROM c
+), narrow AS (
+  SELECT line_id, severity, hour, street, city, state,
+    CASE WHEN weather IS NULL OR regexp_replace(weather, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = '' THEN 'Unknown'
+         WHEN regexp_matches(lower(weather), 'thunder|t-storm|tornado|squall') THEN 'Thunderstorm'
+         WHEN regexp_matches(lower(weather), 'snow|sleet|ice|freezing|hail|wintry') THEN 'Snow'
+         WHEN regexp_matches(lower(weather), 'rain|drizzle|shower') THEN 'Rain'
+         WHEN regexp_matches(lower(weather), 'fog|mist|haze|smoke|dust|sand') THEN 'Fog'
+         WHEN regexp_matches(lower(weather), 'cloud|overcast') THEN 'Cloudy'
+         WHEN regexp_matches(lower(weather), 'clear|fair') THEN 'Clear'
+         ELSE 'Other' END AS weather_bucket
+  FROM s WHERE status = 'ok'
+), state_hour AS (
+  SELECT state, hour, count(*) AS accidents FROM narrow GROUP BY state, hour
+)
+"""
+
+NARROW_RECORDS_SQL = _LINES_SQL + "SELECT * FROM narrow"
+
+RAW_LINE_QUALITY_SQL = _LINES_SQL + "SELECT status, count(*) AS lines FROM s GROUP BY status"
+
+RAW_CSV_PARSE_SQL = _LINES_SQL + "SELECT line_id, " + ", ".join(
+    f"nullif(fields[{i + 1}], '') AS {name}" for i, name in enumerate(RAW_COLUMNS)
+) + " FROM f WHERE NOT starts_with(line, 'ID,') AND len(fields) = 46"
+
+STATE_HOUR_REPORT_SQL = _LINES_SQL + "SELECT * FROM state_hour"
+
+
+def _line_stats(key: str) -> str:
+    return f"""
+SELECT {key} AS key, count(*) AS accidents, round(sum(severity) / count(*), 4) AS avg_severity,
+       round(sum(CASE WHEN severity >= 3 THEN 1 ELSE 0 END) / count(*), 4) AS severe_ratio
+FROM narrow GROUP BY 1"""
+
+
+WEATHER_SEVERITY_REPORT_SQL = _LINES_SQL + _line_stats("weather_bucket")
+CITY_SEVERITY_STATS_SQL = _LINES_SQL + _line_stats("city || ', ' || state")
+STACKED_SEVERITY_STATS_SQL = _LINES_SQL + " UNION ALL ".join(
+    f"SELECT '{tag}' AS group_by, * FROM ({_line_stats(key)})"
+    for tag, key in [("weather", "weather_bucket"), ("state", "state"), ("hour", "lpad(CAST(hour AS VARCHAR), 2, '0')")]
+)
+
+TOP_STREETS_REPORT_SQL = _LINES_SQL + """
+, g AS (
+  SELECT street, city, state, CAST(sum(severity) AS BIGINT) AS severity_score, count(*) AS accidents,
+         sum(CASE WHEN severity >= 3 THEN 1 ELSE 0 END) AS severe
+  FROM narrow WHERE street IS NOT NULL AND street <> '' GROUP BY 1, 2, 3 HAVING count(*) >= 20
+), o AS (
+  SELECT *, row_number() OVER (ORDER BY severity_score DESC, CAST(accidents AS VARCHAR) DESC,
+                               printf('%.4f', severe / accidents) DESC, street || '|' || city || '|' || state DESC) AS r
+  FROM g
+)
+SELECT CAST(r AS INTEGER) AS rank, street, city, state, severity_score, accidents,
+       round(severity_score / accidents, 4) AS avg_severity, round(severe / accidents, 4) AS severe_ratio
+FROM o WHERE r <= 25
+"""
+
+STATE_HOUR_FACTORS_SQL = _LINES_SQL + """
+, m AS (SELECT state, avg(accidents) AS mean FROM state_hour GROUP BY state),
+  hrs AS (SELECT state, mean, CAST(unnest(range(0, 24)) AS INTEGER) AS hour FROM m)
+SELECT hrs.state, hrs.hour, coalesce(sh.accidents, 0) / hrs.mean AS hour_factor
+FROM hrs LEFT JOIN state_hour sh ON sh.state = hrs.state AND sh.hour = hrs.hour
+"""
+
+STATE_HOUR_MATRIX_SQL = _LINES_SQL + """
+, top AS (SELECT state FROM state_hour GROUP BY state ORDER BY sum(accidents) DESC, state LIMIT 20)
+SELECT state, hour, accidents FROM state_hour WHERE state IN (SELECT state FROM top)
+"""

@@ -1,4 +1,4 @@
-"""Curated-table jobs compared with DuckDB statements of the same results."""
+"""Curated-table and raw-line jobs compared with DuckDB statements of the same results."""
 
 import pytest
 
@@ -19,6 +19,16 @@ CASES = [
     ("state_yearly_counts", P.STATE_YEARLY_COUNTS_SQL),
     ("curated_partition_scan", P.CURATED_PARTITION_SCAN_SQL),
     ("weather_condition_buckets", P.WEATHER_CONDITION_BUCKETS_SQL),
+    ("narrow_records", P.NARROW_RECORDS_SQL),
+    ("raw_line_quality", P.RAW_LINE_QUALITY_SQL),
+    ("raw_csv_parse", P.RAW_CSV_PARSE_SQL),
+    ("state_hour_report", P.STATE_HOUR_REPORT_SQL),
+    ("weather_severity_report", P.WEATHER_SEVERITY_REPORT_SQL),
+    ("city_severity_stats", P.CITY_SEVERITY_STATS_SQL),
+    ("stacked_severity_stats", P.STACKED_SEVERITY_STATS_SQL),
+    ("top_streets_report", P.TOP_STREETS_REPORT_SQL),
+    ("state_hour_factors", P.STATE_HOUR_FACTORS_SQL),
+    ("state_hour_matrix", P.STATE_HOUR_MATRIX_SQL),
 ]
 
 
