@@ -180,3 +180,15 @@ def live_risk_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows")
 
     return count(live, "live_events").unionByName(count(windows, "live_windows")).unionByName(count(alerts, "alerts"))
+
+
+def _partitions_sql() -> str:
+    from crashlens.plans.incidents import _on_curated
+
+    return _on_curated("""
+SELECT DISTINCT 'state=' || state || '/year=' || CAST(year AS VARCHAR) AS partition, state, year FROM curated
+""")
+
+
+# DuckDB statement of the partitions the catalog lists after discovery.
+REGISTER_ACCIDENT_TABLES_SQL = _partitions_sql()

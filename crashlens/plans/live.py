@@ -310,3 +310,42 @@ LIVE_EVENT_RETENTION_SQL = _DECODED_SQL + """
 SELECT kafka_partition, msg_offset, broker_time AS ingested_at FROM scored
 WHERE broker_time >= TIMESTAMPTZ '2026-07-01 14:00:00+00'
 """
+
+RAW_TO_EVENT_MESSAGES_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN timezone IN (SELECT name FROM pg_timezone_names()) THEN timezone ELSE 'UTC' END AS tz
+  FROM accident_records
+  WHERE regexp_full_match(trim(start_lat, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+    AND regexp_full_match(trim(start_lng, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+), e AS (
+  SELECT *, timezone(tz, TIMESTAMPTZ '2026-07-01 23:30:00+00') AS local_time FROM r
+)
+SELECT coalesce(state, '') AS msg_key, id, TIMESTAMPTZ '2026-07-01 23:30:00+00' AS event_time, local_time,
+  TRY_CAST(start_lat AS DOUBLE) AS lat, TRY_CAST(start_lng AS DOUBLE) AS lng, city, state, street,
+  CASE WHEN regexp_full_match(trim(severity, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(severity, ' ') AS INTEGER) END
+    AS severity_actual,
+  TRY_CAST(temperature_f AS DOUBLE) AS temperature_f, TRY_CAST(humidity_pct AS DOUBLE) AS humidity,
+  TRY_CAST(visibility_mi AS DOUBLE) AS visibility_mi, TRY_CAST(wind_speed_mph AS DOUBLE) AS wind_speed_mph,
+  coalesce(TRY_CAST(precipitation_in AS DOUBLE), 0.0) AS precipitation_in, weather_condition,
+  CASE WHEN weather_condition IS NULL OR trim(weather_condition, ' ') = '' THEN 'Unknown'
+       WHEN regexp_matches(lower(weather_condition), 'thunder|t-storm|tornado|squall') THEN 'Thunderstorm'
+       WHEN regexp_matches(lower(weather_condition), 'snow|sleet|ice|freezing|hail|wintry') THEN 'Snow'
+       WHEN regexp_matches(lower(weather_condition), 'rain|drizzle|shower') THEN 'Rain'
+       WHEN regexp_matches(lower(weather_condition), 'fog|mist|haze|smoke|dust|sand') THEN 'Fog'
+       WHEN regexp_matches(lower(weather_condition), 'cloud|overcast') THEN 'Cloudy'
+       WHEN regexp_matches(lower(weather_condition), 'clear|fair') THEN 'Clear'
+       ELSE 'Other' END AS weather_bucket,
+  'historic' AS weather_source,
+  CASE WHEN hour(local_time) < 6 OR hour(local_time) >= 19 THEN 1 ELSE 0 END AS is_night,
+  coalesce(CAST(amenity = 'True' AS INTEGER), 0) AS amenity, coalesce(CAST(bump = 'True' AS INTEGER), 0) AS bump,
+  coalesce(CAST(crossing = 'True' AS INTEGER), 0) AS crossing,
+  coalesce(CAST(give_way = 'True' AS INTEGER), 0) AS give_way,
+  coalesce(CAST(junction = 'True' AS INTEGER), 0) AS junction,
+  coalesce(CAST(no_exit = 'True' AS INTEGER), 0) AS no_exit,
+  coalesce(CAST(railway = 'True' AS INTEGER), 0) AS railway,
+  coalesce(CAST(roundabout = 'True' AS INTEGER), 0) AS roundabout,
+  coalesce(CAST(station = 'True' AS INTEGER), 0) AS station, coalesce(CAST(stop = 'True' AS INTEGER), 0) AS stop,
+  coalesce(CAST(traffic_calming = 'True' AS INTEGER), 0) AS traffic_calming,
+  coalesce(CAST(traffic_signal = 'True' AS INTEGER), 0) AS traffic_signal
+FROM e
+"""

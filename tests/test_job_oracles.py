@@ -3,7 +3,7 @@ compared with DuckDB statements of the same results."""
 
 import pytest
 
-from crashlens.plans import forecast, live, mining, models, reports_docs, statistics
+from crashlens.plans import daily, forecast, live, mining, models, reports_docs, statistics
 from oracle import assert_same
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (live, "live_weather_overlay"),
     (live, "scored_event_sink"),
     (live, "live_event_retention"),
+    (live, "raw_to_event_messages"),
+    (daily, "register_accident_tables"),
     (reports_docs, "report_search"),
     (reports_docs, "reports_with_feature"),
     (reports_docs, "reports_by_state"),
