@@ -147,3 +147,23 @@ SELECT probe_id, CAST(rank AS INTEGER) AS rank, id, dist_km, in_radius FROM hit
 
 
 ACCIDENTS_NEAR_PROBES_SQL = _near_sql()
+
+
+def _feature_sql() -> str:
+    from crashlens.operators.severity import NUMERIC_FEATURES
+    from crashlens.plans.incidents import _on_curated
+
+    meds = ", ".join(f"quantile_disc(CAST({c} AS DOUBLE), 0.5) AS m_{c}" for c in NUMERIC_FEATURES)
+    cols = ", ".join(f"coalesce(CAST(c.{c} AS DOUBLE), m.m_{c}) AS {c}" for c in NUMERIC_FEATURES)
+    return _on_curated(f"""
+WITH m AS (SELECT {meds} FROM curated),
+idx AS (
+  SELECT weather_bucket, CAST(row_number() OVER (ORDER BY count(*) DESC, weather_bucket) - 1 AS DOUBLE) AS bucket_idx
+  FROM curated GROUP BY weather_bucket
+)
+SELECT c.id, CAST(c.severity - 1 AS INTEGER) AS label, {cols}, idx.bucket_idx
+FROM curated c CROSS JOIN m JOIN idx ON idx.weather_bucket = c.weather_bucket
+""")
+
+
+SEVERITY_FEATURE_TABLE_SQL = _feature_sql()

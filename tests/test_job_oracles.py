@@ -14,6 +14,7 @@ CASES = [
     (forecast, "forecast_lag_features"),
     (forecast, "naive_forecast_error"),
     (models, "accidents_near_probes"),
+    (models, "severity_feature_table"),
     (live, "event_stream_decode"),
     (live, "live_window_risk"),
     (live, "high_risk_alerts"),
