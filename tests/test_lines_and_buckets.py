@@ -9,8 +9,8 @@ from crashlens.operators import lines as ln
 from oracle import data_dir
 
 
-def split_reference(line: str) -> list[str]:
-    """Character-by-character splitter used as the reference."""
+def split_by_hand(line: str) -> list[str]:
+    """Character-by-character splitter giving the expected fields."""
     fields, cur, quoted, i = [], [], False, 0
     while i < len(line):
         ch = line[i]
@@ -44,17 +44,17 @@ CASES = [
 ]
 
 
-def test_split_matches_reference_on_edge_cases(spark):
+def test_split_matches_hand_split_on_edge_cases(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(CASES)], "i int, line string")
     got = {r["i"]: r["f"] for r in df.select("i", split_csv_line("line").alias("f")).collect()}
     for i, s in enumerate(CASES):
-        assert got[i] == split_reference(s), s
+        assert got[i] == split_by_hand(s), s
 
 
-def test_split_matches_reference_on_every_landed_line(spark):
+def test_split_matches_hand_split_on_every_landed_line(spark):
     path = f"{data_dir()}/accident_csv_lines.parquet"
     table = pq.read_table(path, columns=["line_id", "line"]).to_pydict()
-    want = {i: split_reference(s) for i, s in zip(table["line_id"], table["line"])}
+    want = {i: split_by_hand(s) for i, s in zip(table["line_id"], table["line"])}
     df = spark.read.parquet(path).select("line_id", split_csv_line("line").alias("f"))
     got = {r["line_id"]: r["f"] for r in df.collect()}
     assert got == want
