@@ -155,7 +155,7 @@ def round_trips(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str
                 encoded.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
                 decoded.append(hashlib.sha256(codec.decode(ids)).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 

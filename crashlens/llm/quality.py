@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
 from crashlens.llm.text import pinned, stripped, words
-from crashlens.session import work_path
 
 WINDOW = 5  # words in a window that counts as repeated
 SYMBOLS = "[#*$%&|<>]"
@@ -195,10 +195,7 @@ def choose_cutoffs(measured: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
     best = F.max(F.struct("gain", "cutoff"))["cutoff"]
     chosen = proven.groupBy("stratum").pivot("measure", list(MEASURES)).agg(best)
-    # A written table has a known size, so Spark broadcasts it only while it is small.
-    path = work_path(counts.sparkSession, "cutoffs")
-    chosen.write.parquet(path)
-    return counts.sparkSession.read.schema(chosen.schema).parquet(path)
+    return stored(chosen, "cutoffs")
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, limits: Limits = Limits()) -> DataFrame:

@@ -10,7 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import byte_bpe, exact_copies, mixture, quality, repeated_lines, simhash, url_rules
+from crashlens.llm import (
+    byte_bpe,
+    exact_copies,
+    language_model,
+    mixture,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    simhash,
+    url_rules,
+)
 from crashlens.session import checkpointed
 
 #: Rules of the crawl: verdict, host with all its subdomains, start of the path.
@@ -67,12 +77,29 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixture.words_taken(*mixture.mix(docs)).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without long byte strings that occur more than once."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicates(_table(spark, base_dir, "documents"))
     return groups.select("doc_id", simhash.fingerprint_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability of each document under a model of those not held out."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = language_model.held_out(F.col("doc_id"))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def token_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document encoded to tokens and decoded again, as digests.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
 from crashlens.llm.text import ascii_lower, hash128, pinned, row_key, stripped
 
 
@@ -41,7 +42,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         .where(F.col("n_docs") >= min_docs)
     )
     drops = (
-        lines.join(repeated, ["hash_a", "hash_b"])
+        lines.join(stored(repeated, "repeated-lines"), ["hash_a", "hash_b"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("row_id", "row_hash")
         .agg(F.collect_set("pos").alias("dropped"))
