@@ -14,6 +14,7 @@ from crashlens.llm import (
     byte_bpe,
     exact_copies,
     language_model,
+    main_text,
     mixture,
     quality,
     repeated_lines,
@@ -107,3 +108,10 @@ def token_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.round_trips(_table(spark, base_dir, "documents"), byte_bpe.read_vocabulary(spark, path))
+
+
+def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of each page without menus, adverts, notices, forms and comments."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
+    texts = main_text.extract(pages, main_text.train(pages))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
