@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import cmp_to_key, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from crashlens.llm.storage import stored
 from crashlens.llm.text import row_key
 
 CROWD = 256  # passages around one anchor that are still sorted together
+PIECES = (16, 1)  # windows in the pieces that busy anchors are settled by, first and then
 _KEY = ["row_id", "row_hash"]
 _KEY_TYPE = "row_id string, row_hash long"
 
@@ -140,33 +141,72 @@ def _sorted_repeats(passages: DataFrame, length: int) -> DataFrame:
     return groups.select("members").mapInArrow(spans, f"{_KEY_TYPE}, start int, end int")
 
 
-def _counted_repeats(passages: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with any number of passages: equal windows are counted by their hashes."""
-    names = [*_KEY, "copies", "start", "hash_a", "hash_b"]
+def _split_runs(passages: DataFrame, width: int, length: int) -> DataFrame:
+    """The runs cut into pieces of up to ``width`` windows at equal distances from the anchor.
+
+    ``core`` is the hash of the bytes that all windows of a full piece share,
+    ``whole`` that of all its bytes.
+    """
+    columns = ["gram", "copies", *_KEY, "first", "last", "anchor", "bytes", "piece", "core", "whole"]
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                data = np.frombuffer(batch.column(4)[row].as_py(), np.uint8)
-                at = np.arange(len(data) - length + 1)
-                hashes = [substring_hashes(prefix_hashes(data, b), at, at + length, b) for b in (0, 1)]
-                same = pa.array(np.zeros(len(at), np.int32))
-                start = pa.array((at + batch.column(3)[row].as_py()).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(row, 1).take(same) for c in range(3)), start,
-                     *(pa.array(h.view(np.int64)) for h in hashes)], names)
-
-    every = passages.select(*_KEY, "copies", "first", "bytes").mapInArrow(
-        windows, f"{_KEY_TYPE}, copies long, start int, hash_a long, hash_b long"
-    )
-    repeated = every.groupBy("hash_a", "hash_b").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    return (
-        every.where(F.col("copies") == 1)
-        .join(stored(repeated, "repeated-windows"), ["hash_a", "hash_b"])
-        .select(*_KEY, "start", (F.col("start") + length).alias("end"))
+            rows = []
+            for run in batch.to_pylist():
+                first, last, anchor, data = run["first"], run["last"], run["anchor"], run["bytes"]
+                piece = np.arange((first - anchor) // width, (last - anchor) // width + 1)
+                low, high = anchor + piece * width - first, anchor + (piece + 1) * width - 1 - first
+                starts, ends = np.maximum(low, 0), np.minimum(high, last - first) + length
+                raw = np.frombuffer(data, np.uint8)
+                core = substring_hashes(prefix_hashes(raw), high, low + length).view(np.int64)
+                whole = substring_hashes(prefix_hashes(raw, 1), starts, ends, 1).view(np.int64)
+                key = (run["gram"], run["copies"], run["row_id"], run["row_hash"])
+                for p, i, j, c, w in zip(*(x.tolist() for x in (piece, starts, ends, core, whole))):
+                    rows.append((*key, first + i, first + j - length, anchor, data[i:j], p, c, w))
+            types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(),
+                     pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)], columns
+            )
+
+    return passages.select(*columns[:-3]).mapInArrow(
+        pieces, f"gram long, copies long, {_KEY_TYPE}, first int, last int, anchor int, bytes binary, piece long, "
+                "core long, whole long"
     )
 
 
+def _counted_repeats(passages: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with any number of passages, by counting pieces of runs with equal hashes.
+
+    A piece found twice is repeated as a whole.  Pieces that share their core
+    but differ at the ends are split again, down to single windows; one of
+    each kind goes on.  A core found once rules out all windows around it.
+    """
+    spans = []
+    for width in PIECES:
+        pieces = stored(_split_runs(passages, width, length), "pieces")
+        kind = ["gram", "piece", "core"]
+        kinds = stored(
+            pieces.groupBy(*kind, "whole").agg(
+                F.count("*").alias("n"), F.min(F.struct(*_KEY, "first", "last", "anchor", "copies")).alias("run")
+            ),
+            "piece-kinds",
+        )
+        spans.append(
+            pieces.where(F.col("copies") == 1)
+            .join(kinds.where(F.col("n") > 1).select(*kind, "whole"), [*kind, "whole"])
+            .select(*_KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+        )
+        if width == PIECES[-1]:
+            break
+        varied = kinds.groupBy(*kind).agg(F.count("*").alias("kinds")).where(F.col("kinds") > 1)
+        one_each = kinds.join(stored(varied, "varied-pieces"), kind).select(
+            *kind, "whole", "run.row_id", "run.row_hash", "run.first", F.greatest("run.copies", "n").alias("total")
+        )
+        passages = pieces.join(one_each, [*kind, "whole", *_KEY, "first"]).withColumn("copies", F.col("total"))
+    return reduce(DataFrame.union, spans)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
                              text: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
@@ -181,7 +221,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "
     a common anchor one passage each is fetched and sorted by the bytes after
     and before the anchor; neighbours in that order show how far each passage
     repeats.  Anchors with more than ``CROWD`` different passages are settled
-    by counting windows, which no busy passage can overload.
+    by counting equal pieces, which no busy passage can overload.
 
     A null text is empty.  Repeated rows repeat each other, so they lose
     everything a window covers.  Texts shorter than ``length`` stay whole.
@@ -205,7 +245,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "
         passages.join(stored(variety, "variety"), "gram")
         .select("gram", "n", "copies", "run.*")
         .join(texts, _KEY)
-        .select("gram", "n", "copies", *_KEY, "first", "anchor",
+        .select("gram", "n", "copies", *_KEY, "first", "last", "anchor",
                 F.substring(data, F.col("first") + 1, F.col("last") - F.col("first") + length).alias("bytes"))
         .dropDuplicates(["gram", *_KEY, "first"]),
         "unsettled",
