@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.session import checkpointed
+from crashlens.llm.storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder.  Null ends, loops and repeated edges change nothing.
     """
     a, b = edges.columns
-    links = checkpointed(
+    links = stored(
         edges.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-        .distinct()
+        .distinct(),
+        "links",
     )
     state = None
     while True:
@@ -39,4 +40,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         lowest = large.groupBy("node").agg(F.min("other").alias("low"))
         small = large.join(lowest, "node").select(F.col("other").alias("node"), F.col("low").alias("other"))
-        links = checkpointed(small.union(lowest).where(F.col("node") != F.col("other")).distinct())
+        links = stored(small.union(lowest).where(F.col("node") != F.col("other")).distinct(), "links")

@@ -147,8 +147,10 @@ class Model:
         """For each id: number of predecessors, and of successors seen once, twice, more often."""
         out = np.zeros((len(ids), 4), np.int64)
         for part in np.unique(ids[ids >= 0] // _ID_RANGE).tolist():
-            here = ids // _ID_RANGE == part
-            out[here] = _mapped(self.folder, "statistics", part)[ids[here] % _ID_RANGE]
+            table = _mapped(self.folder, "statistics", part)
+            if len(table):
+                here = ids // _ID_RANGE == part
+                out[here] = table[ids[here] % _ID_RANGE]
         return out
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
 from crashlens.llm.text import SPACE_RUN, pinned, row_id, row_key, text_hash, words
-from crashlens.session import checkpointed
 
 # Primes above any number of blocks: multiplying by one permutes a smaller range.
 _STEPS = [2147483647, 2147483629, 2147483587, 2147483579]
@@ -138,21 +138,23 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     A null text has no words; a null source is a source of its own; repeated
     rows are laid out one after the other.  Texts are read once for sizes.
     """
-    sized = checkpointed(
+    sized = stored(
         docs.select(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             text_hash(F.col(text)),
             F.size(words(F.col(text))).cast("long").alias("size"),
-        )
+        ),
+        "sizes",
     )
-    sources = checkpointed(source_targets(sized, weights, max_repeats))
-    laid = checkpointed(
+    sources = stored(source_targets(sized, weights, max_repeats), "sources")
+    laid = stored(
         lay_out(
             sized.alias("d")
             .join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select("d.*", "s.number", "s.source_size", "s.target")
-        )
+        ),
+        "layout",
     )
     end = F.col("start") + F.col("size")
     segments = laid.where(F.col("size") > 0).select(

@@ -22,7 +22,7 @@ from crashlens.llm import (
     simhash,
     url_rules,
 )
-from crashlens.session import checkpointed
+from crashlens.llm.storage import stored
 
 #: Rules of the crawl: verdict, host with all its subdomains, start of the path.
 URL_RULES = [
@@ -63,8 +63,9 @@ def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts of each document and whether the rules keep it; strata are languages."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "lang", "text")
-    measured = checkpointed(
-        quality.measure_texts(docs).select("doc.doc_id", F.col("doc.lang").alias("stratum"), "*").drop("doc")
+    measured = stored(
+        quality.measure_texts(docs).select("doc.doc_id", F.col("doc.lang").alias("stratum"), "*").drop("doc"),
+        "quality-measures",
     )
     cutoffs = quality.choose_cutoffs(quality.labelled(measured, _table(spark, base_dir, "labels")))
     return quality.apply_rules(measured, cutoffs).select(

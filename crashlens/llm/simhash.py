@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
+from crashlens.llm.storage import stored
 from crashlens.llm.text import row_id, row_key, text_hash
-from crashlens.session import checkpointed
 
 SEGMENT = 8  # bits in each of the eight segments of a fingerprint
 #: Which segments of a chain are equal: its first, and two of the next four.
@@ -137,7 +137,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         raise ValueError("the patterns hold for distances up to 4 bits")
     rows = prints.select("fingerprint", F.explode(_keys()).alias("key"))
     sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = checkpointed(rows.join(sizes, "key"))
+    shared = stored(rows.join(sizes, "key"), "fingerprint-keys")
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id
     without words have fingerprint 0 and link like any other.  An id is null
     only in a component without any; repeated rows stay.
     """
-    hashed = checkpointed(fingerprints(docs, shingle, doc_id, text))
+    hashed = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
     edges = link_fingerprints(hashed.select("fingerprint").distinct(), max_bits)
     roots = connected_components(edges).withColumnsRenamed({"node": "fingerprint", "component": "root"})
     rooted = hashed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
