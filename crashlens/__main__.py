@@ -35,7 +35,7 @@ from crashlens.operators import stats as st
 from crashlens.operators.sampling import sample_rows
 from crashlens.session import build_session, checkpointed
 from crashlens.sources import catalog
-from crashlens.sources.tables import read_curated, read_raw_csv, spread, write_curated
+from crashlens.sources.tables import read_curated, read_raw_csv, write_curated
 
 
 def _stamp():
@@ -106,13 +106,13 @@ def main(argv: list[str] | None = None) -> int:
     out = args.output.rstrip("/")
 
     if args.job == "curate":
-        raw = read_raw_csv(spark, args.input) if args.format == "csv" else spread(spark.read.parquet(args.input))
+        raw = read_raw_csv(spark, args.input) if args.format == "csv" else spark.read.parquet(args.input)
         curated = cur.curate(raw)
         write_curated(curated, out)
         for r in cur.ingest_audit(raw, read_curated(spark, out)).collect():
             print(f"{r['metric']}\t{r['value']}")
     elif args.job == "line-report":
-        narrow = ln.narrow_records(spread(spark.read.parquet(args.input)))
+        narrow = ln.narrow_records(spark.read.parquet(args.input))
         if args.grouping == "state-hour":
             table = rep.state_hour_counts(narrow)
             catalog.export_report(catalog.report_lines(table), out, args.overwrite)
@@ -120,7 +120,7 @@ def main(argv: list[str] | None = None) -> int:
             table = rep.severity_stats(narrow, by=args.grouping)
             catalog.export_report(catalog.report_lines(table, ("avg_severity", "severe_ratio")), out, args.overwrite)
     elif args.job == "top-streets":
-        streets = rep.top_streets(ln.narrow_records(spread(spark.read.parquet(args.input))), args.top_n, args.min_count)
+        streets = rep.top_streets(ln.narrow_records(spark.read.parquet(args.input)), args.top_n, args.min_count)
         lines = streets.select(F.concat_ws(
             "\t", F.col("rank").cast("string"), F.col("severity_score").cast("string"),
             F.col("accidents").cast("string"), F.format_string("%.4f", "avg_severity"),

@@ -108,8 +108,9 @@ def _compose(patch: list, kind: str, path: tuple, value) -> list:
                     e[2] = v + list(value)
                 return out
         if p != path and _is_prefix(p, path):
-            if k == "set" and isinstance(v, dict):
-                inner = json.loads(json.dumps(v))
+            if k == "set" and (v is None or isinstance(v, dict)):
+                # A field below one set to null starts a new object, as it does below a stored null.
+                inner = json.loads(json.dumps(v or {}))
                 _apply_one(inner, kind, path[len(p):], value)
                 e[2] = inner
             return out

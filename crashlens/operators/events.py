@@ -18,6 +18,8 @@ from crashlens.schemas import EVENT_FIELDS, EVENT_SCHEMA, ROAD_FLAGS
 
 EVENT_COLUMNS = [name for name, _ in EVENT_FIELDS]
 HIGH_RISK = 70.0
+#: An ISO 8601 instant: date, time and offset.
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 # ---------------------------------------------------------------- replay of the export
@@ -63,7 +65,8 @@ def event_messages(events: DataFrame) -> DataFrame:
              else F.date_format("local_time", "yyyy-MM-dd HH:mm:ss").alias("local_time") if c == "local_time"
              else F.col(c))
             for c in EVENT_COLUMNS
-        ])
+        ]),
+        {"ignoreNullFields": "false"},
     )
     return events.select(F.col("msg_key").alias("key"), value.alias("value"))
 
@@ -86,7 +89,7 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     fields = [F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_time"]
     typed = parsed.select(
         "kafka_partition", "msg_offset", "broker_time", "_json", *keep,
-        F.col("e.event_time").try_cast("timestamp").alias("event_time"),
+        F.when(F.col("e.event_time").rlike(INSTANT), F.col("e.event_time")).try_cast("timestamp").alias("event_time"),
         *fields,
     ).where(F.col("_json") & F.col("event_time").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
     local = F.try_to_timestamp(F.col("local_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
@@ -184,7 +187,7 @@ def high_risk_alerts(scored: DataFrame, threshold: float = HIGH_RISK) -> DataFra
     """One alert message per event at or above the threshold (late rows and replays too)."""
     hot = scored.where(F.col("risk_score") >= threshold)
     value = F.to_json(F.struct("id", "event_time", "city", "state", "street", "lat", "lng", "weather_bucket",
-                               "predicted_severity", "risk_score"))
+                               "predicted_severity", "risk_score"), {"ignoreNullFields": "false"})
     return hot.select(
         "kafka_partition", "msg_offset", alerts_topic(F.col("topic")).alias("topic"),
         F.col("state").alias("msg_key"), "id", "event_time", "risk_score", value.alias("value"),

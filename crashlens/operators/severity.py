@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.stats import SINGLE_RANGE_LIMIT, class_weights, cut_points, pick_cuts
+from crashlens.operators.stats import class_weights, cut_points, pick_cuts
 from crashlens.schemas import ROAD_FLAGS
 
 # Numeric model features, in vector order; the indexed weather bucket is the 24th.
@@ -41,16 +41,6 @@ def exact_lower_medians(df: DataFrame, columns: list[str], buckets: int | None =
         .alias("p")
     ).select("p.f", "p.v").where(F.col("v").isNotNull())
     counts = long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("n"))
-    if buckets is None:
-        most = counts.groupBy("f").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0] or 0
-        if most <= SINGLE_RANGE_LIMIT:
-            # Few distinct values per column (counted above): one running sum per column.
-            w = Window.partitionBy("f").orderBy("v")
-            pos = counts.select("f", "v", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-                                F.sum("n").over(Window.partitionBy("f")).alias("total"))
-            med = pos.where(F.col("cum") * 2 >= F.col("total")).groupBy("f").agg(F.min("v").alias("median"))
-            got = {r["f"]: r["median"] for r in med.collect()}
-            return {c: got.get(c) for c in columns}
     grid, nb = cut_points("v", F.count(F.lit(1)), buckets)
     cuts = counts.groupBy("f").agg(pick_cuts(grid, nb).alias("cuts"))
     # One row per feature: the cut table is bounded by the number of columns.

@@ -42,8 +42,6 @@ def t_two_sided(t: Column, dof: Column) -> Column:
 
 # Quantile grid from which value-range cut points are picked.
 GRID = 4096
-# Up to this many distinct values, ranks come from a single running sum.
-SINGLE_RANGE_LIMIT = 1_000_000
 
 
 def range_buckets(distinct_values: Column, per_bucket: int = 1_000_000, least: int = 16) -> Column:
@@ -77,19 +75,8 @@ def mid_ranks(counts: DataFrame, value: str, n: str = "n", buckets: int | None =
     approximate quantiles (by default enough ranges for about a million
     distinct values each; the bounded list of cut points is fetched to the
     driver); each range gets a running sum in its own window partition, and
-    range offsets come from a table with one row per range.  When the values
-    are counted to be at most ``SINGLE_RANGE_LIMIT`` distinct ones, a single
-    running sum serves.  Tied values share the mean of their positions.
+    range offsets come from a table with one row per range.  Tied values share the mean of their positions.
     """
-    row = counts.agg(F.count(F.lit(1)).alias("d"), F.sum(n).alias("t")).first()
-    if buckets is None and row["d"] <= SINGLE_RANGE_LIMIT:
-        # Few distinct values (counted above): one running sum over all of them.
-        cum = F.sum(n).over(Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-        return counts.select(
-            F.col(value), F.col(n).cast("bigint").alias("n"),
-            (cum - (F.col(n) - F.lit(1)) / F.lit(2.0)).cast("double").alias("rank"),
-            F.lit(row["t"]).cast("bigint").alias("total"),
-        )
     grid, nb = cut_points(value, F.count(F.lit(1)), buckets)
     q = counts.agg(pick_cuts(grid, nb).alias("q")).first()["q"]
     cuts = sorted(set(x for x in (q or []) if x is not None))
@@ -270,14 +257,21 @@ def class_weights(df: DataFrame, label_of: Column | None = None) -> DataFrame:
     )
 
 
-H0_TEXT = {
-    "chi2_independence": "weather bucket and severity are independent",
-    "chi2_night_vs_severe": "night and a severe outcome are independent",
-    "spearman_visibility_severity": "visibility and severity are not rank-correlated",
-    "kruskal_visibility_by_severity": "visibility is distributed alike across severity levels",
+#: The two columns that each test compares.
+TESTED_COLUMNS = {
+    "chi2_independence": ("weather_bucket", "severity"),
+    "chi2_night_vs_severe": ("is_night", "severe"),
+    "spearman_visibility_severity": ("visibility_mi", "severity"),
+    "kruskal_visibility_by_severity": ("visibility_mi", "severity"),
 }
 
 
+def null_hypothesis(test: str) -> str:
+    """What ``test`` tries to reject, in terms of its columns."""
+    first, second = TESTED_COLUMNS[test]
+    return f"no association between {first} and {second}"
+
+
 def severe_indicator(df: DataFrame) -> DataFrame:
     return df.withColumn("severe", F.when(F.col("severity") >= SEVERE_MIN, 1).otherwise(0))
 
@@ -296,7 +290,7 @@ def statistical_tests(curated: DataFrame) -> DataFrame:
     ))
 
     def tag(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("test"), F.lit(H0_TEXT[name]).alias("h0"), *df.columns)
+        return df.select(F.lit(name).alias("test"), F.lit(null_hypothesis(name)).alias("h0"), *df.columns)
 
     chi_w = tag(chi_square(profile, "weather_bucket", "severity", weight="w"), "chi2_independence").select(
         "test", "h0", F.col("chi2").alias("statistic"), "dof", "n", "p_value", "cramers_v", "reject_h0")

@@ -62,7 +62,8 @@ def publish_line_reports(spark: SparkSession, lines: DataFrame, out: str, run_id
         part = stacked.where(F.col("group_by") == by).drop("group_by")
         catalog.export_report(catalog.report_lines(part, ratio_cols=("avg_severity", "severe_ratio")),
                               f"{out}/exports/severity_{by}")
-    catalog.replace_view(stacked, f"{out}/views/severity_stats", run_id, at)
+    published = stacked.where(F.col("group_by").isin("weather", "state", "hour"))
+    catalog.replace_view(published, f"{out}/views/severity_stats", run_id, at)
     written.append(("line reports", "severity_stats", f"{out}/views/severity_stats"))
     streets = rep.top_streets(narrow)
     lines_out = streets.select(

@@ -25,7 +25,7 @@ RETENTION_NOW = "2026-07-02 14:00:00"
 
 def _instant(text: str):
     """A UTC instant literal."""
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC")
+    return F.lit(f"{text}Z").cast("timestamp")
 
 
 def raw_to_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,9 +64,9 @@ def export_report(lines: DataFrame, path: str, overwrite: bool = True) -> None:
 
 
 def report_lines(df: DataFrame, ratio_cols=()) -> DataFrame:
-    """Join the columns with tabs; ratio columns are printed with 4 decimals."""
-    parts = [F.format_string("%.4f", F.col(c)) if c in ratio_cols else F.col(c).cast("string") for c in df.columns]
-    return df.select(F.concat_ws("\t", *parts).alias("line"))
+    """Join the columns with tabs, NULL as empty text; ratio columns are printed with 4 decimals."""
+    parts = [F.when(F.col(c).isNotNull(), F.format_string("%.4f", F.col(c))) if c in ratio_cols else F.col(c).cast("string") for c in df.columns]
+    return df.select(F.concat_ws("\t", *(F.coalesce(p, F.lit("")) for p in parts)).alias("line"))
 
 
 def import_report(spark: SparkSession, path: str, names: list[str], types: dict | None = None) -> DataFrame:

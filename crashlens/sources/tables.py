@@ -10,27 +10,9 @@ from pyspark.sql import functions as F
 from crashlens.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_SCHEMA
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits.
-
-    A Parquet file splits no finer than its row groups, so one large row
-    group would leave every core but one idle.  Only then is the scan
-    redistributed round-robin; a scan of many files keeps its splits and
-    adds no shuffle.  Column pruning and filters still reach the scan.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the SparkContext (Spark Connect) keep
-        # the scan's own splits.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One landed Parquet table ``<base_dir>/<name>.parquet``."""
-    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +20,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``"`` is both quote and escape; there is no schema inference.
     """
-    return spread(
+    return (
         spark.read.schema(RAW_SCHEMA)
         .option("header", True)
         .option("quote", '"')
