@@ -163,7 +163,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
             F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
         ).alias("block"),
     )
-    pieces = segments.join(draw_blocks(sources, block_words, shard_blocks, seed), ["number", "block"]).select(
+    # Spark takes the draws for as small as the sources they come from, and would broadcast them.
+    draws = draw_blocks(sources, block_words, shard_blocks, seed).hint("merge")
+    pieces = segments.join(draws, ["number", "block"]).select(
         "number", "bucket", "place",
         (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("first"),
         (F.least(end, (F.col("block") + 1) * block_words) - F.col("start")).alias("last"),

@@ -135,9 +135,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("the patterns hold for distances up to 4 bits")
+    # The merge hints below keep Spark from broadcasting exploded rows by the size they had before.
     rows = prints.select("fingerprint", F.explode(_keys()).alias("key"))
     sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = stored(rows.join(sizes, "key"), "fingerprint-keys")
+    shared = stored(rows.join(sizes.hint("merge"), "key"), "fingerprint-keys")
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +178,7 @@ def _links_by_midpoint(members: DataFrame, max_bits: int) -> DataFrame:
         )
 
     lowest = around(short).groupBy("value").agg(F.min("fingerprint").alias("b"))
-    return around(long).join(lowest, "value").select(F.col("fingerprint").alias("a"), "b")
+    return around(long).join(lowest.hint("merge"), "value").select(F.col("fingerprint").alias("a"), "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
