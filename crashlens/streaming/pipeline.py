@@ -80,6 +80,9 @@ def start_live_pipeline(messages: DataFrame, out_dir: str, checkpoint_dir: str,
     ``alerts_sink`` selects the alerts writer: by default Parquet files under
     ``out_dir/alerts``; ``{"format": "kafka", "kafka.bootstrap.servers": ...}``
     publishes to the broker instead.
+
+    With new checkpoints the pipeline is a new run: what it writes is added
+    to what earlier runs stored, and its windows supersede theirs.
     """
     trig = trigger or {"processingTime": "5 seconds"}
     decoded = ev.decode_events(messages, keep=("topic",))
@@ -88,14 +91,17 @@ def start_live_pipeline(messages: DataFrame, out_dir: str, checkpoint_dir: str,
     scored = score_events(decoded, model)
     base = out_dir.rstrip("/")
     cp = checkpoint_dir.rstrip("/")
+    run_id = sinks.checkpoint_run(messages.sparkSession, cp)
 
     events_q = (
-        ev.live_event_rows(scored).writeStream.foreachBatch(sinks.live_events_batch_writer(f"{base}/live_events"))
+        ev.live_event_rows(scored).writeStream
+        .foreachBatch(sinks.live_events_batch_writer(f"{base}/live_events", run_id))
         .option("checkpointLocation", f"{cp}/live_events").trigger(**trig).queryName("live_events").start()
     )
     windows = ev.window_risk(with_lateness(scored, delay), window, threshold)
     windows_q = (
-        windows.writeStream.outputMode("update").foreachBatch(sinks.window_batch_writer(f"{base}/live_windows"))
+        windows.writeStream.outputMode("update")
+        .foreachBatch(sinks.window_batch_writer(f"{base}/live_windows", run_id))
         .option("checkpointLocation", f"{cp}/live_windows").trigger(**trig).queryName("live_windows").start()
     )
     alerts = ev.high_risk_alerts(scored, threshold).select(

@@ -1,12 +1,16 @@
 """Sinks of the live pipeline: the live-events table, window upserts and alerts.
 
 Writes are idempotent per micro-batch: every batch lands in its own
-``batch_id`` partition and a replayed batch overwrites exactly that
-partition, so a restart never duplicates rows.
+``run_id`` and ``batch_id`` partition and a replayed batch overwrites exactly
+that partition, so a restart never duplicates rows.  Batch ids start again
+with new checkpoints; the run id tells such batches apart.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,25 +37,43 @@ LIVE_EVENTS_SCHEMA = T.StructType([
     T.StructField("p_severe", T.DoubleType()),
     T.StructField("risk_score", T.DoubleType()),
     T.StructField("ingest_date", T.DateType()),
+    T.StructField("run_id", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
 
-def write_live_events(rows: DataFrame, path: str) -> None:
-    """Write live-event rows (with ``batch_id``) partitioned by ingest date and batch.
+def checkpoint_run(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id of the run that these checkpoints belong to.
 
-    Dynamic partition overwrite replaces only the (date, batch) partitions
-    present in ``rows``: replaying a micro-batch rewrites its own output.
+    It is made at the first start and stored beside the checkpoints, so a
+    restart finds it again.  Ids begin with their time: later runs sort last.
+    """
+    path = f"{checkpoint_dir.rstrip('/')}/run"
+    made = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    # A start that was lost while writing leaves a folder without a row.
+    for mode in ("ignore", "append"):
+        spark.range(1).select(F.lit(made).alias("run_id")).write.mode(mode).parquet(path)
+        stored = spark.read.schema("run_id string").parquet(path).agg(F.min("run_id")).first()[0]
+        if stored:
+            break
+    return stored
+
+
+def write_live_events(rows: DataFrame, path: str, run_id: str = "replay") -> None:
+    """Write live-event rows (with ``batch_id``) partitioned by ingest date, run and batch.
+
+    Dynamic partition overwrite replaces only the partitions present in
+    ``rows``: replaying a micro-batch rewrites its own output.
     """
-    out = rows.withColumn("ingest_date", F.to_date("ingested_at"))
+    out = rows.withColumns({"ingest_date": F.to_date("ingested_at"), "run_id": F.lit(run_id)})
     (out.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date", "batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date", "run_id", "batch_id").parquet(path))
 
 
-def live_events_batch_writer(path: str):
+def live_events_batch_writer(path: str, run_id: str):
     """``foreachBatch`` callback appending one micro-batch idempotently."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_live_events(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)
+        write_live_events(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, run_id)
     return write
 
 
@@ -71,29 +93,33 @@ def expire_live_events(spark: SparkSession, path: str, now: Column, ttl_hours: i
     table = spark.read.schema(LIVE_EVENTS_SCHEMA).parquet(path)
     cutoff = now - F.make_interval(hours=F.lit(ttl_hours))
     # One row per affected ingest date: bounded by the days the table spans.
-    dates = [r[0] for r in table.where(F.col("ingested_at") < cutoff).select("ingest_date").distinct().collect()]
+    # Later dates hold no such rows and are not read.
+    old = table.where((F.col("ingest_date") <= F.to_date(cutoff)) & (F.col("ingested_at") < cutoff))
+    dates = [r[0] for r in old.select("ingest_date").distinct().collect()]
     for d in dates:
         part = table.where(F.col("ingest_date") == F.lit(d))
         keep = checkpointed(retain(part, now, ttl_hours).drop("ingest_date"))
-        (keep.write.mode("overwrite").partitionBy("batch_id")
+        (keep.write.mode("overwrite").partitionBy("run_id", "batch_id")
          .parquet(f"{path.rstrip('/')}/ingest_date={d.isoformat()}"))
     return dates
 
 
-def window_batch_writer(path: str):
+def window_batch_writer(path: str, run_id: str):
     """``foreachBatch`` callback for update-mode window aggregates: each
-    batch's changed windows are stored under its batch id."""
+    batch's changed windows are stored under its run and batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        stamped = batch.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("bigint")})
+        (stamped.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(path))
     return write
 
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted window table: the latest batch's row per (state, window_start)."""
+    """The upserted window table: per (state, window_start) the row of the latest run's latest batch."""
     raw = spark.read.parquet(path)
-    cols = [c for c in raw.columns if c != "batch_id"]
+    version = ["run_id", "batch_id"]
+    cols = [c for c in raw.columns if c not in version]
     best = raw.groupBy(F.col("state").alias("_s"), F.col("window_start").alias("_w")).agg(
-        F.max(F.struct("batch_id", *cols)).alias("b")
+        F.max(F.struct(*version, *cols)).alias("b")
     )
     return best.select(*[F.col(f"b.{c}").alias(c) for c in cols])

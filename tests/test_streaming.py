@@ -104,12 +104,30 @@ def test_replayed_batch_replaces_its_output(spark):
     root = tempfile.mkdtemp(prefix="crashlens-sink-")
     batch = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
     rows = ev.live_event_rows(ev.standin_risk(ev.decode_events(batch)))
-    write = sinks.live_events_batch_writer(f"{root}/live")
+    write = sinks.live_events_batch_writer(f"{root}/live", "run-1")
     write(rows, 5)
     write(rows, 5)
     assert sinks.read_live_events(spark, f"{root}/live").count() == rows.count()
 
 
+def test_new_checkpoints_keep_stored_events_and_supersede_windows(spark):
+    root = tempfile.mkdtemp(prefix="crashlens-runs-")
+    first, second = _messages()[:3], _messages()[:2]
+    # Made up for the test: the second run sees another event in the first one's window.
+    second[1] = (20, 0, "incidents.live", "CA", _event(20, "2026-07-01T12:00:40+00:00", "CA", 4), second[1][5])
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{root}/{name}/part")
+        for _ in range(2):  # the second start resumes from the checkpoints
+            stream = pipeline.read_event_stream(spark, f"{root}/{name}/*")
+            pipeline.run_available(pipeline.start_live_pipeline(
+                stream, f"{root}/out", f"{root}/cp-{name}", trigger={"availableNow": True}))
+    live = [r["event_id"] for r in sinks.read_live_events(spark, f"{root}/out/live_events").collect()]
+    assert sorted(live) == ["T-1", "T-1", "T-2", "T-20", "T-3"]
+    windows = {(r["state"], r["window_start"].minute): r["events"]
+               for r in sinks.read_windows(spark, f"{root}/out/live_windows").collect()}
+    assert windows == {("CA", 0): 2, ("TX", 0): 1, ("CA", 1): 1}
+
+
 def test_retention_rewrites_only_expired_dates(spark):
     root = tempfile.mkdtemp(prefix="crashlens-ttl-")
     batch = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
