@@ -8,6 +8,7 @@
     python -m crashlens forecast --curated CURATED --output DIR [--top-cities 25] [--test-days 90]
     python -m crashlens rules --curated CURATED --output DIR [--min-support 0.005] [--min-confidence 0.2]
     python -m crashlens stats --curated CURATED --output DIR
+    python -m crashlens reports --docs DOCS --changes CHANGES --output NEW_VERSION
     python -m crashlens live --source SRC --output DIR --checkpoints DIR [--format kafka|parquet] [--topic T]
     python -m crashlens daily --tables DIR --output DIR
 
@@ -33,6 +34,7 @@ from crashlens.operators import series as se
 from crashlens.operators import severity as sv
 from crashlens.operators import stats as st
 from crashlens.operators.sampling import sample_rows
+from crashlens.plans import publish, reports_docs
 from crashlens.session import build_session, checkpointed
 from crashlens.sources import catalog
 from crashlens.sources.tables import read_curated, read_raw_csv, write_curated
@@ -85,6 +87,11 @@ def main(argv: list[str] | None = None) -> int:
             a.add_argument("--min-confidence", type=float, default=0.2)
             a.add_argument("--fraction", type=float, default=1.0)
 
+    a = sub.add_parser("reports")
+    a.add_argument("--docs", required=True)
+    a.add_argument("--changes", required=True)
+    a.add_argument("--output", required=True)
+
     a = sub.add_parser("live")
     a.add_argument("--source", required=True)
     a.add_argument("--output", required=True)
@@ -138,31 +145,27 @@ def main(argv: list[str] | None = None) -> int:
                 k = sweep.where("chosen").first()["k"]
             model, assigned = hs.cluster_points(points, k)
             model.write().overwrite().save(f"{out}/model")
-            catalog.replace_view(hs.summarize_hotspots(assigned, args.min_accidents), f"{out}/hotspots", run_id, at)
+            publish.publish_hotspots(assigned, out, run_id, at, args.min_accidents)
         elif args.job == "severity-tree":
             if args.fraction < 1.0:
                 curated = sample_rows(curated, args.fraction)
             weights = st.class_weights(curated)
             train, test = sv.split_by_id(curated, 0.8, seed=11)
-            depth = args.max_depth
+            parameters = {"max_depth": args.max_depth}
             if args.tune:
-                grid = sv.tune_tree(train, weights)
-                depth, min_rows, _ = max(grid, key=lambda g: g[2])
-                model = sv.train_tree(train, weights, max_depth=depth, min_instances=min_rows)
-            else:
-                model = sv.train_tree(train, weights, max_depth=depth)
+                depth, min_rows, _ = max(sv.tune_tree(train, weights), key=lambda g: g[2])
+                parameters = {"max_depth": depth, "min_instances": min_rows}
+            model = sv.train_tree(train, weights, **parameters)
             model.write().overwrite().save(f"{out}/model")
-            pred = sv.predict(model, test)
-            catalog.replace_view(sv.classification_report(pred), f"{out}/metrics", run_id, at)
-            catalog.replace_view(sv.confusion_matrix(pred), f"{out}/confusion_matrix", run_id, at)
-            catalog.replace_view(sv.feature_importance(spark, model), f"{out}/feature_importance", run_id, at)
+            parameters["fraction"] = args.fraction
+            publish.publish_severity_model(model, test, parameters, out, run_id, at)
         elif args.job == "forecast":
             split = se.with_split(checkpointed(se.lag_features(se.fill_calendar(
                 se.top_place_daily_counts(curated, args.top_cities)))), args.test_days)
             model = se.train_forecaster(split)
             model.write().overwrite().save(f"{out}/model")
-            catalog.replace_view(se.forecast_next_day(model, split), f"{out}/forecasts", run_id, at)
-            catalog.replace_view(se.regression_report(model, split), f"{out}/metrics", run_id, at)
+            parameters = {"places": args.top_cities, "test_days": args.test_days}
+            publish.publish_forecasts(model, split, parameters, out, run_id, at)
         elif args.job == "rules":
             baskets = ru.condition_baskets(curated)
             if args.fraction < 1.0:
@@ -170,9 +173,11 @@ def main(argv: list[str] | None = None) -> int:
             rules = ru.severe_rules(baskets, args.min_support, args.min_confidence)
             catalog.replace_view(rules, f"{out}/rules", run_id, at)
         else:
-            catalog.replace_view(st.statistical_tests(curated), f"{out}/stats_tests", run_id, at)
-            catalog.replace_view(st.relative_risk(curated), f"{out}/weather_risk", run_id, at)
-            catalog.replace_view(rep.overall_summary(curated), f"{out}/meta", run_id, at)
+            publish.publish_statistics(curated, out, run_id, at)
+    elif args.job == "reports":
+        deleted = reports_docs.store_changed_reports(
+            spark.read.parquet(args.docs), spark.read.parquet(args.changes), out)
+        print(f"deleted reports\t{deleted}")
     elif args.job == "live":
         from crashlens.streaming import pipeline
 

@@ -237,9 +237,10 @@ def apply_changes(docs: DataFrame, changes: DataFrame, chunk: int = 100_000) ->
 
 
 def deleted_reports(docs: DataFrame, changes: DataFrame, final: DataFrame) -> DataFrame:
-    """Number of reports present at the start that are gone at the end."""
-    start = initial_documents(docs).select("report_id")
-    return start.join(final.select("report_id"), "report_id", "left_anti").agg(F.count(F.lit(1)).alias("deleted"))
+    """Number of reports that were loaded or inserted and are gone at the end."""
+    inserted = changes.where(F.col("op").isin(*INSERT_OPS)).select("report_id")
+    known = initial_documents(docs).select("report_id").union(inserted).distinct()
+    return known.join(final, "report_id", "left_anti").agg(F.count(F.lit(1)).alias("deleted"))
 
 
 def report_columns(final: DataFrame) -> DataFrame:

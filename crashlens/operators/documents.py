@@ -18,11 +18,19 @@ from crashlens.schemas import REPORT_BODY_SCHEMA
 TYPED_COLUMNS = ["report_id", "severity", "vehicles_involved", "distance_mi", "repair_cost_usd", "is_night",
                  "reported_at", "location", "road", "wind_chill_f", "notes"]
 
+# Text fields of nested objects.
+NESTED_TEXTS = {"location": ["type"], "road": ["street", "city", "state"]}
+
 
 def _json_kind(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
+def _text(v: Column, path: str) -> Column:
+    """The JSON string at ``path``; null where a number, an object or nothing is there."""
+    return F.when(_json_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+
+
 def typed_reports(docs: DataFrame, body: str = "body") -> DataFrame:
     """One typed, nested row per document (copies stay separate rows)."""
     v = F.try_parse_json(body)
@@ -32,9 +40,14 @@ def typed_reports(docs: DataFrame, body: str = "body") -> DataFrame:
     cols = {}
     for name in TYPED_COLUMNS:
         c = F.col(f"_b.{name}")
+        for inner in NESTED_TEXTS.get(name, ()):
+            c = c.withField(inner, _text(F.col("_v"), f"$.{name}.{inner}"))
+        if name == "road":
+            features = F.try_variant_get(F.col("_v"), "$.road.features", "array<variant>")
+            c = c.withField("features", F.transform(features, lambda x: _text(x, "$")))
         if name in text_fields:
             # Only JSON strings count; a number or object there is the wrong type.
-            c = F.when(_json_kind(F.col("_v"), text_fields[name]) == "STRING", c)
+            c = _text(F.col("_v"), text_fields[name])
         if name == "repair_cost_usd":
             c = c.try_cast("decimal(18,2)")
         if name == "reported_at":

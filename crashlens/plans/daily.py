@@ -25,6 +25,7 @@ from crashlens.operators import severity as sv
 from crashlens.operators import stats as st
 from crashlens.operators.curate import curate
 from crashlens.operators.sampling import sample_rows
+from crashlens.plans import publish
 from crashlens.session import checkpointed, work_path
 from crashlens.sources import catalog
 from crashlens.sources.tables import read_curated, read_table, write_curated
@@ -92,35 +93,28 @@ def model_jobs(spark: SparkSession, cur: DataFrame, out: str, run_id: str, at: s
     k = hotspot_k
     if not k:
         k = hs.sweep_k(sample_rows(points, 0.1, seed=7), candidates).where("chosen").first()["k"]
+    views = f"{out}/views"
     model, assigned = hs.cluster_points(points, k)
     model.write().overwrite().save(f"{out}/models/hotspots")
-    catalog.replace_view(hs.summarize_hotspots(assigned), f"{out}/views/hotspots", run_id, at)
-    written.append(("hotspots", "hotspots", f"{out}/views/hotspots"))
+    publish.publish_hotspots(assigned, views, run_id, at)
     # Severity tree
     weights = st.class_weights(cur)
     train, test = sv.split_by_id(cur, 0.8, seed=11)
     tree = sv.train_tree(train, weights)
     tree.write().overwrite().save(f"{out}/models/severity")
-    pred = sv.predict(tree, test)
-    catalog.replace_view(sv.classification_report(pred), f"{out}/views/severity_metrics", run_id, at)
-    written.append(("severity tree", "severity_metrics", f"{out}/views/severity_metrics"))
+    publish.publish_severity_model(tree, test, {"max_depth": 10}, views, run_id, at)
     # Forecast
     series = se.fill_calendar(se.top_place_daily_counts(cur))
     split = se.with_split(checkpointed(se.lag_features(series)))
     reg = se.train_forecaster(split)
     reg.write().overwrite().save(f"{out}/models/forecast")
-    catalog.replace_view(se.forecast_next_day(reg, split), f"{out}/views/forecasts", run_id, at)
-    written.append(("forecast", "forecasts", f"{out}/views/forecasts"))
-    # Rules
-    catalog.replace_view(ru.severe_rules(ru.condition_baskets(cur)), f"{out}/views/rules", run_id, at)
-    written.append(("rules", "rules", f"{out}/views/rules"))
-    # Statistics
-    catalog.replace_view(st.statistical_tests(cur), f"{out}/views/stats_tests", run_id, at)
-    catalog.replace_view(st.relative_risk(cur), f"{out}/views/weather_risk", run_id, at)
-    catalog.replace_view(rep.overall_summary(cur), f"{out}/views/meta", run_id, at)
-    written += [("statistics", "stats_tests", f"{out}/views/stats_tests"),
-                ("statistics", "weather_risk", f"{out}/views/weather_risk"),
-                ("statistics", "meta", f"{out}/views/meta")]
+    publish.publish_forecasts(reg, split, {"places": 25, "test_days": 90}, views, run_id, at)
+    # Rules and statistics
+    catalog.replace_view(ru.severe_rules(ru.condition_baskets(cur)), f"{views}/rules", run_id, at)
+    publish.publish_statistics(cur, views, run_id, at)
+    tables = {"hotspots": ["hotspots"], "severity tree": ["models"], "forecast": ["forecasts"], "rules": ["rules"],
+              "statistics": ["stats_tests", "weather_risk", "meta"]}
+    written += [(step, name, f"{views}/{name}") for step, names in tables.items() for name in names]
     return written
 
 

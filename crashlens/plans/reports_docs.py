@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators import changes as ch
 from crashlens.operators import documents as dc
+from crashlens.session import work_path
 from crashlens.sources.tables import read_table
 
 
@@ -44,14 +46,16 @@ def report_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "report_changes")
 
 
+def store_changed_reports(docs: DataFrame, changes: DataFrame, path: str) -> int:
+    """Write the reports after the change feed as a new table version; returns how many were deleted."""
+    ch.report_columns(ch.apply_changes(docs, changes)).write.mode("errorifexists").parquet(path)
+    return ch.deleted_reports(docs, changes, docs.sparkSession.read.parquet(path)).first()["deleted"]
+
+
 def report_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the change feed, store the result as a new table version, read it back."""
-    from crashlens.operators import changes as ch
-    from crashlens.session import work_path
-
-    final = ch.report_columns(ch.apply_changes(report_docs(spark, base_dir), report_changes(spark, base_dir)))
     path = work_path(spark, "reports")
-    final.write.mode("errorifexists").parquet(path)
+    store_changed_reports(report_docs(spark, base_dir), report_changes(spark, base_dir), path)
     return spark.read.parquet(path)
 
 

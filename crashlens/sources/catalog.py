@@ -5,10 +5,15 @@ The catalog entries are external: dropping them never touches the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.schemas import CURATED_SCHEMA, RAW_COLUMNS
+from crashlens.session import checkpointed
 
 
 def _ddl_columns(schema) -> str:
@@ -94,5 +99,44 @@ def split_place(df: DataFrame, col: str = "place") -> DataFrame:
 
 def replace_view(df: DataFrame, path: str, run_id: str, at: str) -> None:
     """Replace a result table with a snapshot stamped with the run and time."""
-    (df.withColumns({"run_id": F.lit(run_id), "written_at": F.lit(at).cast("timestamp")})
-     .write.mode("overwrite").parquet(path))
+    _stamped(df, run_id, at).write.mode("overwrite").parquet(path)
+
+
+def upsert_view(df: DataFrame, path: str, keys: Sequence[str], run_id: str, at: str) -> None:
+    """Merge rows into a result table by key, stamped with the run and time (see :func:`merge_rows`).
+
+    The merged table is complete in the checkpoint folder before the old one
+    is overwritten.
+    """
+    merged = _stamped(df, run_id, at)
+    try:
+        merged = merge_rows(df.sparkSession.read.parquet(path), merged, keys)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    checkpointed(merged).write.mode("overwrite").parquet(path)
+
+
+def merge_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` with ``rows`` merged in by key.
+
+    Matched rows take the columns that ``rows`` has, nulls included, and keep
+    their others; unmatched rows of both sides stay.  Null keys match each
+    other.  Keys are unique on each side.
+    """
+    old, new = table.select(F.struct("*").alias("old")), rows.select(F.struct("*").alias("new"))
+    match = reduce(lambda a, b: a & b, (F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys))
+
+    def merged(name: str):
+        if name not in rows.columns:
+            return F.col(f"old.{name}")
+        if name not in table.columns:
+            return F.col(f"new.{name}")
+        return F.when(F.col("new").isNotNull(), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+
+    names = dict.fromkeys(table.columns + rows.columns)
+    return old.join(new, match, "full").select(*(merged(name).alias(name) for name in names))
+
+
+def _stamped(df: DataFrame, run_id: str, at: str) -> DataFrame:
+    return df.withColumns({"run_id": F.lit(run_id), "written_at": F.lit(at).cast("timestamp")})

@@ -121,3 +121,15 @@ def test_odd_feed_with_tiny_chunks(spark):
     want = replay(plain_docs, plain_changes)
     assert _run(spark, docs, changes, chunk=3) == want
     assert _run(spark, docs, changes) == want
+
+
+def test_deleted_reports_are_loaded_or_inserted_ones_that_are_gone(spark):
+    # Made-up feed: R1 is deleted, R2 comes back, R3 is inserted and deleted, R4 never existed.
+    docs = spark.createDataFrame([("d1", 1, '{"report_id": "R1"}'), ("d2", 1, '{"report_id": "R2"}')],
+                                 "doc_id string, loaded_at int, body string")
+    feed = [(1, "delete", "R1"), (2, "delete", "R2"), (3, "insert", "R2"), (4, "insert", "R3"), (5, "delete", "R3"),
+            (6, "delete", "R4")]
+    changes = spark.createDataFrame([(*c, "{}") for c in feed], "change_id int, op string, report_id string, body string")
+    final = ch.apply_changes(docs, changes)
+    assert [r["report_id"] for r in final.collect()] == ["R2"]
+    assert ch.deleted_reports(docs, changes, final).first()["deleted"] == 2

@@ -68,3 +68,32 @@ def test_leaderboard(spark):
     df = spark.createDataFrame([(i, float(i % 7)) for i in range(20)], "id int, risk double")
     top = leaderboard(df, [F.col("risk").desc(), F.col("id")], 3).collect()
     assert [(r["id"], r["position"]) for r in top] == [(6, 1), (13, 2), (5, 3)]
+
+
+def test_fields_of_the_wrong_type_are_null(spark):
+    # Made-up documents.
+    bodies = ['{"road": {"street": 5, "city": {"a": 1}, "state": "CA", "features": ["stop", 7]}, "notes": 3}',
+              '{"road": "Main St", "location": {"type": 1, "coordinates": [1.5, 2.5]}}',
+              '{"road": null, "report_id": "R1"}', 'not json', None]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id int, body string")
+    rows = {r["doc_id"]: r for r in dc.typed_reports(docs).collect()}
+    assert tuple(rows[0]["road"]) == (None, None, "CA", ["stop", None]) and rows[0]["notes"] is None
+    assert rows[1]["road"] is None or set(rows[1]["road"]) == {None}
+    assert tuple(rows[1]["location"]) == (None, [1.5, 2.5])
+    assert rows[2]["road"] is None and rows[2]["report_id"] == "R1"
+    assert len(rows) == 5
+
+
+def test_upsert_keeps_other_rows_and_columns(spark):
+    path = tempfile.mkdtemp(prefix="crashlens-upsert-") + "/table"
+    first = spark.createDataFrame([("a", 1, "x"), (None, 2, "y")], "k string, n int, note string")
+    second = spark.createDataFrame([("a", None, 0.5), (None, 7, None), ("b", 3, 1.5)], "k string, n int, share double")
+    catalog.upsert_view(first, path, ["k"], "run-1", "2026-07-01 00:00:00")
+    catalog.upsert_view(second, path, ["k"], "run-2", "2026-07-02 00:00:00")
+    rows = {r["k"]: r for r in spark.read.parquet(path).collect()}
+    assert {k: (r["n"], r["note"], r["share"]) for k, r in rows.items()} == {
+        "a": (None, "x", 0.5), None: (7, "y", None), "b": (3, None, 1.5)}
+    assert {r["run_id"] for r in rows.values()} == {"run-2"}
+    third = spark.createDataFrame([("c", 9)], "k string, n int")
+    catalog.upsert_view(third, path, ["k"], "run-3", "2026-07-03 00:00:00")
+    assert spark.read.parquet(path).where("run_id = 'run-2'").count() == 3
