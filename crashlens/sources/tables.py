@@ -18,7 +18,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw export as CSV files: header line, all 46 fields as text.
 
-    ``"`` is both quote and escape; there is no schema inference.
+    ``"`` is both quote and escape; there is no schema inference.  Lines with
+    more or fewer fields are left out.  Every line is split in full, so the
+    rows do not depend on the columns that a job selects.
     """
     return (
         spark.read.schema(RAW_SCHEMA)
@@ -27,6 +29,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "DROPMALFORMED")
         .option("enforceSchema", True)
+        .option("columnPruning", False)
         .csv(path)
     )
 

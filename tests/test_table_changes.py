@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import documents as dc
 from crashlens.operators.reports import leaderboard
+from crashlens.schemas import RAW_COLUMNS
 from crashlens.sources import catalog
+from crashlens.sources.tables import read_raw_csv
 
 
 @pytest.fixture
@@ -97,3 +99,14 @@ def test_upsert_keeps_other_rows_and_columns(spark):
     third = spark.createDataFrame([("c", 9)], "k string, n int")
     catalog.upsert_view(third, path, ["k"], "run-3", "2026-07-03 00:00:00")
     assert spark.read.parquet(path).where("run_id = 'run-2'").count() == 3
+
+
+def test_csv_rows_do_not_depend_on_the_columns_read(spark):
+    folder = tempfile.mkdtemp(prefix="crashlens-csv-")
+    width = len(RAW_COLUMNS)
+    # Made-up lines: a good one, one cut short and one with a field too many.
+    lines = [",".join(RAW_COLUMNS), ",".join(["a"] * width), "b,c", ",".join(["d"] * (width + 1))]
+    with open(f"{folder}/part.csv", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    raw = read_raw_csv(spark, folder)
+    assert len(raw.collect()) == len(raw.select(RAW_COLUMNS[0]).collect()) == raw.count() == 1
