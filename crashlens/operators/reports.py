@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.schemas import SEVERE_MIN
+from crashlens.session import checkpointed
 
 GROUPINGS = ("weather", "state", "city", "hour")
 
@@ -249,22 +250,19 @@ def overall_summary(curated: DataFrame) -> DataFrame:
     )
 
 
-def contingency(df: DataFrame, row: str, col: str, col_values: Sequence | None = None,
-                weight: str | None = None) -> DataFrame:
+def contingency(df: DataFrame, row: str, col: str, weight: str | None = None) -> DataFrame:
     """Zero-filled cross-tabulation in long form: (row, col, accidents).
 
     The grid is every row value present by every column value present
-    (NULL being a value of its own).  Column values are few (a category);
-    they are discovered with one small distinct query when not given.
+    (NULL being a value of its own).  Column values are few (a category).
+    The input is read once, for the counts.
     With ``weight`` the input rows are pre-aggregated counts to add up.
     """
     n = F.sum(weight) if weight else F.count(F.lit(1))
-    counts = df.groupBy(row, col).agg(n.alias("accidents"))
-    if col_values is None:
-        col_values = [r[0] for r in counts.select(col).distinct().collect()]
-    dtype = dict(df.dtypes)[col]
-    values = F.array(*[F.lit(v).cast(dtype) for v in col_values])
-    grid = counts.select(row).distinct().select(row, F.explode(values).alias(col))
+    counts = checkpointed(df.groupBy(row, col).agg(n.alias("accidents")))
+    # A single row with all column values.
+    values = F.broadcast(counts.agg(F.collect_set(F.struct(col)).alias("_values")))
+    grid = counts.select(row).distinct().crossJoin(values).select(row, F.inline("_values"))
     joined = grid.join(
         counts.withColumnsRenamed({row: "_r", col: "_c"}),
         on=grid[row].eqNullSafe(F.col("_r")) & grid[col].eqNullSafe(F.col("_c")),

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.stats import class_weights, cut_points, pick_cuts
+from crashlens.operators.stats import class_weights, running_counts
 from crashlens.schemas import ROAD_FLAGS
 
 # Numeric model features, in vector order; the indexed weather bucket is the 24th.
@@ -30,37 +30,16 @@ def exact_lower_medians(df: DataFrame, columns: list[str], buckets: int | None =
     """Per column, the smallest value v with at least half of the non-NULL
     values <= v.
 
-    All columns are unpivoted into (feature, value) counts; each feature's
-    values are cut into value ranges at approximate quantiles so running
-    counts are computed per range, then offset by the preceding ranges.
-    Only one number per column comes back to the driver.  By default the
-    number of ranges grows with the number of distinct values.
+    All columns are unpivoted into (feature, value) counts, whose running
+    sums give the medians.  Only one number per column comes back to the
+    driver.
     """
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("v")) for c in columns]))
         .alias("p")
     ).select("p.f", "p.v").where(F.col("v").isNotNull())
-    counts = long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("n"))
-    grid, nb = cut_points("v", F.count(F.lit(1)), buckets)
-    cuts = counts.groupBy("f").agg(pick_cuts(grid, nb).alias("cuts"))
-    # One row per feature: the cut table is bounded by the number of columns.
-    keyed = counts.join(F.broadcast(cuts), "f").select(
-        "f", "v", "n", F.size(F.filter(F.array_distinct("cuts"), lambda b: b < F.col("v"))).alias("b")
-    )
-    per_bucket = keyed.groupBy("f", "b").agg(F.sum("n").alias("bn"))
-    offsets = per_bucket.select(
-        "f", "b",
-        F.coalesce(F.sum("bn").over(Window.partitionBy("f").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("off"),
-        F.sum("bn").over(Window.partitionBy("f")).alias("total"),
-    )
-    running = keyed.withColumn(
-        "cum", F.sum("n").over(Window.partitionBy("f", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    pos = running.join(F.broadcast(offsets), ["f", "b"]).select(
-        "f", "v", (F.col("off") + F.col("cum")).alias("cum"), "total"
-    )
-    med = pos.where(F.col("cum") * 2 >= F.col("total")).groupBy("f").agg(F.min("v").alias("median"))
+    counts = running_counts(long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("n")), "v", ["f"], buckets)
+    med = counts.where(F.col("upto") * 2 >= F.col("total")).groupBy("f").agg(F.min("v").alias("median"))
     got = {r["f"]: r["median"] for r in med.collect()}
     return {c: got.get(c) for c in columns}
 

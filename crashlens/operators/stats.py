@@ -8,12 +8,14 @@ Apache Commons Math library that ships with Spark, called through SQL
 ``reflect`` so they are evaluated on the executors.
 
 Ranks are never computed by sorting all rows in one window: rows are first
-reduced to counts per distinct value, and mid-ranks come from a running sum
-over value-range buckets (see :func:`mid_ranks`).
+reduced to counts per distinct value, and ranks and medians come from running
+sums over ranges of values (see :func:`running_counts`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,66 +42,40 @@ def t_two_sided(t: Column, dof: Column) -> Column:
     return F.when((dof > 0) & t.isNotNull(), b.cast("double"))
 
 
-# Quantile grid from which value-range cut points are picked.
-GRID = 4096
-
-
-def range_buckets(distinct_values: Column, per_bucket: int = 1_000_000, least: int = 16) -> Column:
-    """Number of value ranges (a power of two) that keeps each range near
-    ``per_bucket`` distinct values, between ``least`` and ``GRID``."""
-    want = F.greatest(F.lit(least), F.ceil(distinct_values / F.lit(per_bucket)))
-    power = F.least(F.lit(GRID), F.pow(F.lit(2), F.ceil(F.log2(want))).cast("int"))
-    return power
-
-
-def cut_points(values: str, distinct_values: Column, buckets: int | None = None) -> tuple[Column, Column]:
-    """Aggregate expressions: an approximate quantile grid of ``values`` and
-    the cut points taken from it (``buckets - 1`` of them)."""
-    # One SQL expression for the whole grid: building thousands of literal
-    # columns one by one from Python would dominate small jobs.
-    probs = ", ".join(f"{i / GRID!r}D" for i in range(1, GRID))
-    grid = F.expr(f"percentile_approx(`{values}`, array({probs}), {4 * GRID})")
-    return grid, (F.lit(buckets) if buckets else range_buckets(distinct_values))
-
+def running_counts(counts: DataFrame, value: str, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+    """``counts`` with ``upto`` and ``total``: rows of the group with at most this value, and all its rows.
 
-def pick_cuts(grid: Column, buckets: Column) -> Column:
-    """Every (GRID / buckets)-th grid value, de-duplicated."""
-    step = F.lit(GRID) / buckets
-    return F.array_distinct(F.filter(grid, lambda x, i: F.pmod(i + 1, step.cast("int")) == 0))
+    ``counts`` has one row per group (``by``, not NULL) and value, with the
+    number of rows ``n``.  Spark cuts the ordered keys into ranges of like
+    size, as many as its shuffles have partitions unless ``buckets`` is
+    given.  Each range has a running sum of its own, to which the sums of
+    the ranges before it are added, so no window grows with the data.
+    """
+    keys = [*by, value]
+    dealt = counts.repartitionByRange(buckets, *keys) if buckets else counts.repartitionByRange(*keys)
+    # Range borders are sampled, so the ranges are stored before they are used twice.
+    ranged = checkpointed(dealt.select(*keys, F.col("n").cast("bigint"), F.spark_partition_id().alias("_range")))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and range.
+    offsets = ranged.groupBy(*by, "_range").agg(F.sum("n").alias("_n")).select(
+        *by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*by)).alias("total"),
+    )
+    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn("_inside", F.sum("n").over(inside))
+        .join(offsets, [*by, "_range"])
+        .select(*keys, "n", (F.col("_before") + F.col("_inside")).alias("upto"), "total")
+    )
 
 
-def mid_ranks(counts: DataFrame, value: str, n: str = "n", buckets: int | None = None) -> DataFrame:
-    """Mid-rank of every distinct value, given one row per value with its count.
+def mid_ranks(counts: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
+    """Mid-rank of every distinct value, given one row per value with its count ``n``.
 
-    Returns ``value, n, rank, total``.  Values are cut into ordered ranges at
-    approximate quantiles (by default enough ranges for about a million
-    distinct values each; the bounded list of cut points is fetched to the
-    driver); each range gets a running sum in its own window partition, and
-    range offsets come from a table with one row per range.  Tied values share the mean of their positions.
+    Returns ``value, n, rank, total``.  Tied values share the mean of their positions.
     """
-    grid, nb = cut_points(value, F.count(F.lit(1)), buckets)
-    q = counts.agg(pick_cuts(grid, nb).alias("q")).first()["q"]
-    cuts = sorted(set(x for x in (q or []) if x is not None))
-    dtype = dict(counts.dtypes)[value]
-    if cuts:
-        cut_arr = F.array(*[F.lit(c).cast(dtype) for c in cuts])
-        bucket = F.size(F.filter(cut_arr, lambda b: b < F.col(value)))
-    else:
-        bucket = F.lit(0)
-    keyed = counts.select(F.col(value), F.col(n).cast("bigint").alias("n"), bucket.alias("_b"))
-    per_bucket = keyed.groupBy("_b").agg(F.sum("n").alias("_bn"))
-    # One row per range: the offsets table is small by construction.
-    offsets = per_bucket.select(
-        "_b",
-        (F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-        F.sum("_bn").over(Window.partitionBy()).alias("total"),
-    ).fillna(0, subset=["_off"])
-    running = keyed.withColumn(
-        "_cum", F.sum("n").over(Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    )
-    joined = running.join(F.broadcast(offsets), on="_b")
-    rank = F.col("_off") + F.col("_cum") - (F.col("n") - F.lit(1)) / F.lit(2.0)
-    return joined.select(F.col(value), F.col("n"), rank.cast("double").alias("rank"), F.col("total"))
+    rank = F.col("upto") - (F.col("n") - F.lit(1)) / F.lit(2.0)
+    return running_counts(counts, value, buckets=buckets).select(value, "n", rank.cast("double").alias("rank"), "total")
 
 
 def _count(weight: str | None) -> Column:
@@ -152,7 +128,8 @@ def spearman(df: DataFrame, x: str, y: str, weight: str | None = None) -> DataFr
     (x, y) pair before ranks are attached, and the correlation is computed
     on centred ranks so large n does not lose precision.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(_count(weight).alias("n"))
+    present = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    pairs = checkpointed(present.groupBy(x, y).agg(_count(weight).alias("n")))
     rx = mid_ranks(pairs.groupBy(x).agg(F.sum("n").alias("n")), x).select(x, F.col("rank").alias("rx"))
     ry = mid_ranks(pairs.groupBy(y).agg(F.sum("n").alias("n")), y).select(y, F.col("rank").alias("ry"),
                                                                          F.col("total"))
@@ -217,9 +194,14 @@ def kruskal_wallis(df: DataFrame, value: str, group: str, min_size: int = 6) ->
     repeat on every row).
     """
     data = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    medians = data.groupBy(group).agg(F.median(value).alias("median"))
+    pairs = checkpointed(data.groupBy(group, value).agg(F.count(F.lit(1)).alias("n")))
+    twice = F.col("upto") * 2
+    medians = running_counts(pairs, value, [group]).groupBy(group).agg(
+        ((F.min(F.when(twice >= F.col("total"), F.col(value))) + F.min(F.when(twice > F.col("total"), F.col(value))))
+         / 2).alias("median")
+    )
     # The statistic is a single row attached to every group row.
-    return medians.crossJoin(F.broadcast(kruskal_wallis_stat(df, value, group, min_size)))
+    return medians.crossJoin(F.broadcast(kruskal_wallis_stat(pairs, value, group, min_size, weight="n")))
 
 
 def relative_risk(df: DataFrame, by: str = "weather_bucket") -> DataFrame:

@@ -22,7 +22,7 @@ from crashlens.sources.tables import read_table
 # ---------------------------------------------------------------- severity tree
 
 def severity_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = curated(spark, base_dir).withColumn("label", (F.col("severity") - 1).cast("int"))
+    cur = checkpointed(curated(spark, base_dir).withColumn("label", (F.col("severity") - 1).cast("int")))
     return sv.feature_table(sv.feature_stages(cur), cur)
 
 

@@ -34,18 +34,16 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_curated(df: DataFrame, path: str, tasks: int | None = None) -> None:
+def write_curated(df: DataFrame, path: str) -> None:
     """Replace the curated table at ``path``, partitioned by state and year.
 
-    Rows are range-partitioned on (state, year, id): Spark samples the keys
-    and cuts balanced ranges, so a hot state-year (one city can hold a tenth
-    of all rows) is split over as many tasks as its size needs while each
-    task writes files for only one or two folders.
+    Rows of a state and year are brought together, then Spark splits what is
+    too large for one task and merges what is small, by measured bytes: a
+    busy state gets as many files as its size needs.
     """
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.select(*CURATED_COLUMNS)
-        .repartitionByRange(n, "state", "year", "id")
+        .hint("rebalance", F.col("state"), F.col("year"))
         .write.mode("overwrite")
         .partitionBy("state", "year")
         .parquet(path)
