@@ -10,6 +10,7 @@
     python -m crashlens stats --curated CURATED --output DIR
     python -m crashlens reports --docs DOCS --changes CHANGES --output NEW_VERSION
     python -m crashlens live --source SRC --output DIR --checkpoints DIR [--format kafka|parquet] [--topic T]
+    python -m crashlens publish --input RAW (--brokers HOSTS [--topic T] | --output DIR) [--limit 0] [--live-weather REPLIES]
     python -m crashlens daily --tables DIR --output DIR
 
 Every job writes Parquet result tables below ``--output``.
@@ -34,6 +35,7 @@ from crashlens.operators import series as se
 from crashlens.operators import severity as sv
 from crashlens.operators import stats as st
 from crashlens.operators.sampling import sample_rows
+from crashlens.operators.weather_obs import normalize_weather
 from crashlens.plans import publish, reports_docs
 from crashlens.session import build_session, checkpointed
 from crashlens.sources import catalog
@@ -103,6 +105,15 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--trigger", default="5 seconds")
     a.add_argument("--starting-offsets", default="latest")
 
+    a = sub.add_parser("publish")
+    a.add_argument("--input", required=True)
+    a.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    a.add_argument("--brokers")
+    a.add_argument("--topic", default="incidents.live")
+    a.add_argument("--output", help="folder for the messages instead of a broker")
+    a.add_argument("--limit", type=int, default=0, help="number of messages, 0 for all")
+    a.add_argument("--live-weather", help="landed weather replies to lay over the events")
+
     a = sub.add_parser("daily")
     a.add_argument("--tables", required=True)
     a.add_argument("--output", required=True)
@@ -110,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
     args = p.parse_args(argv)
     spark = build_session(f"crashlens-{args.job}")
     run_id, at = _stamp()
-    out = args.output.rstrip("/")
+    out = (args.output or "").rstrip("/")
 
     if args.job == "curate":
         raw = read_raw_csv(spark, args.input) if args.format == "csv" else spark.read.parquet(args.input)
@@ -190,6 +201,16 @@ def main(argv: list[str] | None = None) -> int:
         spark.streams.awaitAnyTermination()
         for q in queries:
             q.stop()
+    elif args.job == "publish":
+        from crashlens.plans.live import publish_export
+
+        if not (out or args.brokers):
+            p.error("publish needs --brokers or --output")
+        raw = read_raw_csv(spark, args.input) if args.format == "csv" else spark.read.parquet(args.input)
+        sink = {"format": "parquet", "path": out} if out else {
+            "format": "kafka", "topic": args.topic, "kafka.bootstrap.servers": args.brokers}
+        observed = normalize_weather(spark.read.parquet(args.live_weather)) if args.live_weather else None
+        publish_export(raw, sink, F.lit(datetime.now(timezone.utc)), observed, args.limit)
     elif args.job == "daily":
         from crashlens.plans.daily import run_daily_batch
 

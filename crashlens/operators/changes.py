@@ -194,29 +194,43 @@ def initial_documents(docs: DataFrame) -> DataFrame:
     return best.select("report_id", F.col("b.body").alias("init_body"))
 
 
+def _with_report(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Changes with the facts of their report (one row each).
+
+    The facts are first copied to every ``chunk`` of the report's change ids,
+    so the changes of a busy report are joined in as many tasks as it has
+    chunks.
+    """
+    copies = changes.select("report_id", "chunk").distinct().join(facts, "report_id")
+    return changes.join(copies, ["report_id", "chunk"])
+
+
 def apply_changes(docs: DataFrame, changes: DataFrame, chunk: int = 100_000) -> DataFrame:
-    """Final reports after the change feed: report_id and the document (JSON)."""
-    c = changes.select("change_id", "op", "report_id", "body")
+    """Final reports after the change feed: report_id and the document (JSON).
+
+    Documents without any change keep their text as it is.
+    """
+    c = changes.select("change_id", "op", "report_id", "body",
+                       F.floor(F.col("change_id") / F.lit(chunk)).alias("chunk"))
     init = initial_documents(docs)
     last_del = c.groupBy("report_id").agg(F.max(F.when(F.col("op") == "delete", F.col("change_id"))).alias("last_del"))
-    c1 = c.join(last_del, "report_id")
-    after_del = F.col("change_id") > F.coalesce(F.col("last_del"), F.lit(-1))
-    births = c1.groupBy("report_id").agg(
-        F.first("last_del").alias("last_del"),
-        F.min(F.when(F.col("op").isin(*INSERT_OPS) & after_del, F.struct("change_id", "body"))).alias("ins"),
+    inserts = (
+        _with_report(c.where(F.col("op").isin(*INSERT_OPS)), last_del)
+        .where(F.col("change_id") > F.coalesce(F.col("last_del"), F.lit(-1)))
+        .groupBy("report_id").agg(F.min(F.struct("change_id", "body")).alias("ins"))
     )
-    state = births.join(init, "report_id", "full")
+    births = last_del.join(inserts, "report_id", "left").join(init, "report_id", "left")
     from_init = F.col("last_del").isNull() & F.col("init_body").isNotNull()
-    state = state.select(
+    state = births.select(
         "report_id",
         F.when(from_init, F.lit(-1)).otherwise(F.col("ins.change_id")).alias("birth_id"),
         F.when(from_init, F.col("init_body")).otherwise(F.col("ins.body")).alias("birth_doc"),
         (~from_init).alias("birth_add_id"),
     ).where(F.col("birth_id").isNotNull())
-    c2 = c.join(state.select("report_id", "birth_id"), "report_id")
-    bases = c2.groupBy("report_id").agg(
-        F.max(F.when((F.col("op") == "replace") & (F.col("change_id") > F.col("birth_id")),
-                     F.struct("change_id", "body"))).alias("rep")
+    bases = (
+        _with_report(c.where(F.col("op") == "replace"), state.select("report_id", "birth_id"))
+        .where(F.col("change_id") > F.col("birth_id"))
+        .groupBy("report_id").agg(F.max(F.struct("change_id", "body")).alias("rep"))
     )
     docs_at_base = state.join(bases, "report_id", "left").select(
         "report_id",
@@ -224,16 +238,18 @@ def apply_changes(docs: DataFrame, changes: DataFrame, chunk: int = 100_000) ->
         F.coalesce(F.col("rep.body"), F.col("birth_doc")).alias("doc"),
         (F.col("rep").isNotNull() | F.col("birth_add_id")).alias("add_id"),
     )
-    updates = c.where(F.col("op").isin(*FIELD_OPS)).join(docs_at_base.select("report_id", "base_id"), "report_id")
-    updates = updates.where(F.col("change_id") > F.col("base_id"))
-    per_chunk = updates.groupBy("report_id", F.floor(F.col("change_id") / F.lit(chunk)).alias("chunk")).agg(
+    updates = _with_report(c.where(F.col("op").isin(*FIELD_OPS)), docs_at_base.select("report_id", "base_id"))
+    per_chunk = updates.where(F.col("change_id") > F.col("base_id")).groupBy("report_id", "chunk").agg(
         F.array_sort(F.collect_list(F.struct("change_id", "op", "body"))).alias("ops")
     ).select("report_id", "chunk", _compose_udf("ops").alias("patch"))
     patches = per_chunk.groupBy("report_id").agg(
         F.array_sort(F.collect_list(F.struct("chunk", "patch"))).alias("patches")
     )
-    final = docs_at_base.join(patches, "report_id", "left")
-    return final.select("report_id", _apply_udf("report_id", "doc", "add_id", "patches").alias("body"))
+    changed = docs_at_base.join(patches, "report_id", "left").select(
+        "report_id", _apply_udf("report_id", "doc", "add_id", "patches").alias("body")
+    )
+    unchanged = init.join(last_del, "report_id", "left_anti").select("report_id", F.col("init_body").alias("body"))
+    return changed.union(unchanged)
 
 
 def deleted_reports(docs: DataFrame, changes: DataFrame, final: DataFrame) -> DataFrame:

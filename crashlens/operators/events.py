@@ -58,10 +58,14 @@ def to_events(raw: DataFrame, now: Column) -> DataFrame:
 
 
 def event_messages(events: DataFrame) -> DataFrame:
-    """Keyed messages of events: key = state (or ``''``), value = the 30 fields as JSON."""
+    """Keyed messages of events: key = state (or ``''``), value = the 30 fields as JSON.
+
+    Event times carry their offset, and a fraction only if they have one.
+    """
+    instant = F.regexp_replace(F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"), r"\.000000", "")
     value = F.to_json(
         F.struct(*[
-            (F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("event_time") if c == "event_time"
+            (instant.alias("event_time") if c == "event_time"
              else F.date_format("local_time", "yyyy-MM-dd HH:mm:ss").alias("local_time") if c == "local_time"
              else F.col(c))
             for c in EVENT_COLUMNS

@@ -7,7 +7,7 @@ against the watermark of that batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import events as ev
@@ -15,7 +15,7 @@ from crashlens.operators import weather_obs as wo
 from crashlens.plans.incidents import accident_records
 from crashlens.session import work_path
 from crashlens.sources.tables import read_table
-from crashlens.streaming import sinks
+from crashlens.streaming import pipeline, sinks
 
 REPLAY_NOW = "2026-07-01 23:30:00"
 STREAM_START = "2026-07-01 12:00:00"
@@ -32,12 +32,46 @@ def raw_to_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.to_events(accident_records(spark, base_dir), _instant(REPLAY_NOW))
 
 
+def publish_export(raw: DataFrame, sink: dict, now: Column, observations: DataFrame | None = None,
+                   limit: int = 0) -> None:
+    """Replay export rows as live events at the instant ``now`` and write them to the topic.
+
+    ``observations`` lay the weather observed in the last 15 minutes over the
+    events; without them, events keep the weather of the export.  ``limit``
+    is the number of messages, 0 for all.
+    """
+    events = ev.to_events(raw, now)
+    if limit:
+        events = events.limit(limit)
+    if observations is not None:
+        events = wo.overlay_weather(events, observations, ttl_seconds=900)
+    pipeline.publish_events(events, sink)
+
+
+def weather_event_publisher(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the whole export as live events under the observed weather, and read the topic back."""
+    topic = work_path(spark, "published-events")
+    publish_export(accident_records(spark, base_dir), {"format": "parquet", "path": topic}, _instant(DASHBOARD_NOW),
+                   wo.normalize_weather(weather_payloads(spark, base_dir)))
+    published = spark.read.schema("key string, value string").parquet(topic)
+    return published.select(F.get_json_object("value", "$.id").alias("id"), F.col("key").alias("msg_key"),
+                            F.col("value").alias("msg_value"))
+
+
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "event_messages")
 
 
 def event_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.decode_events(messages(spark, base_dir))
+    """Decode the landed topic as a stream, from its first message until all are read."""
+    decoded = ev.decode_events(pipeline.read_event_stream(spark, f"{base_dir.rstrip('/')}/event_messages.parquet*"))
+    path = work_path(spark, "decoded-events")
+    query = (
+        decoded.writeStream.format("parquet").option("checkpointLocation", work_path(spark, "decoding"))
+        .trigger(availableNow=True).start(path)
+    )
+    query.awaitTermination()
+    return spark.read.schema(decoded.schema).parquet(path)
 
 
 def scored_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +151,7 @@ def wmo_code_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def live_weather_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
     obs = wo.normalize_weather(weather_payloads(spark, base_dir))
-    out = wo.overlay_weather(event_stream_decode(spark, base_dir), obs, ttl_seconds=900)
+    out = wo.overlay_weather(ev.decode_events(messages(spark, base_dir)), obs, ttl_seconds=900)
     return out.select("kafka_partition", "msg_offset", "temperature_f", "humidity", "visibility_mi",
                       "wind_speed_mph", "precipitation_in", "weather_condition", "weather_bucket", "is_night",
                       "weather_source")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import changes as ch
@@ -42,6 +42,31 @@ def reports_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return dc.reports_by_state(report_docs_typed(spark, base_dir))
 
 
+def report_bulk_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add a vehicle to every Texan report, then delete the minor reports.
+
+    The result is stored as a new version of the report table.  Returned is
+    one row per operation: the documents it touched, and the documents and
+    vehicles left after it.  The counts are taken while the table is written.
+    """
+    texan, minor = F.col("road.state") == "TX", F.col("severity") < 2
+    vehicles = F.coalesce("vehicles_involved", F.lit(0).cast("long"))
+    updated = dc.update_where(report_docs_typed(spark, base_dir), texan, inc={"vehicles_involved": 1})
+    counts = Observation()
+    observed = updated.observe(
+        counts,
+        F.count_if(texan).alias("changed"), F.count(F.lit(1)).alias("documents"), F.sum(vehicles).alias("vehicles"),
+        F.count_if(minor).alias("deleted"), F.sum(F.when(minor, vehicles)).alias("deleted_vehicles"),
+    )
+    dc.delete_where(observed, minor).write.mode("errorifexists").parquet(work_path(spark, "reports-bulk"))
+    n = {name: value or 0 for name, value in counts.get.items()}
+    return spark.createDataFrame(
+        [(1, "add_vehicle", n["changed"], n["documents"], n["vehicles"]),
+         (2, "delete_minor", n["deleted"], n["documents"] - n["deleted"], n["vehicles"] - n["deleted_vehicles"])],
+        "step int, operation string, matched bigint, documents bigint, vehicles bigint",
+    )
+
+
 def report_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "report_changes")
 
@@ -98,3 +123,22 @@ SELECT CASE WHEN json_type(body, '$.wind_chill_f') IS NULL THEN 'absent'
        count(*) AS docs
 FROM report_docs WHERE json_valid(body) GROUP BY 1
 """
+
+REPORT_BULK_CHANGES_SQL = """
+WITH typed AS (
+  SELECT coalesce(json_type(body, '$.road.state') = 'VARCHAR' AND json_extract_string(body, '$.road.state') = 'TX', false)
+           AS texan,
+    coalesce(json_type(body, '$.severity') IN ('UBIGINT', 'BIGINT')
+             AND TRY_CAST(json_extract(body, '$.severity') AS INTEGER) < 2, false) AS minor,
+    CASE WHEN json_type(body, '$.vehicles_involved') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(body, '$.vehicles_involved') AS BIGINT) END AS vehicles
+  FROM (SELECT CASE WHEN json_valid(body) THEN body END AS body FROM report_docs)
+), after AS (
+  SELECT texan, minor, coalesce(vehicles, 0) + CASE WHEN texan THEN 1 ELSE 0 END AS vehicles FROM typed
+)
+SELECT 1::INTEGER AS step, 'add_vehicle' AS operation, count(*) FILTER (WHERE texan) AS matched,
+       count(*) AS documents, CAST(coalesce(sum(vehicles), 0) AS BIGINT) AS vehicles FROM after
+UNION ALL
+SELECT 2::INTEGER, 'delete_minor', count(*) FILTER (WHERE minor), count(*) FILTER (WHERE NOT minor),
+       CAST(coalesce(sum(vehicles) FILTER (WHERE NOT minor), 0) AS BIGINT) FROM after
+"""

@@ -42,12 +42,11 @@ def register_tables(spark: SparkSession, db: str, raw_path: str, curated_path: s
 
 
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
-    """The table's (state, year) partitions that hold rows, as ``state=XX/year=YYYY``."""
-    parts = spark.table(table).select("state", "year").distinct()
-    return parts.select(
-        F.concat(F.lit("state="), F.col("state"), F.lit("/year="), F.col("year").cast("string")).alias("partition"),
-        "state", "year",
-    )
+    """The (state, year) partitions that the catalog knows of ``table``, as ``state=XX/year=YYYY``."""
+    found = F.regexp_extract("partition", "^state=([^/]*)/year=(.*)$", 1), F.regexp_extract(
+        "partition", "^state=([^/]*)/year=(.*)$", 2)
+    return spark.sql(f"SHOW PARTITIONS {table}").select(
+        "partition", found[0].alias("state"), found[1].cast("int").alias("year"))
 
 
 def run_sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:

@@ -101,3 +101,19 @@ def test_overlay_matches_direct_search(spark, base_dir):
         else:
             assert row["weather_source"] == e["weather_source"]
     assert hits > 0
+
+
+def test_published_events_decode_to_the_same_values(spark, base_dir):
+    now = F.lit(datetime(2026, 7, 1, 18, 0, tzinfo=timezone.utc))
+    raw = live.accident_records(spark, base_dir)
+    obs = wo.normalize_weather(live.weather_payloads(spark, base_dir))
+    sent = wo.overlay_weather(ev.to_events(raw, now), obs)
+    topic = live.weather_event_publisher(spark, base_dir).select(
+        F.lit(0).alias("kafka_partition"), F.lit(0).cast("long").alias("msg_offset"), "msg_value",
+        F.current_timestamp().alias("broker_time"))
+    columns = [c for c in ev.EVENT_COLUMNS if c != "local_time"]
+    read = ev.decode_events(topic).select(*columns)
+    sent = sent.select(*columns)
+    assert read.count() == sent.count() > 0
+    assert read.exceptAll(sent).count() == 0
+    assert sent.where("weather_source = 'open-meteo'").count() > 0

@@ -32,6 +32,7 @@ CASES = [
     (reports_docs, "reports_with_feature"),
     (reports_docs, "reports_by_state"),
     (reports_docs, "explicit_null_count"),
+    (reports_docs, "report_bulk_changes"),
 ]
 
 
