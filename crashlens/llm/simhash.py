@@ -197,7 +197,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id
     roots = connected_components(edges).withColumnsRenamed({"node": "fingerprint", "component": "root"})
     rooted = hashed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
-    smallest = rooted.groupBy("root").agg(first.alias("first"))
+    # Stored, so that Spark can split a large group in the join.
+    smallest = stored(rooted.groupBy("root").agg(first.alias("first")), "first-documents")
     return rooted.join(smallest, "root").select(
         "doc_id", "text_hash", "fingerprint",
         F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("keeper"),
