@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
-A rule rejects a document when one of its measures exceeds a cutoff.  A
-cutoff is used only if labelled documents prove, with an exact binomial
-bound, that it rejects few good documents of the stratum (say, a language).
+A rule rejects a document when one of its measures exceeds a cutoff.  Cutoffs
+are used only if labelled documents prove, with an exact binomial bound, that
+together they reject few good documents of the stratum (say, a language).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
@@ -153,48 +153,58 @@ def choose_cutoffs(measured: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per stratum with a cutoff column for each measure.
 
     ``measured`` has ``stratum``, ``good`` (0 or 1) and the measures of
-    labelled documents.  For every stratum, measure and cutoff, the exact
-    binomial bound tests whether the cutoff would reject too many good
-    documents.  The allowed share is split over the measures and the allowed
-    error over all tests (Bonferroni), so all guarantees hold together.  Of
-    the proven cutoffs the one that best separates bad from good documents
-    is taken, the most lenient on ties.  A measure without a proven cutoff
-    that rejects a bad document gets null and rejects nothing; few labels
-    therefore mean lenient rules.  Rows without a label are left out.
+    labelled documents.  A rule set has one cutoff or none for each measure.
+    For every stratum and rule set, the exact binomial bound tests whether
+    its rules together would reject too many good documents.  The allowed
+    error is split over all tests (Bonferroni), so all guarantees hold
+    together.  Half of it goes to the few sets that are equally strict in
+    every measure, so that they need few labels.  Of the proven sets the one
+    that best separates bad from good documents is taken, the most lenient
+    on ties; null means no cutoff.  A stratum without a proven set that
+    rejects a bad document has no row.  Rows without a label are left out.
     """
-    tests = F.explode(
-        F.array(
-            *(
-                F.struct(F.lit(name).alias("measure"), F.lit(float(cut)).alias("cutoff"), F.col(name).alias("value"))
-                for name, cutoffs in MEASURES.items()
-                for cut in cutoffs
-            )
-        )
+    good, everyone = F.col("good") == 1, Window.partitionBy("stratum")
+    # How many cutoffs of each measure a document exceeds decides which rules reject it.
+    exceeded = (
+        sum(F.when(F.col(name) > cut, 1).otherwise(0) for cut in cutoffs).alias(name)
+        for name, cutoffs in MEASURES.items()
     )
-    good, over = F.col("good") == 1, F.col("test.value") > F.col("test.cutoff")
     counts = (
         measured.where(F.col("good").isNotNull())
-        .select("stratum", "good", tests.alias("test"))
-        .groupBy("stratum", "test.measure", "test.cutoff")
-        .agg(
-            F.count_if(good).alias("n_good"),
-            F.count_if(good & over).alias("lost"),
-            F.count_if(~good).alias("n_bad"),
-            F.count_if(~good & over).alias("caught"),
-        )
+        .groupBy("stratum", *exceeded)
+        .agg(F.count_if(good).alias("good"), F.count_if(~good).alias("bad"))
+        .withColumn("n_good", F.sum("good").over(everyone))
+        .withColumn("n_bad", F.sum("bad").over(everyone))
+    )
+    strata = counts.select("stratum").distinct().agg(F.count("*").alias("strata"))
+    # From here on a measure's column holds the place of its cutoff; the place after the last means none.
+    sets = counts
+    for name, cutoffs in MEASURES.items():
+        sets = sets.withColumn(name, F.explode(F.sequence(F.col(name), F.lit(len(cutoffs)))))
+    sets = sets.groupBy("stratum", "n_good", "n_bad", *MEASURES).agg(
+        (F.col("n_good") - F.sum("good")).alias("lost"), (F.col("n_bad") - F.sum("bad")).alias("caught")
     )
-    n_tests = counts.agg(F.count("*").alias("n_tests"))
+    even = F.least(*MEASURES) == F.greatest(*MEASURES)
+    n_even = min(len(cutoffs) for cutoffs in MEASURES.values())
+    n_sets = math.prod(len(cutoffs) + 1 for cutoffs in MEASURES.values())
     proven = (
-        counts.join(F.broadcast(n_tests))
-        .where(F.col("caught") > 0)
+        sets.where(F.col("caught") > 0)
+        .join(F.broadcast(strata))
         .where(
-            binomial_tail(F.col("lost"), F.col("n_good"), limits.false_rejections / len(MEASURES))
-            <= limits.error / F.col("n_tests")
+            binomial_tail(F.col("lost"), F.col("n_good"), limits.false_rejections)
+            <= limits.error / 2 / F.when(even, n_even).otherwise(n_sets) / F.col("strata")
         )
         .withColumn("gain", F.col("caught") / F.col("n_bad") - F.col("lost") / F.col("n_good"))
+        .withColumn("leniency", sum(F.col(name) for name in MEASURES))
+    )
+    best = proven.groupBy("stratum").agg(F.max(F.struct("gain", "leniency", *MEASURES)).alias("best"))
+    chosen = best.select(
+        "stratum",
+        *(
+            F.get(F.array(*(F.lit(float(cut)) for cut in cutoffs)), F.col(f"best.{name}")).alias(name)
+            for name, cutoffs in MEASURES.items()
+        ),
     )
-    best = F.max(F.struct("gain", "cutoff"))["cutoff"]
-    chosen = proven.groupBy("stratum").pivot("measure", list(MEASURES)).agg(best)
     return stored(chosen, "cutoffs")
 
 

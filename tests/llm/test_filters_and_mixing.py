@@ -54,6 +54,28 @@ def test_only_proven_cutoffs_reject(spark):
         ("many", True, 0.0), ("many", False, 1.0), ("few", True, 1.0), ("few", False, 1.0)}
 
 
+def test_few_labels_prove_cutoffs_that_lose_nothing(spark):
+    # Made-up measures: one bad document in five has more symbols than words.
+    zeros = dict.fromkeys(quality.MEASURES, 0.0)
+    rows = [{**zeros, "stratum": s, "good": int(i % 5 > 0), "symbols_per_word": 0.0 if i % 5 else 1.5}
+            for s in ("a", "b", "c", None) for i in range(200)]
+    cutoffs = quality.choose_cutoffs(spark.createDataFrame(rows)).collect()
+    assert {r.stratum: r.symbols_per_word for r in cutoffs} == dict.fromkeys(("a", "b", "c", None), 1.0)
+
+
+def test_rules_together_stay_within_the_limit(spark):
+    # Made-up measures: each of two rules loses 4 % of the good documents, both lose 8 %.
+    zeros = dict.fromkeys(quality.MEASURES, 0.0)
+    names = ("symbols_per_word", "capitals_per_char")
+    rows = [{**zeros, "stratum": "a", "good": int(i % 5 > 0), names[i % 2]: 0.9 if i % 5 == 0 or i % 30 < 3 else 0.0}
+            for i in range(20000)]
+    measured = spark.createDataFrame(rows)
+    cutoffs = quality.choose_cutoffs(measured).first()
+    lost = [r for r in rows if r["good"] and any(cutoffs[n] is not None and r[n] > cutoffs[n] for n in names)]
+    assert len(lost) <= 0.05 * sum(r["good"] for r in rows)
+    assert any(cutoffs[n] is not None and cutoffs[n] < 0.9 for n in names)
+
+
 def test_odd_texts_are_measured(spark):
     rows = quality.measure_texts(documents(spark)).select("doc.doc_id", "n_words", "n_repeat_words").collect()
     assert len(rows) == len(DOCS)
