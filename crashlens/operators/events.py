@@ -135,17 +135,22 @@ def trigger_of(ts: Column, start: Column, every_seconds: int = 60) -> Column:
 
 
 def replay_watermark(scored: DataFrame, start: Column, every_seconds: int = 60,
-                     delay_seconds: int = 120, lag: int = 0) -> DataFrame:
+                     delay_seconds: int = 120, lag: int = 0, messages: DataFrame | None = None) -> DataFrame:
     """Rows tagged with their trigger and the watermark that judges them late.
 
     With ``lag=0`` the watermark of a trigger is the latest event time seen
     in all earlier triggers minus the delay.  Spark's stateful operators
     judge late input against the watermark of the previous batch (and evict
     state with the current one); ``lag=1`` reproduces that.  The per-trigger
-    table has one row per interval.
+    table has one row per interval.  With ``messages``, the topic that the
+    rows come from, intervals whose messages gave no row are triggers too.
     """
     tagged = scored.withColumn("batch_id", trigger_of(F.col("ingested_at"), start, every_seconds))
     per_trigger = tagged.groupBy("batch_id").agg(F.max("event_time").alias("_max"))
+    if messages is not None:
+        arrived = messages.where(F.col("broker_time").isNotNull()).select(
+            trigger_of(F.col("broker_time"), start, every_seconds).alias("batch_id")).distinct()
+        per_trigger = arrived.join(per_trigger, "batch_id", "left")
     wm = per_trigger.select(
         "batch_id",
         (F.max("_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1 - lag))
@@ -170,11 +175,13 @@ def window_risk(rows: DataFrame, window: str = "1 minute", threshold: float = HI
 
 
 def replay_window_risk(scored: DataFrame, start: Column, window: str = "1 minute", every_seconds: int = 60,
-                       delay_seconds: int = 120, threshold: float = HIGH_RISK, lag: int = 0) -> DataFrame:
+                       delay_seconds: int = 120, threshold: float = HIGH_RISK, lag: int = 0,
+                       messages: DataFrame | None = None) -> DataFrame:
     """Final windowed risk of a stream replayed in triggers of
     ``every_seconds`` of arrival time: rows whose window ended at or before
-    their trigger's watermark are late and dropped, as the stream drops them."""
-    tagged = replay_watermark(scored, start, every_seconds, delay_seconds, lag)
+    the watermark that judges them (see :func:`replay_watermark`) are late and
+    dropped, as the stream drops them."""
+    tagged = replay_watermark(scored, start, every_seconds, delay_seconds, lag, messages)
     w_end = F.window("event_time", window)["end"]
     kept = tagged.where(F.col("watermark").isNull() | (w_end > F.col("watermark")))
     return window_risk(kept, window, threshold)

@@ -2,7 +2,7 @@
 
 The topic is replayed as a stream would see it: each message belongs to the
 micro-batch of its arrival minute (``broker_time``), and lateness is judged
-against the watermark of that batch.
+against the watermark of the batch before, as Spark's stateful operators do.
 """
 
 from __future__ import annotations
@@ -80,7 +80,8 @@ def scored_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def live_window_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.replay_window_risk(scored_events(spark, base_dir), _instant(STREAM_START))
+    return ev.replay_window_risk(scored_events(spark, base_dir), _instant(STREAM_START), lag=1,
+                                 messages=messages(spark, base_dir))
 
 
 def high_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,10 +207,14 @@ WITH m AS (
          CAST(floor((epoch_us(broker_time) - epoch_us(TIMESTAMPTZ '2026-07-01 12:00:00+00')) / 60000000.0)
               AS BIGINT) AS batch_id
   FROM decoded
+), arrived AS (
+  SELECT DISTINCT CAST(floor((epoch_us(broker_time) - epoch_us(TIMESTAMPTZ '2026-07-01 12:00:00+00')) / 60000000.0)
+                       AS BIGINT) AS batch_id
+  FROM event_messages WHERE broker_time IS NOT NULL
 ), triggers AS (
-  SELECT batch_id, max(event_time) AS mx FROM scored GROUP BY batch_id
+  SELECT batch_id, max(event_time) AS mx FROM arrived LEFT JOIN scored USING (batch_id) GROUP BY batch_id
 ), marks AS (
-  SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
                    - INTERVAL 2 MINUTE AS wm FROM triggers
 ), windows AS (
   SELECT state, time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start,

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from crashlens.operators import events as ev
+from crashlens.plans import live
 from crashlens.schemas import MESSAGE_SCHEMA, ROAD_FLAGS
 from crashlens.streaming import pipeline, sinks
 
@@ -100,6 +101,19 @@ def test_replay_drops_rows_behind_the_watermark(spark):
     assert by_key[("CA", 0)] == 1
 
 
+def test_landed_topic_is_judged_one_trigger_behind(spark):
+    def events(rows):
+        root = tempfile.mkdtemp(prefix="crashlens-late-")
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{root}/event_messages.parquet")
+        return {(r["state"], r["window_start"].minute): r["events"] for r in live.live_window_risk(spark, root).collect()}
+
+    # 12:00:20 (TX) arrives in minute 2 and is judged by the watermark after minute 0, the replay by that after minute 1.
+    late = events(_messages())
+    assert late[("TX", 0)] == 2 and late[("CA", 0)] == 1
+    # Minute 2 is a trigger even if none of its messages gives an event.
+    assert events([r for r in _messages() if r[0] not in (4, 5)])[("CA", 0)] == 1
+
+
 def test_replayed_batch_replaces_its_output(spark):
     root = tempfile.mkdtemp(prefix="crashlens-sink-")
     batch = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
