@@ -85,18 +85,20 @@ def _step(number: Column, seed: int) -> Column:
 def draw_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """The blocks of the mixture: ``number`` (of the source), ``block``, ``turn``, ``shard``, ``slot``.
 
-    A source is drawn as often as blocks fill its target.  Each draw lands in
+    A source is drawn as often as blocks of its mean size fill its target, so
+    one whose last block is short, or its only one, gets its share too.  Each draw lands in
     a random output shard, so the source counts of a shard are multinomial
     with the target shares, while every source's total is exact.  Draw i
     takes the block at place i of the source's own pseudorandom permutation,
     and starts another turn when all blocks are used.
     """
     blocks = F.ceil(F.col("source_size") / block_words)
+    filling = F.try_divide(F.col("target") * F.col("blocks"), F.col("source_size"))  # null for a source without words
     # A single row: the number of output shards.
     shards = sources.agg(F.greatest(F.lit(1), F.ceil(F.sum("target") / (block_words * shard_blocks))).alias("shards"))
     draws = (
         sources.withColumn("blocks", blocks)
-        .withColumn("draws", F.round(F.col("target") / block_words).cast("long"))
+        .withColumn("draws", F.round(filling).cast("long"))
         .where(F.col("draws") > 0)
         .join(F.broadcast(shards))
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("draws") - 1) / _DRAWS))).alias("part"))
@@ -133,8 +135,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     ``turn`` in which its source is used, and the output ``shard`` and
     ``slot``, which order the mixture.
 
-    Each source's words come within one block of its target, and no word is
-    taken more than ``max_repeats`` times.  Equal inputs give equal mixtures.
+    Each source's words come within one and a half blocks of its target, and no
+    word is taken more than ``max_repeats`` times.  Equal inputs give equal mixtures.
     A null text has no words; a null source is a source of its own; repeated
     rows are laid out one after the other.  Texts are read once for sizes.
     """

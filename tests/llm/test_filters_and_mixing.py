@@ -103,6 +103,13 @@ def test_mixture_meets_targets_and_repeats(spark):
     assert words == sum(r.taken for r in sources)
 
 
+def test_small_sources_get_their_repeats(spark):
+    sizes = {"a": 42, "b": 100, "c": 300, "d": 20000, "e": 0}
+    docs = documents(spark, [(i, " ".join(["w"] * n), "en", s) for i, (s, n) in enumerate(sizes.items())])
+    taken = {r.source: r.taken for r in mixture.words_taken(*mixture.mix(docs, weights=(1,))).collect()}
+    assert {s: taken[s] for s in "abce"} == {"a": 126, "b": 300, "c": 900, "e": 0}
+
+
 def test_odd_and_empty_tables(spark):
     assert mixture.words_taken(*mixture.mix(documents(spark))).count() == len(DOCS)
     assert mixture.words_taken(*mixture.mix(documents(spark, []))).count() == 0
