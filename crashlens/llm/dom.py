@@ -8,9 +8,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-#: Elements whose text no reader sees, or that only take input.
-UNSEEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas",
-          "select", "option", "button", "textarea", "datalist", "audio", "video"}
+#: Elements whose text no reader sees, or that only take input.  All need a closing tag; head and option, which
+#: do not, hold nothing to see outside these.
+UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "canvas",
+          "select", "button", "textarea", "datalist", "audio", "video"}
+#: Those that may hold others of their kind.
+NESTED = {"template", "svg", "object", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -53,19 +56,22 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("body")
         self.open = [self.root]
-        self.unseen = 0
+        self.unseen = ""  # the outermost open element of UNSEEN
+        self.depth = 0  # how many of its kind are open
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNSEEN:
-            self.unseen += 1
+        if tag == "body":
+            self.unseen = ""
+        elif self.unseen:
+            self.depth += tag == self.unseen and tag in NESTED
+        elif tag in UNSEEN:
+            self.unseen, self.depth = tag, 1
         elif tag == "a":
             self.links += 1
         elif tag in VOID:
             self.handle_data(" ")
-        elif tag == "body":
-            self.unseen = 0
-        elif tag not in INLINE and tag != "html":
+        elif tag not in INLINE and tag not in ("html", "head"):
             ended = ENDS.get(tag, set()) | {"p"}
             if self.open[-1].tag in ended and len(self.open) > 1:
                 self.open.pop()
@@ -77,8 +83,10 @@ class _Builder(HTMLParser):
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in UNSEEN:
-            self.unseen = max(0, self.unseen - 1)
+        if self.unseen:
+            self.depth -= tag == self.unseen
+            if not self.depth:
+                self.unseen = ""
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:

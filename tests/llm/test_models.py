@@ -8,7 +8,7 @@ import tiktoken
 from llm.rows import DOCS, documents
 
 import corpus_pipeline
-from crashlens.llm import byte_bpe, language_model, main_text, rolling
+from crashlens.llm import byte_bpe, dom, language_model, main_text, rolling
 
 
 def test_encoding_equals_the_public_encoder(spark):
@@ -74,6 +74,21 @@ def test_main_text_without_its_surroundings(spark):
     assert main_text.train(pages.where("page_id > 100")) is None
 
 
+@pytest.mark.parametrize("unseen", [
+    "<select><option>A<option>B</select>",
+    "<select><optgroup label=x><option>A<optgroup label=y><option>B</select>",
+    "<datalist><option>A<option>B</datalist>",
+    "<svg><svg><text>A</text></svg><text>B</text></svg>",
+    "<button>A<button>B</button>",
+    "<head><title>A</title><meta name=b>",
+])
+def test_text_after_unseen_elements_stays(unseen):
+    root = dom.parse(f"{unseen}<p>Text</p>")
+    seen = [(m.node.tag, m.parent, m.node.parts) for m in dom.walk(root) if m.node.tag != "body"]
+    assert seen == [("p", 0, ["Text"])]
+    assert not "".join(p for p in root.parts if isinstance(p, str)).strip()
+
+
 def test_pipeline_keeps_columns_and_ends_in_tokens(spark, base_dir):
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
