@@ -91,8 +91,14 @@ def _restyled(root: Node, rng: random.Random) -> tuple[Node, set[int]] | None:
 
 
 def training_nodes(pages: DataFrame, examples: int, variants: int, page_id: str, html: str) -> DataFrame:
-    """Features and labels of nodes from at most ``examples`` pages, those with the lowest id hash."""
+    """Features and labels of nodes from at most ``examples`` pages that mark their main text.
+
+    Of all pages with an article or main element outside comments and
+    scripts, those with the lowest id hash are taken.
+    """
     order = F.xxhash64(page_id)
+    markup = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1", "")
+    pages = pages.where(markup.rlike(r"(?i)<(article|main)[\s/>]"))
     chosen = pages.select(order.alias("rank")).distinct().orderBy("rank").limit(examples)
     last = chosen.agg(F.max("rank")).first()[0]
 
@@ -138,7 +144,7 @@ class Trees:
 
 def train(pages: DataFrame, examples: int = 300, variants: int = 6, trees: int = 30, depth: int = 5,
           page_id: str = "page_id", html: str = "html") -> Trees | None:
-    """Trees that tell main text from the rest; None if no sampled page marks its main text.
+    """Trees that tell main text from the rest; None if no page marks its main text.
 
     The sample is bounded by ``examples`` pages; everything else here works
     on all pages.

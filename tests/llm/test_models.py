@@ -89,6 +89,14 @@ def test_text_after_unseen_elements_stays(unseen):
     assert not "".join(p for p in root.parts if isinstance(p, str)).strip()
 
 
+def test_rare_pages_that_mark_their_text_are_found(spark):
+    plain = "<div>Some text</div><script>'<article>'</script><!-- <main> -->"
+    rows = [(i, "<ARTICLE class=a><p>Some text, and more</p></ARTICLE>" if i % 100 == 0 else plain) for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    found = main_text.training_nodes(pages, 3, 1, "page_id", "html").count()
+    assert found == main_text.training_nodes(pages.where("page_id % 100 = 0"), 3, 1, "page_id", "html").count() > 0
+
+
 def test_pipeline_keeps_columns_and_ends_in_tokens(spark, base_dir):
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
