@@ -19,6 +19,7 @@ from crashlens.llm import (
     quality,
     repeated_lines,
     repeated_passages,
+    sharding,
     simhash,
     url_rules,
 )
@@ -116,3 +117,14 @@ def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
     texts = main_text.extract(pages, main_text.train(pages))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of each document among 40, its place there, and its shard among 41."""
+    data = F.coalesce("text", F.lit(""))
+    docs = _table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(F.encode(data, "UTF-8")).alias("text_crc32")
+    )
+    return sharding.assign_shards(docs, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"), "grown_shard"
+    )
