@@ -1,6 +1,7 @@
 """Command-line entry points of the batch and streaming jobs.
 
     python -m crashlens curate --input RAW --output CURATED [--format csv|parquet]
+    python -m crashlens merge --input LINES --curated CURATED
     python -m crashlens line-report --input LINES --output DIR --grouping weather|state|city|hour|state-hour
     python -m crashlens top-streets --input LINES --output DIR [--top-n 25] [--min-count 20]
     python -m crashlens hotspots --curated CURATED --output DIR [--k 0] [--candidates 50,100,150,200]
@@ -40,6 +41,7 @@ from crashlens.plans import publish, reports_docs
 from crashlens.session import build_session, checkpointed
 from crashlens.sources import catalog
 from crashlens.sources.tables import read_curated, read_raw_csv, write_curated
+from crashlens.sources.uploads import merge_upload
 
 
 def _stamp():
@@ -55,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--output", required=True)
     a.add_argument("--format", default="csv", choices=["csv", "parquet"])
 
+    a = sub.add_parser("merge")
+    a.add_argument("--input", required=True, help="table of uploaded CSV lines")
+    a.add_argument("--curated", dest="output", required=True, help="stored curated table to merge them into")
+
     a = sub.add_parser("line-report")
     a.add_argument("--input", required=True)
     a.add_argument("--output", required=True)
@@ -129,6 +135,11 @@ def main(argv: list[str] | None = None) -> int:
         write_curated(curated, out)
         for r in cur.ingest_audit(raw, read_curated(spark, out)).collect():
             print(f"{r['metric']}\t{r['value']}")
+    elif args.job == "merge":
+        merged = merge_upload(ln.parse_raw_lines(spark.read.parquet(args.input)), out)
+        for r in merged.audit.collect():
+            print(f"{r['metric']}\t{r['value']}")
+        print(f"partitions written\t{len(merged.partitions)}")
     elif args.job == "line-report":
         narrow = ln.narrow_records(spark.read.parquet(args.input))
         if args.grouping == "state-hour":

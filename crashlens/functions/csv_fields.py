@@ -6,9 +6,8 @@ single quote closes it.  Quote marks themselves are removed and a trailing
 comma gives an empty last field.  An unclosed quote runs to the end of the
 line.
 
-The line is first cut into tokens (plain runs, quoted runs and commas) by
-one regular expression; a fold over the token array then joins the tokens
-between commas into fields.  Everything runs in the JVM.
+One regular expression finds whole fields; those with quote marks lose them
+in a second step.  Both read a line once, and everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -16,30 +15,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A plain run, a quoted run (closed, or open to the end of the line), or a
-# comma.  Possessive quantifiers keep the matcher iterative on long fields.
-_TOKEN = r'[^,"]++|"[^"]*+(?:""[^"]*+)*+(?:"|$)|,'
-_CLOSED_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
+# A quoted part, closed or open to the end of the line; its inside is group 1.
+# Possessive quantifiers keep the matcher iterative on long fields.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)(?:"|$)'
+# A comma and the field after it: plain runs and quoted parts in any order.
+_FIELD = f',((?:[^,"]++|{_QUOTED})*+)'
 
 
 def split_csv_line(c) -> Column:
     """Array of the line's fields (empty fields are empty strings)."""
     line = F.col(c) if isinstance(c, str) else c
-    tokens = F.regexp_extract_all(line, F.lit(_TOKEN), 0)
+    # With a comma in front, every field follows one, the first and the empty ones too.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
-    def piece(tok: Column) -> Column:
-        closed = tok.rlike(_CLOSED_QUOTED)
-        body = F.when(closed, tok.substr(F.lit(2), F.length(tok) - 2)).otherwise(tok.substr(F.lit(2), F.length(tok)))
-        return F.when(tok.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(tok)
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field, _QUOTED, "$1")
+        return F.when(field.contains('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    start = F.struct(F.array().cast("array<string>").alias("f"), F.lit("").alias("c"))
-
-    def step(acc: Column, tok: Column) -> Column:
-        return F.when(
-            tok == ",", F.struct(F.array_append(acc["f"], acc["c"]).alias("f"), F.lit("").alias("c"))
-        ).otherwise(F.struct(acc["f"].alias("f"), F.concat(acc["c"], piece(tok)).alias("c")))
-
-    return F.when(line.isNotNull(), F.aggregate(tokens, start, step, lambda acc: F.array_append(acc["f"], acc["c"])))
+    return F.transform(fields, unquoted)
 
 
 def with_csv_fields(df: DataFrame, line_col: str = "line", out: str = "fields") -> DataFrame:

@@ -32,7 +32,11 @@ def _text(v: Column, path: str) -> Column:
 
 
 def typed_reports(docs: DataFrame, body: str = "body") -> DataFrame:
-    """One typed, nested row per document (copies stay separate rows)."""
+    """One typed, nested row per document (copies stay separate rows).
+
+    A document with a repeated field has no ``VARIANT`` form; its fields are
+    taken as they are, and the last of the repeated ones counts.
+    """
     v = F.try_parse_json(body)
     j = docs.select("*", F.from_json(body, REPORT_BODY_SCHEMA).alias("_b"), v.alias("_v"))
     text_fields = {"report_id": "$.report_id", "notes": "$.notes", "repair_cost_usd": "$.repair_cost_usd",
@@ -48,6 +52,7 @@ def typed_reports(docs: DataFrame, body: str = "body") -> DataFrame:
         if name in text_fields:
             # Only JSON strings count; a number or object there is the wrong type.
             c = _text(F.col("_v"), text_fields[name])
+        c = F.when(F.col("_v").isNull(), F.col(f"_b.{name}")).otherwise(c)
         if name == "repair_cost_usd":
             c = c.try_cast("decimal(18,2)")
         if name == "reported_at":

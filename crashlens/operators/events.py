@@ -80,22 +80,22 @@ def event_messages(events: DataFrame) -> DataFrame:
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed events of the landed topic (batch or stream).
 
-    A message gives no row when its value is not JSON, its event time is
-    missing or not an instant, or it has no lat or lng.  Replays stay.
+    A message gives no row when its event time is missing or not an instant,
+    or it has no lat or lng; text that is not JSON, or was cut off, has no
+    fields at all.  Of a repeated field the last one counts.  Replays stay.
     Hour, day of week (1 = Sunday) and month come from the local wall clock.
     Columns named in ``keep`` (for example the topic) are carried along.
     """
     parsed = messages.select(
         "kafka_partition", "msg_offset", "broker_time", *keep,
         F.from_json("msg_value", EVENT_SCHEMA).alias("e"),
-        F.try_parse_json("msg_value").isNotNull().alias("_json"),
     )
     fields = [F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_time"]
     typed = parsed.select(
-        "kafka_partition", "msg_offset", "broker_time", "_json", *keep,
+        "kafka_partition", "msg_offset", "broker_time", *keep,
         F.when(F.col("e.event_time").rlike(INSTANT), F.col("e.event_time")).try_cast("timestamp").alias("event_time"),
         *fields,
-    ).where(F.col("_json") & F.col("event_time").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    ).where(F.col("event_time").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
     local = F.try_to_timestamp(F.col("local_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
     order = ["kafka_partition", "msg_offset", "id", "event_time", "local_time", "lat", "lng", "city", "state",
              "street", "severity_actual", "temperature_f", "humidity", "visibility_mi", "wind_speed_mph",

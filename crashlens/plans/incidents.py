@@ -16,6 +16,7 @@ from crashlens.operators import reports as rep
 from crashlens.schemas import RAW_COLUMNS
 from crashlens.session import work_path
 from crashlens.sources.tables import read_curated, read_table, write_curated
+from crashlens.sources.uploads import merge_upload
 
 
 def accident_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,6 +52,15 @@ def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return cur.ingest_audit(raw, cur.curate(raw))
 
 
+def curated_upload_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the uploaded CSV lines into the stored curated table; where each row of it comes from."""
+    path = curate_to(spark, base_dir)
+    merged = merge_upload(raw_csv_parse(spark, base_dir), path)
+    uploaded = merged.taken.select("id", F.lit("upload").alias("origin"))
+    rows = read_curated(spark, path, ["id", "start_time", "severity", "state", "year"]).join(uploaded, "id", "left")
+    return rows.fillna("stored", ["origin"])
+
+
 # ---------------------------------------------------------------- raw lines
 
 def narrow_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,6 +332,17 @@ RAW_CSV_PARSE_SQL = _LINES_SQL + "SELECT line_id, " + ", ".join(
     f"nullif(fields[{i + 1}], '') AS {name}" for i, name in enumerate(RAW_COLUMNS)
 ) + " FROM f WHERE NOT starts_with(line, 'ID,') AND len(fields) = 46"
 
+CURATED_UPLOAD_MERGE_SQL = f"""
+WITH parsed AS ({RAW_CSV_PARSE_SQL}), stored AS ({cur.CURATED_INCIDENTS_SQL}),
+upload AS ({cur.CURATED_INCIDENTS_SQL.replace("FROM accident_records", "FROM parsed")}),
+rivals AS (
+  SELECT 'stored' AS origin, * FROM stored
+  UNION ALL SELECT 'upload', * FROM upload WHERE id IS NOT NULL
+)
+SELECT id, start_time, severity, state, year, origin FROM rivals
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY start_time, end_time NULLS LAST, severity, origin) = 1
+"""
+
 STATE_HOUR_REPORT_SQL = _LINES_SQL + "SELECT * FROM state_hour"
 
 
