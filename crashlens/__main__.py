@@ -178,16 +178,12 @@ def main(argv: list[str] | None = None) -> int:
                 depth, min_rows, _ = max(sv.tune_tree(train, weights), key=lambda g: g[2])
                 parameters = {"max_depth": depth, "min_instances": min_rows}
             model = sv.train_tree(train, weights, **parameters)
-            model.write().overwrite().save(f"{out}/model")
-            parameters["fraction"] = args.fraction
-            publish.publish_severity_model(model, test, parameters, out, run_id, at)
+            publish.publish_severity_model(model, test, f"{out}/model", out, run_id, at)
         elif args.job == "forecast":
             split = se.with_split(checkpointed(se.lag_features(se.fill_calendar(
                 se.top_place_daily_counts(curated, args.top_cities)))), args.test_days)
             model = se.train_forecaster(split)
-            model.write().overwrite().save(f"{out}/model")
-            parameters = {"places": args.top_cities, "test_days": args.test_days}
-            publish.publish_forecasts(model, split, parameters, out, run_id, at)
+            publish.publish_forecasts(model, split, f"{out}/model", out, run_id, at)
         elif args.job == "rules":
             baskets = ru.condition_baskets(curated)
             if args.fraction < 1.0:

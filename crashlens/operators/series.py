@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LAG_FEATURES = ["lag1", "lag7", "mean7", "mean28", "month", "is_weekend"]
@@ -16,13 +16,17 @@ def place_name():
     return F.when(F.col("city").isNull(), F.col("state")).otherwise(F.concat(F.col("city"), F.lit(", "), F.col("state")))
 
 
-def top_place_daily_counts(curated: DataFrame, top_n: int = 25) -> DataFrame:
+def top_place_daily_counts(curated: DataFrame, top_n: int = 25, size: Column | None = None) -> DataFrame:
     """Daily counts (place, date, n) of the ``top_n`` busiest (city, state) pairs.
 
+    ``size`` is an aggregate that gives the incidents of several rows, by
+    default their number.
+
     Ties in the ranking go to city, then state, ascending with NULL last.
     """
+    size = F.count(F.lit(1)) if size is None else size
     busiest = (
-        curated.groupBy("city", "state").agg(F.count(F.lit(1)).alias("n"))
+        curated.groupBy("city", "state").agg(size.alias("n"))
         .orderBy(F.col("n").desc(), F.col("city").asc_nulls_last(), F.col("state").asc_nulls_last())
         .limit(top_n)
         .select("city", "state")
@@ -30,7 +34,17 @@ def top_place_daily_counts(curated: DataFrame, top_n: int = 25) -> DataFrame:
     # At most top_n rows, so the broadcast side is bounded by the parameter.
     cond = curated["city"].eqNullSafe(busiest["city"]) & (curated["state"] == busiest["state"])
     rows = curated.join(F.broadcast(busiest), on=cond, how="left_semi")
-    return rows.groupBy(place_name().alias("place"), F.col("date")).agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy(place_name().alias("place"), F.col("date")).agg(size.alias("n"))
+
+
+def daily_counts(curated: DataFrame) -> DataFrame:
+    """Incidents (n) of every city, state and date."""
+    return curated.groupBy("city", "state", "date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def busiest_places(counts: DataFrame, top_n: int = 25) -> DataFrame:
+    """:func:`top_place_daily_counts` from the table of :func:`daily_counts`."""
+    return top_place_daily_counts(counts, top_n, F.sum("n"))
 
 
 def fill_calendar(daily: DataFrame, horizon: int = 1) -> DataFrame:

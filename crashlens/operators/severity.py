@@ -9,14 +9,15 @@ feature column is collected.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.stats import class_weights, running_counts
-from crashlens.schemas import ROAD_FLAGS
+from crashlens.schemas import ROAD_FLAGS, SEVERE_MIN
 
 # Numeric model features, in vector order; the indexed weather bucket is the 24th.
 NUMERIC_FEATURES = [
@@ -215,5 +216,48 @@ def tune_tree(train: DataFrame, weights: DataFrame, depths=(6, 10, 14), min_rows
     return results
 
 
+def severe_classifiers(max_depth: int = 10, seed: int = 11) -> dict:
+    """Models that tell severe incidents from the rest, by name."""
+    common = {"featuresCol": "features", "labelCol": "severe", "weightCol": "weight", "maxBins": 64, "seed": seed,
+              "minInstancesPerNode": 20}
+    return {
+        "decision_tree": DecisionTreeClassifier(maxDepth=max_depth, **common),
+        "random_forest": RandomForestClassifier(maxDepth=max_depth, numTrees=40, **common),
+        "boosted_trees": GBTClassifier(maxDepth=5, maxIter=20, **common),
+    }
+
+
+def compare_severe_models(train: DataFrame, test: DataFrame, models: dict) -> list[tuple]:
+    """(name, test rows, severe rows, area under the ROC curve, precision, recall) of each model.
+
+    All models see the same features, fitted on the training part, in which
+    the severe incidents and the others have the same total weight.  The
+    test part is unweighted; an incident is predicted severe at a
+    probability above one half.  A test part without both kinds has area 0.5.
+    """
+    severe = (F.col("severity") >= SEVERE_MIN).cast("double")
+    train, test = train.withColumn("severe", severe), test.withColumn("severe", severe)
+    share = train.agg(F.avg("severe")).first()[0] or 0.0
+    weight = F.when(F.col("severe") == 1, 1.0 - share).otherwise(share)
+    features = feature_stages(train)
+    fit_on = features.transform(train).select("features", "severe", weight.alias("weight")).persist()
+    judge_on = features.transform(test).select("features", "severe").persist()
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="severe", numBins=0)
+    results = []
+    for name, model in models.items():
+        scored = model.fit(fit_on).transform(judge_on).select("severe", "probability").persist()
+        predicted = F.get(vector_to_array("probability"), 1) > 0.5
+        rows, positives, found, hits = scored.agg(
+            F.count("*"), F.count_if(F.col("severe") == 1), F.count_if(predicted),
+            F.count_if(predicted & (F.col("severe") == 1)),
+        ).first()
+        auc = area.evaluate(scored) if 0 < positives < rows else 0.5
+        results.append((name, rows, positives, auc, hits / found if found else 0.0, hits / positives if positives else 0.0))
+        scored.unpersist()
+    fit_on.unpersist()
+    judge_on.unpersist()
+    return results
+
+
 def class_weights_of(curated: DataFrame) -> DataFrame:
     return class_weights(curated)

@@ -36,8 +36,11 @@ def _summary(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame
     """(step, table, path) rows with the row count of each written table."""
     parts = []
     for step, table, path in rows:
-        fmt = "text" if table.endswith("_export") else "parquet"
-        parts.append(spark.read.format(fmt).load(path).select(
+        if "/views/" in path:
+            rows_of = catalog.read_view(spark, path)
+        else:
+            rows_of = spark.read.format("text" if table.endswith("_export") else "parquet").load(path)
+        parts.append(rows_of.select(
             F.lit(step).alias("step"), F.lit(table).alias("table"), F.lit(path).alias("path")
         ).groupBy("step", "table", "path").agg(F.count(F.lit(1)).alias("rows")))
     out = parts[0]
@@ -101,14 +104,12 @@ def model_jobs(spark: SparkSession, cur: DataFrame, out: str, run_id: str, at: s
     weights = st.class_weights(cur)
     train, test = sv.split_by_id(cur, 0.8, seed=11)
     tree = sv.train_tree(train, weights)
-    tree.write().overwrite().save(f"{out}/models/severity")
-    publish.publish_severity_model(tree, test, {"max_depth": 10}, views, run_id, at)
+    publish.publish_severity_model(tree, test, f"{out}/models/severity", views, run_id, at)
     # Forecast
     series = se.fill_calendar(se.top_place_daily_counts(cur))
     split = se.with_split(checkpointed(se.lag_features(series)))
     reg = se.train_forecaster(split)
-    reg.write().overwrite().save(f"{out}/models/forecast")
-    publish.publish_forecasts(reg, split, {"places": 25, "test_days": 90}, views, run_id, at)
+    publish.publish_forecasts(reg, split, f"{out}/models/forecast", views, run_id, at)
     # Rules and statistics
     catalog.replace_view(ru.severe_rules(ru.condition_baskets(cur)), f"{views}/rules", run_id, at)
     publish.publish_statistics(cur, views, run_id, at)

@@ -3,11 +3,15 @@ one regression over all places and next-day forecasts."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators import series as se
 from crashlens.plans.incidents import curated
-from crashlens.session import checkpointed
+from crashlens.session import checkpointed, work_path
+from crashlens.sources import catalog
 
 
 def place_daily_series(spark: SparkSession, base_dir: str, top_n: int = 25) -> DataFrame:
@@ -18,25 +22,52 @@ def forecast_lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.lag_features(place_daily_series(spark, base_dir))
 
 
-def _split(spark: SparkSession, base_dir: str, test_days: int = 90) -> DataFrame:
+def split_series(spark: SparkSession, base_dir: str, test_days: int = 90) -> DataFrame:
     feats = checkpointed(forecast_lag_features(spark, base_dir))
     return se.with_split(feats, test_days)
 
 
 def naive_forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
-    return se.naive_error(_split(spark, base_dir))
+    return se.naive_error(split_series(spark, base_dir))
 
 
 def forecast_regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    split = _split(spark, base_dir)
+    split = split_series(spark, base_dir)
     return se.regression_report(se.train_forecaster(split), split)
 
 
 def daily_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    split = _split(spark, base_dir)
+    split = split_series(spark, base_dir)
     return se.forecast_next_day(se.train_forecaster(split), split)
 
 
+def forecast_track_record(spark: SparkSession, base_dir: str, days: int = 7, top_n: int = 25,
+                          test_days: int = 90, out: str | None = None) -> DataFrame:
+    """Run the daily forecast for each of the last days in turn and compare every forecast with what followed.
+
+    Each run sees only incidents dated up to its day and upserts its
+    forecasts into one table.  The incidents are counted once per place and
+    day; the runs work on these counts.
+    """
+    path = f"{out or work_path(spark, 'track-record')}/forecasts"
+    counts = checkpointed(se.daily_counts(curated(spark, base_dir)))
+    last = se.fill_calendar(se.busiest_places(counts, top_n), 0).agg(F.max("date")).first()[0]
+    at = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    for back in range(days, -1, -1):
+        day = last - timedelta(days=back)
+        series = se.fill_calendar(se.busiest_places(counts.where(F.col("date") <= F.lit(day)), top_n))
+        split = se.with_split(checkpointed(se.lag_features(series)), test_days)
+        forecasts = se.forecast_next_day(se.train_forecaster(split), split)
+        catalog.upsert_view(forecasts, path, ["place", "date"], f"until-{day}", at)
+    actual = counts.groupBy(se.place_name().alias("place"), "date").agg(F.sum("n").alias("actual"))
+    followed = F.when(F.col("date") <= F.lit(last), F.coalesce("actual", F.lit(0)))
+    return (
+        catalog.read_view(spark, path).join(actual, ["place", "date"], "left")
+        .select("place", "date", "predicted_accidents", followed.alias("actual"))
+        .withColumn("abs_error", F.abs(F.col("predicted_accidents") - F.col("actual")))
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 def _series_sql(select: str) -> str:

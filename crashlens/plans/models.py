@@ -6,16 +6,22 @@ location) and loaded back for scoring, as batch and stream scoring do.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import hotspots as hs
+from crashlens.operators import series as se
 from crashlens.operators import severity as sv
 from crashlens.operators.sampling import sample_rows
+from crashlens.plans import forecast, publish
 from crashlens.plans.incidents import curated, state_hour_factors
 from crashlens.plans.statistics import weather_relative_risk
 from crashlens.session import checkpointed, work_path
+from crashlens.sources import catalog
 from crashlens.sources.tables import read_table
 
 
@@ -69,6 +75,29 @@ def severity_tree_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "max_depth int, min_instances int, f1 double, chosen boolean")
 
 
+def severity_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tree, a random forest and boosted trees on one split; the one with the largest area is best."""
+    train, test, _ = _train_parts(spark, base_dir)
+    results = sv.compare_severe_models(train, test, sv.severe_classifiers())
+    best = max(results, key=lambda r: r[3])[0]
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in results],
+        "model string, test_rows long, severe_rows long, auc double, precision double, recall double, best boolean",
+    )
+
+
+def model_registry(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Train and save the severity tree and the forecaster, and publish a row for each in the models table."""
+    out = out or work_path(spark, "registry")
+    run_id, at = uuid.uuid4().hex[:12], datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    train, test, weights = _train_parts(spark, base_dir)
+    publish.publish_severity_model(sv.train_tree(train, weights), test, f"{out}/severity-{run_id}", out, run_id, at)
+    split = forecast.split_series(spark, base_dir)
+    publish.publish_forecasts(se.train_forecaster(split), split, f"{out}/forecaster-{run_id}", out, run_id, at)
+    return catalog.read_view(spark, f"{out}/models").select(
+        "name", "metrics", "params", "confusion_matrix", "feature_importance")
+
+
 def batch_severity_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every curated incident with the saved (and reloaded) model."""
     _, _, path = train_severity_model(spark, base_dir)

@@ -21,17 +21,42 @@ from crashlens.session import checkpointed
 from crashlens.sources import catalog
 
 
-def model_row(name: str, parameters: dict, metrics: DataFrame, **tables: DataFrame) -> DataFrame:
-    """One row that describes a model: its parameters, its metrics and further small tables as arrays.
+def _metrics(report: DataFrame) -> DataFrame:
+    """``metric`` and ``value`` rows as one map, rounded to 4 decimals."""
+    return report.agg(F.map_from_entries(F.collect_list(F.struct("metric", F.round("value", 4)))).alias("metrics"))
 
-    ``metrics`` has ``metric`` and ``value``.  Every table holds a few rows
-    (one per metric, class or feature), whatever the model was trained on.
-    """
-    row = metrics.agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
-    for column, table in tables.items():
-        row = row.crossJoin(table.agg(F.array_sort(F.collect_list(F.struct("*"))).alias(column)))
-    settings = F.create_map(*(F.lit(str(x)) for pair in parameters.items() for x in pair))
-    return row.select(F.lit(name).alias("model"), settings.alias("parameters"), "*")
+
+def severity_model_row(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """The row of the models table for a severity tree, measured on the test part."""
+    scored = checkpointed(sv.predict(model, test).select("label", "prediction"))
+    name = F.when(F.col("metric").startswith("recall_"), F.replace("metric", F.lit("recall_"), F.lit("recall_sev")))
+    name = name.when(F.col("metric").startswith("weighted_"), F.concat(F.lit("weighted"), F.initcap(F.substring("metric", 10, 99))))
+    metrics = _metrics(sv.classification_report(scored).withColumn("metric", name.otherwise(F.col("metric"))))
+    counts = F.array(*(f"pred_{k}" for k in range(1, 5)))
+    matrix = sv.confusion_matrix(scored).select(F.concat(F.lit("actual_"), "severity").alias("key"), counts.alias("value"))
+    order = F.array_sort(F.collect_list(F.struct((-F.col("importance")).alias("order"), "feature", "importance")))
+    importance = sv.feature_importance(test.sparkSession, model).agg(order.alias("features"))
+    tree = model.stages[-1]
+    params = {p: tree.getOrDefault(p) for p in ("maxDepth", "minInstancesPerNode")}
+    # Each of these tables is a single row.
+    return (
+        metrics.crossJoin(matrix.agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("confusion_matrix")))
+        .crossJoin(importance)
+        .select(
+            F.lit("severity_tree").alias("name"),
+            "metrics",
+            F.create_map(*(F.lit(x) for pair in params.items() for x in pair)).alias("params"),
+            "confusion_matrix",
+            F.transform("features", lambda f: F.struct(f["feature"].alias("feature"), f["importance"].alias("importance")))
+            .alias("feature_importance"),
+        )
+    )
+
+
+def _publish_model(row: DataFrame, location: str, out: str, run_id: str, at: str) -> None:
+    """Upsert a model's row by its name; columns that it does not have keep their value."""
+    described = row.withColumns({"model_path": F.lit(location), "trained_at": F.lit(at).cast("timestamp")})
+    catalog.upsert_view(described, f"{out}/models", ["name"], run_id, at)
 
 
 def publish_hotspots(assigned: DataFrame, out: str, run_id: str, at: str, min_accidents: int = 30) -> None:
@@ -41,23 +66,20 @@ def publish_hotspots(assigned: DataFrame, out: str, run_id: str, at: str, min_ac
     catalog.replace_view(located, f"{out}/hotspots", run_id, at)
 
 
-def publish_severity_model(model: PipelineModel, test: DataFrame, parameters: dict, out: str, run_id: str,
+def publish_severity_model(model: PipelineModel, test: DataFrame, location: str, out: str, run_id: str,
                            at: str) -> None:
-    """Upsert the severity model's row, measured on the test part."""
-    scored = checkpointed(sv.predict(model, test).select("label", "prediction"))
-    row = model_row("severity_tree", parameters, sv.classification_report(scored),
-                    confusion_matrix=sv.confusion_matrix(scored),
-                    feature_importance=sv.feature_importance(test.sparkSession, model))
-    catalog.upsert_view(row, f"{out}/models", ["model"], run_id, at)
+    """Save the severity model at ``location`` and upsert its row in the models table."""
+    model.write().overwrite().save(location)
+    _publish_model(severity_model_row(model, test), location, out, run_id, at)
 
 
-def publish_forecasts(model: PipelineModel, split: DataFrame, parameters: dict, out: str, run_id: str,
-                      at: str) -> None:
-    """Upsert the next day's forecasts by place and date, and the forecast model's row."""
+def publish_forecasts(model: PipelineModel, split: DataFrame, location: str, out: str, run_id: str, at: str) -> None:
+    """Save the forecaster, upsert the next day's forecasts by place and date, and the model's row."""
+    model.write().overwrite().save(location)
     catalog.upsert_view(se.forecast_next_day(model, split), f"{out}/forecasts", ["place", "date"], run_id, at)
-    report = se.regression_report(model, split)
-    metrics = report.unpivot([], report.columns, "metric", "value")
-    catalog.upsert_view(model_row("daily_forecast", parameters, metrics), f"{out}/models", ["model"], run_id, at)
+    report = se.regression_report(model, split).select("rmse", "mae", "r2", "mae_naive_lastweek")
+    row = _metrics(report.unpivot([], report.columns, "metric", "value"))
+    _publish_model(row.withColumn("name", F.lit("daily_forecast_lr")), location, out, run_id, at)
 
 
 def publish_statistics(curated: DataFrame, out: str, run_id: str, at: str) -> None:

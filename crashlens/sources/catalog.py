@@ -5,6 +5,7 @@ The catalog entries are external: dropping them never touches the data.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.schemas import CURATED_SCHEMA, RAW_COLUMNS
-from crashlens.session import checkpointed
 
 
 def _ddl_columns(schema) -> str:
@@ -96,24 +96,47 @@ def split_place(df: DataFrame, col: str = "place") -> DataFrame:
     }).drop(col)
 
 
+def read_view(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a result table."""
+    return spark.read.parquet(f"{path}/versions/{_current(spark, path)[1]}")
+
+
 def replace_view(df: DataFrame, path: str, run_id: str, at: str) -> None:
     """Replace a result table with a snapshot stamped with the run and time."""
-    _stamped(df, run_id, at).write.mode("overwrite").parquet(path)
+    _write_version(_stamped(df, run_id, at), path)
 
 
 def upsert_view(df: DataFrame, path: str, keys: Sequence[str], run_id: str, at: str) -> None:
-    """Merge rows into a result table by key, stamped with the run and time (see :func:`merge_rows`).
+    """Merge rows into a result table by key, stamped with the run and time (see :func:`merge_rows`)."""
+    rows = _stamped(df, run_id, at)
+    if _current(df.sparkSession, path)[0]:
+        rows = merge_rows(read_view(df.sparkSession, path), rows, keys)
+    _write_version(rows, path)
 
-    The merged table is complete in the checkpoint folder before the old one
-    is overwritten.
-    """
-    merged = _stamped(df, run_id, at)
+
+def _current(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and name of the table's newest complete version; 0 and None without any."""
     try:
-        merged = merge_rows(df.sparkSession.read.parquet(path), merged, keys)
+        written = spark.read.schema("number long, version string").parquet(f"{path}/current")
+        row = written.agg(F.max(F.struct("number", "version")).alias("newest")).first()["newest"]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    checkpointed(merged).write.mode("overwrite").parquet(path)
+        row = None
+    return tuple(row) if row else (0, None)
+
+
+def _write_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new version of the table, then name it the current one.
+
+    Readers see the version before until the last step, which adds one row
+    to the list of versions.  So a write that fails changes nothing.
+    """
+    version = uuid.uuid4().hex
+    df.write.parquet(f"{path}/versions/{version}")
+    number = _current(df.sparkSession, path)[0] + 1
+    name = df.sparkSession.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(version).alias("version"))
+    name.write.mode("append").parquet(f"{path}/current")
 
 
 def merge_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -86,19 +86,38 @@ def test_fields_of_the_wrong_type_are_null(spark):
     assert len(rows) == 5
 
 
+def test_reports_with_a_repeated_field_keep_the_others(spark):
+    # Made-up document.
+    body = '{"report_id": "R1", "severity": 2, "notes": "old", "road": {"city": "A"}, "notes": "new"}'
+    row = dc.typed_reports(spark.createDataFrame([(1, body)], "doc_id int, body string")).first()
+    assert (row["report_id"], row["severity"], row["notes"], row["road"]["city"]) == ("R1", 2, "new", "A")
+
+
 def test_upsert_keeps_other_rows_and_columns(spark):
     path = tempfile.mkdtemp(prefix="crashlens-upsert-") + "/table"
     first = spark.createDataFrame([("a", 1, "x"), (None, 2, "y")], "k string, n int, note string")
     second = spark.createDataFrame([("a", None, 0.5), (None, 7, None), ("b", 3, 1.5)], "k string, n int, share double")
     catalog.upsert_view(first, path, ["k"], "run-1", "2026-07-01 00:00:00")
     catalog.upsert_view(second, path, ["k"], "run-2", "2026-07-02 00:00:00")
-    rows = {r["k"]: r for r in spark.read.parquet(path).collect()}
+    rows = {r["k"]: r for r in catalog.read_view(spark, path).collect()}
     assert {k: (r["n"], r["note"], r["share"]) for k, r in rows.items()} == {
         "a": (None, "x", 0.5), None: (7, "y", None), "b": (3, None, 1.5)}
     assert {r["run_id"] for r in rows.values()} == {"run-2"}
     third = spark.createDataFrame([("c", 9)], "k string, n int")
     catalog.upsert_view(third, path, ["k"], "run-3", "2026-07-03 00:00:00")
-    assert spark.read.parquet(path).where("run_id = 'run-2'").count() == 3
+    assert catalog.read_view(spark, path).where("run_id = 'run-2'").count() == 3
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark):
+    path = tempfile.mkdtemp(prefix="crashlens-versions-") + "/table"
+    catalog.replace_view(spark.range(3), path, "run-1", "2026-07-01 00:00:00")
+    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).alias("id"))
+    for write in (catalog.replace_view, lambda df, p, *run: catalog.upsert_view(df, p, ["id"], *run)):
+        with pytest.raises(Exception, match="lost"):
+            write(failing, path, "run-2", "2026-07-02 00:00:00")
+        assert sorted(r["id"] for r in catalog.read_view(spark, path).collect()) == [0, 1, 2]
+    catalog.replace_view(spark.range(5), path, "run-3", "2026-07-03 00:00:00")
+    assert {(r["id"], r["run_id"]) for r in catalog.read_view(spark, path).collect()} == {(i, "run-3") for i in range(5)}
 
 
 def test_csv_rows_do_not_depend_on_the_columns_read(spark):
