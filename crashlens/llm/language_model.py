@@ -24,6 +24,7 @@ from crashlens.session import local_path, work_path
 _SHARD_BYTES = 16 << 20  # training text for each hash range; sets how much one task merges
 _CHUNK_BYTES = 2 << 20  # text that a worker turns into numbers at once
 _ID_RANGE = 1 << 20  # word ids whose statistics one file holds
+_MAPPED_FILES = 8192  # files that a worker maps at the same time; systems allow some 65,000
 _END = np.uint64(0)  # hash of the token that ends every text
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _PACKED = "part long, keys binary, counts binary"
@@ -93,7 +94,7 @@ def _save(folder: str, name: str, part: int, array: np.ndarray) -> None:
     os.replace(draft, f"{folder}/{name}-{part}.npy")
 
 
-@lru_cache(None)
+@lru_cache(_MAPPED_FILES)
 def _mapped(folder: str, name: str, part: int) -> np.ndarray:
     path = f"{folder}/{name}-{part}.npy"
     return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)

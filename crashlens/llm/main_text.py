@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,9 +50,8 @@ def _restyled(root: Node, rng: random.Random) -> tuple[Node, set[int]] | None:
     blocks = [m.node for m in walk(main) if any(isinstance(p, str) and p.strip() for p in m.node.parts)]
     words = " ".join(p for b in blocks for p in b.parts if isinstance(p, str)).split()
     # Articles of every length, short ones too.
-    blocks = copy.deepcopy(blocks[: rng.choice([1, 2, 4, len(blocks), len(blocks)])])
-    for b in blocks:
-        b.parts = [p for p in b.parts if isinstance(p, str)]
+    blocks = blocks[: rng.choice([1, 2, 4, len(blocks), len(blocks)])]
+    blocks = [Node(b.tag, set(b.marks), [p for p in b.parts if isinstance(p, str)], b.link_chars) for b in blocks]
 
     def some(n: int) -> str:
         at = rng.randrange(max(1, len(words) - n))

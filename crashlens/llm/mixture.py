@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.storage import stored
 from crashlens.llm.text import SPACE_RUN, pinned, row_id, row_key, text_hash, words
 
-# Primes above any number of blocks: multiplying by one permutes a smaller range.
-_STEPS = [2147483647, 2147483629, 2147483587, 2147483579]
+_SWAPS = 24  # rounds of the block permutation
 _DRAWS = 4096  # draws made by one task row
 
 
@@ -78,15 +77,27 @@ def lay_out(sized: DataFrame) -> DataFrame:
     )
 
 
-def _step(number: Column, seed: int) -> Column:
-    return F.get(F.array(*(F.lit(s) for s in _STEPS)), F.pmod(F.xxhash64(F.lit(seed), number), F.lit(4)).cast("int"))
+def _shuffled(index: Column, size: Column, key: Column) -> Column:
+    """The place of ``index`` in a pseudorandom permutation of 0 to ``size`` - 1 that ``key`` chooses.
+
+    Every round pairs the numbers up by a random sum and swaps a random half
+    of the pairs, so no two numbers ever meet at one place.
+    """
+
+    def swap(at: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - at, size)
+        swapped = F.xxhash64(key, turn, F.greatest(at, partner)).bitwiseAND(1) == 1
+        return F.when(swapped, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index, swap)
 
 
 def draw_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """The blocks of the mixture: ``number`` (of the source), ``block``, ``turn``, ``shard``, ``slot``.
+    """The blocks of the mixture: ``number`` (of the source), ``block``, ``turn``, ``words``, ``shard``, ``slot``.
 
-    A source is drawn as often as blocks of its mean size fill its target, so
-    one whose last block is short, or its only one, gets its share too.  Each draw lands in
+    A source is drawn as often as blocks of its mean size fill its target; of
+    the last block it gives only the ``words`` that are still missing, so a
+    target below one block is met too.  Each draw lands in
     a random output shard, so the source counts of a shard are multinomial
     with the target shares, while every source's total is exact.  Draw i
     takes the block at place i of the source's own pseudorandom permutation,
@@ -98,7 +109,8 @@ def draw_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
     shards = sources.agg(F.greatest(F.lit(1), F.ceil(F.sum("target") / (block_words * shard_blocks))).alias("shards"))
     draws = (
         sources.withColumn("blocks", blocks)
-        .withColumn("draws", F.round(filling).cast("long"))
+        .withColumn("filling", filling)
+        .withColumn("draws", F.ceil("filling"))
         .where(F.col("draws") > 0)
         .join(F.broadcast(shards))
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("draws") - 1) / _DRAWS))).alias("part"))
@@ -110,13 +122,15 @@ def draw_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
             ).alias("draw"),
         )
     )
-    turned = F.pmod(F.xxhash64(F.lit(seed), "number"), F.col("blocks"))
-    block = (F.col("draw") % F.col("blocks") * _step(F.col("number"), seed) + turned) % F.col("blocks")
+    mean = F.col("source_size") / F.col("blocks")
+    left = F.col("filling") - F.col("draw")  # in blocks of mean size
+    missing = F.when(left >= 1, block_words).otherwise(F.round(left * mean)).cast("long")
     random = F.xxhash64(F.lit(seed), "number", "draw")
     return draws.select(
         "number",
-        block.alias("block"),
+        _shuffled(F.col("draw") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "number")).alias("block"),
         F.floor(F.col("draw") / F.col("blocks")).alias("turn"),
+        missing.alias("words"),
         F.pmod(random, F.col("shards")).alias("shard"),
         F.xxhash64(F.lit(seed + 1), "number", "draw").alias("slot"),
     )
@@ -135,7 +149,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     ``turn`` in which its source is used, and the output ``shard`` and
     ``slot``, which order the mixture.
 
-    Each source's words come within one and a half blocks of its target, and no
+    Each source's words come within one block of its target, and no
     word is taken more than ``max_repeats`` times.  Equal inputs give equal mixtures.
     A null text has no words; a null source is a source of its own; repeated
     rows are laid out one after the other.  Texts are read once for sizes.
@@ -170,9 +184,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int
     pieces = segments.join(draws, ["number", "block"]).select(
         "number", "bucket", "place",
         (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("first"),
-        (F.least(end, (F.col("block") + 1) * block_words) - F.col("start")).alias("last"),
+        (F.least(end, F.col("block") * block_words + F.col("words")) - F.col("start")).alias("last"),
         "turn", "shard", "slot",
-    )
+    ).where(F.col("last") > F.col("first"))
     return laid, pieces
 
 
@@ -183,6 +197,48 @@ def words_taken(laid: DataFrame, pieces: DataFrame) -> DataFrame:
     return laid.join(taken, place, "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
+def _with_spaced_words(taken: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``taken`` with the row ``doc`` of each document and its words, each with the white space before it.
+
+    Repeated rows have a place each but meet every copy's text, so one text stands for all.
+    """
+    texts = docs.select(F.struct("*").alias("doc"), *row_key(F.col(doc_id), F.col(text))).dropDuplicates(
+        ["row_id", "row_hash"]
+    )
+    spaced = F.regexp_extract_all(F.col(f"doc.{text}"), F.lit(f"(?:{SPACE_RUN})?[^\\x20\\x09-\\x0D]+"), F.lit(0))
+    return pinned(taken.join(texts, ["row_id", "row_hash"]), spaced=F.when(~F.col("whole"), spaced))
+
+
+def _words_between(piece: Column) -> Column:
+    return F.array_join(
+        F.slice("spaced", (piece["first"] + 1).cast("int"), (piece["last"] - piece["first"]).cast("int")), "")
+
+
+def mixed_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The mixture as blocks of words for training: ``shard``, ``slot``, ``source`` and ``text``.
+
+    Each row is a drawn block; ``slot`` orders the blocks of an output shard
+    at random.  A block's text runs on through its documents, an empty line
+    between them.
+    """
+    laid, pieces = mix(docs, doc_id=doc_id, text=text, **options)
+    place = ["number", "bucket", "place"]
+    taken = (
+        pieces.groupBy(*place).agg(F.collect_list(F.struct("first", "last", "turn", "shard", "slot")).alias("ranges"))
+        .join(laid, place)
+        .select(*place, "source", row_id(F.col("doc_id")), F.col("text_hash").alias("row_hash"), "ranges",
+                F.lit(False).alias("whole"))
+    )
+    cut = F.transform("ranges", lambda r: F.struct(r["shard"].alias("shard"), r["slot"].alias("slot"),
+                                                   r["turn"].alias("turn"), _words_between(r).alias("words")))
+    words = _with_spaced_words(taken, docs, doc_id, text).select(*place, "source", F.inline(cut))
+    # A block holds a bounded number of words, so this list is short.
+    in_order = F.array_sort(F.collect_list(F.struct("bucket", "place", "words")))
+    return words.groupBy("number", "shard", "slot", "turn").agg(F.first("source").alias("source"), in_order.alias("parts")).select(
+        "shard", "slot", "source", F.array_join(F.transform("parts", lambda p: F.btrim(p["words"])), "\n\n").alias("text")
+    )
+
+
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The mixture as rows of ``docs``: each document once for every turn that takes words of it.
 
@@ -199,17 +255,9 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .join(laid, place)
         .select(row_id(F.col("doc_id")), F.col("text_hash").alias("row_hash"), "bucket", "place", "turn", "ranges",
                 (F.col("taken") == F.col("size")).alias("whole"))
-        # Repeated rows have a place each but meet every copy's text, so one text stands for all.
-    )
-    texts = docs.select(F.struct("*").alias("doc"), *row_key(F.col(doc_id), F.col(text))).dropDuplicates(
-        ["row_id", "row_hash"]
-    )
-    spaced = F.regexp_extract_all(F.col(f"doc.{text}"), F.lit(f"(?:{SPACE_RUN})?[^\\x20\\x09-\\x0D]+"), F.lit(0))
-    joined = pinned(taken.join(texts, ["row_id", "row_hash"]), spaced=F.when(~F.col("whole"), spaced))
-    parts = F.transform(
-        "ranges", lambda r: F.array_join(F.slice("spaced", (r["first"] + 1).cast("int"),
-                                                 (r["last"] - r["first"]).cast("int")), "")
     )
+    joined = _with_spaced_words(taken, docs, doc_id, text)
+    parts = F.transform("ranges", _words_between)
     return joined.withColumn(
         "doc", F.col("doc").withField(text, F.when(F.col("whole"), F.col(f"doc.{text}")).otherwise(
             F.array_join(parts, "")))

@@ -83,7 +83,10 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without long byte strings that occur more than once."""
     cut = repeated_passages.remove_repeated_passages(_table(spark, base_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("kept_text").alias("text"),
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

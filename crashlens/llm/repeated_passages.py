@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from functools import cmp_to_key, reduce
 
 import numpy as np
@@ -16,18 +17,24 @@ from crashlens.llm.text import row_key
 
 CROWD = 256  # passages around one anchor that are still sorted together
 PIECES = (16, 1)  # windows in the pieces that busy anchors are settled by, first and then
+_DIGEST_BYTES = 16
 _KEY = ["row_id", "row_hash"]
 _KEY_TYPE = "row_id string, row_hash long"
 
 
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Cryptographic digests of substrings, which only equal bytes share."""
+    found = [blake2b(data[i:j], digest_size=_DIGEST_BYTES).digest() for i, j in zip(starts.tolist(), ends.tolist())]
+    return pa.array(found, pa.binary())
+
+
 def _anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows of ``length`` bytes that share an anchor.
 
     A window's anchor is its substring of half the length with the smallest
     hash, the first on ties.  It depends on the window's bytes alone, so
     equal windows have equal anchors at equal places.  Returns first and last
-    window start, anchor position, and hashes of the anchor and of all bytes
-    of the run.
+    window start, anchor position and hash of the anchor.
     """
     part = length // 2
     prefixes = prefix_hashes(data)
@@ -43,7 +50,7 @@ def _anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     first = np.concatenate(([0], changes))
     last = np.concatenate((changes, [len(lowest)])) - 1
     anchor = lowest[first]
-    return first, last, anchor, hashes[anchor], substring_hashes(prefixes, first, last + length)
+    return first, last, anchor, hashes[anchor]
 
 
 def _find_runs(docs: DataFrame, length: int) -> DataFrame:
@@ -52,17 +59,17 @@ def _find_runs(docs: DataFrame, length: int) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch.column(2)):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                data = (text.as_py() or "").encode()
                 if len(data) >= length:
-                    first, last, anchor, gram, content = _anchored_runs(data, length)
+                    first, last, anchor, gram = _anchored_runs(np.frombuffer(data, np.uint8), length)
                     same = pa.array(np.zeros(len(first), np.int32))
                     numbers = (pa.array(x.astype(np.int32)) for x in (first, last, anchor))
-                    hashes = (pa.array(x.view(np.int64)) for x in (gram, content))
                     key = (batch.column(c).slice(row, 1).take(same) for c in (0, 1))
-                    yield pa.RecordBatch.from_arrays([*key, *numbers, *hashes], names)
+                    content = _digests(data, first, last + length)
+                    yield pa.RecordBatch.from_arrays([*key, *numbers, pa.array(gram.view(np.int64)), content], names)
 
     return docs.select(*_KEY, "text").mapInArrow(
-        runs, f"{_KEY_TYPE}, first int, last int, anchor int, gram long, content long"
+        runs, f"{_KEY_TYPE}, first int, last int, anchor int, gram long, content binary"
     )
 
 
@@ -144,7 +151,7 @@ def _sorted_repeats(passages: DataFrame, length: int) -> DataFrame:
 def _split_runs(passages: DataFrame, width: int, length: int) -> DataFrame:
     """The runs cut into pieces of up to ``width`` windows at equal distances from the anchor.
 
-    ``core`` is the hash of the bytes that all windows of a full piece share,
+    ``core`` is the digest of the bytes that all windows of a full piece share,
     ``whole`` that of all its bytes.
     """
     columns = ["gram", "copies", *_KEY, "first", "last", "anchor", "bytes", "piece", "core", "whole"]
@@ -157,26 +164,26 @@ def _split_runs(passages: DataFrame, width: int, length: int) -> DataFrame:
                 piece = np.arange((first - anchor) // width, (last - anchor) // width + 1)
                 low, high = anchor + piece * width - first, anchor + (piece + 1) * width - 1 - first
                 starts, ends = np.maximum(low, 0), np.minimum(high, last - first) + length
-                raw = np.frombuffer(data, np.uint8)
-                core = substring_hashes(prefix_hashes(raw), high, low + length).view(np.int64)
-                whole = substring_hashes(prefix_hashes(raw, 1), starts, ends, 1).view(np.int64)
+                core = _digests(data, high, low + length)
+                whole = _digests(data, starts, ends)
                 key = (run["gram"], run["copies"], run["row_id"], run["row_hash"])
-                for p, i, j, c, w in zip(*(x.tolist() for x in (piece, starts, ends, core, whole))):
+                columns_of = (x.tolist() for x in (piece, starts, ends))
+                for p, i, j, c, w in zip(*columns_of, core.to_pylist(), whole.to_pylist()):
                     rows.append((*key, first + i, first + j - length, anchor, data[i:j], p, c, w))
             types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(),
-                     pa.int64(), pa.int64(), pa.int64())
+                     pa.int64(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)], columns
             )
 
     return passages.select(*columns[:-3]).mapInArrow(
         pieces, f"gram long, copies long, {_KEY_TYPE}, first int, last int, anchor int, bytes binary, piece long, "
-                "core long, whole long"
+                "core binary, whole binary"
     )
 
 
 def _counted_repeats(passages: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with any number of passages, by counting pieces of runs with equal hashes.
+    """The same for anchors with any number of passages, by counting pieces of runs with equal digests.
 
     A piece found twice is repeated as a whole.  Pieces that share their core
     but differ at the ends are split again, down to single windows; one of
@@ -209,15 +216,16 @@ def _counted_repeats(passages: DataFrame, length: int) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
                              text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the ``kept`` bytes and the ``kept_text`` of every document.
 
     A byte goes if a string of ``length`` bytes covers it that also starts
     anywhere else, in the same document or another.  Overlaps count, and all
     strings are judged on the input.  ``n_spans`` counts the separate gaps.
+    ``kept_text`` leaves out characters of which only a part is kept.
 
     Windows are grouped into runs by anchors that depend on their bytes
     alone, so only runs with a common anchor can hold equal windows.  Runs
-    that are equal as a whole are found by their hashes.  Of the others with
+    that are equal as a whole are found by cryptographic digests.  Of the others with
     a common anchor one passage each is fetched and sorted by the bytes after
     and before the anchor; neighbours in that order show how far each passage
     repeats.  Anchors with more than ``CROWD`` different passages are settled
@@ -260,7 +268,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "
 
 
 def _cut(docs: DataFrame) -> DataFrame:
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_text"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,11 +282,11 @@ def _cut(docs: DataFrame) -> DataFrame:
                         gaps += 1
                     done = max(done, span["end"])
                 kept = b"".join([*kept, data[done:]])
-                rows.append((len(data), len(data) - len(kept), gaps, kept))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                rows.append((len(data), len(data) - len(kept), gaps, kept, kept.decode(errors="ignore")))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types))], names
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, types))], names
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string")

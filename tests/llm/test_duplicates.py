@@ -3,8 +3,10 @@
 import collections
 import hashlib
 import itertools
+import os
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from llm.rows import DOCS, documents, ordered
@@ -69,10 +71,22 @@ def test_repeated_passages(spark, monkeypatch, crowd):
                 gone.update(range(i, i + length))
         spans = sum(i - 1 not in gone for i in gone)
         want.append((doc_id, len(d), len(gone), spans, bytes(b for i, b in enumerate(d) if i not in gone)))
-    got = [(*r[:4], bytes(r[4])) for r in repeated_passages.remove_repeated_passages(documents(spark), length).collect()]
+    rows = repeated_passages.remove_repeated_passages(documents(spark), length).collect()
+    got = [(*r[:4], bytes(r[4])) for r in rows]
+    assert all(r.kept_text == bytes(r.kept).decode(errors="ignore") for r in rows)
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_colliding_hashes_never_hide_a_difference(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "prefix_hashes", lambda data: np.zeros(len(data) + 1, np.uint64))
+    texts = [b"abcdef", b"abcxef", b"abcdeg", b"", b"b", b"abcdef"]
+    side = repeated_passages._Side(texts)
+    for a, b in itertools.product(range(len(texts)), repeat=2):
+        assert side.common(a, b) == len(os.path.commonprefix([texts[a], texts[b]]))
+        if a != b:
+            assert side.common_with_all(a)[b] == side.common(a, b)
+
+
 def test_fingerprint_by_single_bits():
     words = _lower(DOCS[6][1]).split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]

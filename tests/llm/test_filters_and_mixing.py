@@ -110,6 +110,36 @@ def test_small_sources_get_their_repeats(spark):
     assert {s: taken[s] for s in "abce"} == {"a": 126, "b": 300, "c": 900, "e": 0}
 
 
+def test_targets_below_a_block_are_met(spark):
+    sizes = {"a": 500, "b": 30000}
+    docs = documents(spark, [(i, " ".join(["w"] * n), "en", s) for i, (s, n) in enumerate(sizes.items())])
+    taken = {r.source: r for r in mixture.words_taken(*mixture.mix(docs, weights=(1, 304))).collect()}
+    assert taken["a"].target == 100 and abs(taken["a"].taken - 100) <= 1
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 300])
+def test_blocks_are_shuffled_without_repeats(spark, size):
+    numbers = spark.range(size)
+    orders = [[r[0] for r in numbers.select(mixture._shuffled(F.col("id"), F.lit(size), F.lit(key))).collect()]
+              for key in (1, 2)]
+    assert all(sorted(o) == list(range(size)) for o in orders)
+    assert size < 300 or orders[0] != orders[1] and len({b - a for a, b in zip(orders[0], orders[0][1:])}) > 100
+
+
+def test_blocks_by_shard_follow_the_weights(spark):
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{i}x{n}" for n in range(90)), "en", "ab"[i % 2]) for i in range(400)]
+    options = {"weights": (1, 3), "block_words": 16, "shard_blocks": 256}
+    blocks = mixture.mixed_blocks(documents(spark, rows), **options).collect()
+    laid, pieces = mixture.mix(documents(spark, rows), **options)
+    assert sum(len(b.text.split()) for b in blocks) == mixture.words_taken(laid, pieces).agg(F.sum("taken")).first()[0]
+    assert len({b.slot for b in blocks}) == len(blocks) and all(len(b.text.split()) <= 16 for b in blocks)
+    known = {w for _, text, *_ in rows for w in text.split()}
+    assert all(w in known and w[0] == b.source for b in blocks for w in b.text.split())
+    for shard in {b.shard for b in blocks}:
+        share = [b.source == "b" for b in blocks if b.shard == shard]
+        assert len(share) > 150 and abs(sum(share) / len(share) - 0.75) < 0.12
+
+
 def test_odd_and_empty_tables(spark):
     assert mixture.words_taken(*mixture.mix(documents(spark))).count() == len(DOCS)
     assert mixture.words_taken(*mixture.mix(documents(spark, []))).count() == 0

@@ -1,6 +1,9 @@
 """The language model, byte-level BPE, main texts and the whole pipeline."""
 
+import collections
+import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -42,6 +45,51 @@ def test_probabilities_sum_to_one(spark):
     assert len(scores) == len(DOCS) and all(np.isfinite(r.score) for r in scores)
 
 
+def _direct_log_probability(tokens, training):
+    """Interpolated modified Kneser-Ney written down from its formulas, on counters."""
+    pairs = collections.Counter(p for t in training for p in zip(["<start>", *t], t))
+    uses = collections.Counter(v for t in training for v in ["<start>", *t[:-1]])
+    before = collections.Counter(w for _, w in pairs)
+    words = {w for t in training for w in t}
+
+    def discounts(counts):
+        n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
+        out = []
+        for k in (1, 2, 3):
+            d = k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] if n[0] and n[k - 1] else 0
+            out.append(d if 0 < d < k else k / 2)
+        return lambda c: out[min(c, 3) - 1] if c else 0
+
+    pair_discount, word_discount = discounts(pairs.values()), discounts(before.values())
+
+    def alone(w):
+        spare = sum(word_discount(c) for c in before.values()) / len(pairs)
+        return (before[w] - word_discount(before[w])) / len(pairs) + spare / (len(words) + 1)
+
+    total = 0
+    for v, w in zip(["<start>", *tokens], tokens):
+        p = alone(w)
+        if uses[v]:
+            held_back = sum(pair_discount(c) for (a, _), c in pairs.items() if a == v)
+            p = (pairs[v, w] - pair_discount(pairs[v, w]) + held_back * p) / uses[v]
+        total += math.log10(p)
+    return total
+
+
+def test_scores_equal_a_direct_calculation(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", range(8, 0, -1), k=rng.randrange(12))) for _ in range(60)]
+    model = language_model.train(documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]))
+    training = [[*t.split(), "<end>"] for t in texts]
+    counts = collections.Counter(w for t in training for w in t)
+    unseen = ["a b zz a", "zz", "", "H a  B\nc", "h h h h"]
+    for r in language_model.score(documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts + unseen)]), model).collect():
+        tokens = [*(texts + unseen)[r.doc_id].lower().split(), "<end>"]
+        base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in tokens)
+        assert r.base_score == pytest.approx(base) and r.n_known == sum(w in counts for w in tokens)
+        assert r.score == pytest.approx(_direct_log_probability(tokens, training))
+
+
 def test_model_without_texts(spark):
     model = language_model.train(documents(spark, []))
     assert all(r.n_known == 0 and np.isfinite(r.score) for r in language_model.score(documents(spark), model).collect())
@@ -74,6 +122,14 @@ def test_main_text_without_its_surroundings(spark):
     assert main_text.train(pages.where("page_id > 100")) is None
 
 
+def test_deeply_nested_pages(spark):
+    # Made-up page: text in 5,000 elements, one inside the other.
+    nested = "<article>A sentence of the article, with a comma.<div>" + "<div>x" * 5000 + "</article>"
+    pages = spark.createDataFrame([(i, nested) for i in range(3)], "page_id long, html string")
+    got = main_text.extract(pages, main_text.train(pages, examples=3, variants=2, trees=2)).collect()
+    assert len(got) == 3
+
+
 @pytest.mark.parametrize("unseen", [
     "<select><option>A<option>B</select>",
     "<select><optgroup label=x><option>A<optgroup label=y><option>B</select>",
