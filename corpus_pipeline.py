@@ -20,11 +20,15 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality rules keep; cutoffs are proven on the labelled ones per language."""
-    measured = quality.measure_texts(docs).withColumn("stratum", F.col("doc.lang"))
-    figures = checkpointed(measured.select("doc.doc_id", "stratum", *quality.MEASURES))
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+
+    def measured(texts: DataFrame) -> DataFrame:
+        return quality.measure_texts(texts).withColumn("stratum", F.col("doc.lang"))
+
+    known = measured(docs.join(labels, "doc_id", "left_semi").select("doc_id", "lang", "text"))
+    figures = checkpointed(known.select("doc.doc_id", "stratum", *quality.MEASURES))
     cutoffs = quality.choose_cutoffs(quality.labelled(figures, labels))
-    return quality.apply_rules(measured, cutoffs).where("kept").select("doc.*")
+    return quality.apply_rules(measured(docs), cutoffs).where("kept").select("doc.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,9 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of each document."""
+    """``doc_id`` and the token ``ids`` of each document, decoded again to prove them right."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return byte_bpe.encode_texts(docs, byte_bpe.read_vocabulary(spark, path))
+    return byte_bpe.encode_texts(docs, byte_bpe.read_vocabulary(spark, path), verify=True)
 
 
 def _with_text(docs: DataFrame) -> DataFrame:

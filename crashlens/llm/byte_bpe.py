@@ -116,10 +116,13 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text",
+                 verify: bool = False) -> DataFrame:
     """``doc_id`` with the token ``ids`` of each whole text; a null or empty text has none.
 
     Each row is encoded on its own, so repeated rows give repeated results.
+    With ``verify``, every text is decoded again, and the job fails unless
+    that gives the same bytes.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
         for batch in batches:
             at, ids = 0, []
             for row, value in enumerate(batch.column(1)):
-                ids.append(np.array(codec.encode(value.as_py() or ""), np.int32))
+                whole = value.as_py() or ""
+                found = codec.encode(whole)
+                if verify and codec.decode(found) != whole.encode():
+                    raise ValueError(f"decoding document {batch.column(0)[row]} does not give its text")
+                ids.append(np.array(found, np.int32))
                 if len(ids) == _ROWS_AT_ONCE or len(ids[-1]) > _IDS_AT_ONCE or row + 1 == batch.num_rows:
                     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
@@ -138,6 +145,23 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
     return docs.select(doc_id, text).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
+def decode_tokens(tokens: DataFrame, ranks: bytes, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """``doc_id`` with the ``text`` that the token ids of each row stand for.
+
+    Null or missing ids give an empty text.  Ids that stop within a character
+    give the replacement character there.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks)
+        for batch in batches:
+            texts = [codec.decode(x.as_py() or []).decode(errors="replace") for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    kind = tokens.schema[doc_id].dataType.simpleString()
+    return tokens.select(doc_id, ids).mapInArrow(decode, f"doc_id {kind}, text string")
+
+
 def round_trips(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, the number of tokens and digests of the ids and of the decoded bytes.
 

@@ -1,6 +1,7 @@
 """The language model, byte-level BPE, main texts and the whole pipeline."""
 
 import collections
+import hashlib
 import math
 import os
 import random
@@ -26,6 +27,14 @@ def test_encoding_equals_the_public_encoder(spark):
     rows = byte_bpe.encode_texts(documents(spark), ranks).collect()
     assert sorted(len(r.ids) for r in rows) == sorted(len(public.encode_ordinary(d[1] or "")) for d in DOCS)
     assert byte_bpe.encode_texts(documents(spark, []), ranks).count() == 0
+    tokens = byte_bpe.encode_texts(documents(spark), ranks, verify=True)
+    texts = [r.text for r in byte_bpe.decode_tokens(tokens, ranks).collect()]
+    assert sorted(texts) == sorted(d[1] or "" for d in DOCS)
+    trips = byte_bpe.round_trips(documents(spark), ranks).collect()
+    for r, (doc_id, text, *_) in zip(trips, DOCS):
+        ids = public.encode_ordinary(text or "")
+        digests = [hashlib.sha256(b).hexdigest() for b in (",".join(map(str, ids)).encode(), (text or "").encode())]
+        assert tuple(r) == (doc_id, len(ids), *digests)
 
 
 def test_probabilities_sum_to_one(spark):
