@@ -159,31 +159,40 @@ def replay_watermark(scored: DataFrame, start: Column, every_seconds: int = 60,
     return tagged.join(wm, "batch_id", "left")
 
 
-def window_risk(rows: DataFrame, window: str = "1 minute", threshold: float = HIGH_RISK) -> DataFrame:
+def window_risk(rows: DataFrame, window: str = "1 minute", threshold: float = HIGH_RISK,
+                last_trigger: bool = False) -> DataFrame:
     """Per state and tumbling event-time window: events, mean risk (2
-    decimals), maximum risk and events at or above the threshold."""
+    decimals), maximum risk and events at or above the threshold; with
+    ``last_trigger``, also the ``batch_id`` of the last trigger that added a row."""
     g = rows.groupBy("state", F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("events"),
         F.avg("risk_score").alias("avg_risk"),
         F.max("risk_score").alias("max_risk"),
         F.count(F.when(F.col("risk_score") >= threshold, 1)).alias("high_risk_events"),
+        *([F.max("batch_id").alias("batch_id")] if last_trigger else []),
     )
     return g.select(
         "state", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events",
         F.round("avg_risk", 2).alias("avg_risk"), F.col("max_risk").cast("double"), "high_risk_events",
+        *(["batch_id"] if last_trigger else []),
     )
 
 
+def kept_rows(scored: DataFrame, start: Column, window: str = "1 minute", every_seconds: int = 60,
+              delay_seconds: int = 120, lag: int = 0, messages: DataFrame | None = None) -> DataFrame:
+    """The rows of a replayed stream that are not late: those whose window ends
+    after the watermark that judges them (see :func:`replay_watermark`)."""
+    tagged = replay_watermark(scored, start, every_seconds, delay_seconds, lag, messages)
+    w_end = F.window("event_time", window)["end"]
+    return tagged.where(F.col("watermark").isNull() | (w_end > F.col("watermark")))
+
+
 def replay_window_risk(scored: DataFrame, start: Column, window: str = "1 minute", every_seconds: int = 60,
                        delay_seconds: int = 120, threshold: float = HIGH_RISK, lag: int = 0,
                        messages: DataFrame | None = None) -> DataFrame:
     """Final windowed risk of a stream replayed in triggers of
-    ``every_seconds`` of arrival time: rows whose window ended at or before
-    the watermark that judges them (see :func:`replay_watermark`) are late and
-    dropped, as the stream drops them."""
-    tagged = replay_watermark(scored, start, every_seconds, delay_seconds, lag, messages)
-    w_end = F.window("event_time", window)["end"]
-    kept = tagged.where(F.col("watermark").isNull() | (w_end > F.col("watermark")))
+    ``every_seconds`` of arrival time, without late rows (see :func:`kept_rows`)."""
+    kept = kept_rows(scored, start, window, every_seconds, delay_seconds, lag, messages)
     return window_risk(kept, window, threshold)
 
 

@@ -7,6 +7,8 @@ against the watermark of the batch before, as Spark's stateful operators do.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from crashlens.operators import weather_obs as wo
 from crashlens.plans.incidents import accident_records
 from crashlens.session import work_path
 from crashlens.sources.tables import read_table
-from crashlens.streaming import pipeline, sinks
+from crashlens.streaming import pipeline, sinks, upkeep
 
 REPLAY_NOW = "2026-07-01 23:30:00"
 STREAM_START = "2026-07-01 12:00:00"
@@ -131,6 +133,26 @@ def live_event_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_live_events(spark, path).select("kafka_partition", "msg_offset", "ingested_at")
 
 
+def live_windows_table(spark: SparkSession, base_dir: str, path: str | None = None) -> str:
+    """Write the live windows, each in the trigger that changed it last, and return their location."""
+    kept = ev.kept_rows(scored_events(spark, base_dir), _instant(STREAM_START), lag=1, messages=messages(spark, base_dir))
+    out = path or work_path(spark, "live-windows")
+    sinks.write_windows(ev.window_risk(kept, last_trigger=True), out)
+    return out
+
+
+def live_table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the files of the live tables' closed dates, and count rows and files of every date."""
+    today = date.fromisoformat(RETENTION_NOW[:10])
+    tables = [
+        ("live_events", live_events_table(spark, base_dir), sinks.LIVE_EVENTS_SCHEMA, "ingest_date"),
+        ("live_windows", live_windows_table(spark, base_dir), sinks.LIVE_WINDOWS_SCHEMA, "window_date"),
+    ]
+    merged = [upkeep.merge_closed_dates(spark, path, schema, day, today).select(F.lit(name).alias("table_name"), "*")
+              for name, path, schema, day in tables]
+    return merged[0].union(merged[1])
+
+
 # ---------------------------------------------------------------- weather
 
 def weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:

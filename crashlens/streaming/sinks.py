@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from crashlens.operators.events import retain
 from crashlens.session import checkpointed
+from crashlens.streaming.upkeep import forget_copy, read_live_table
 
 LIVE_EVENTS_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
@@ -42,6 +43,20 @@ LIVE_EVENTS_SCHEMA = T.StructType([
 ])
 
 
+LIVE_WINDOWS_SCHEMA = T.StructType([
+    T.StructField("state", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("avg_risk", T.DoubleType()),
+    T.StructField("max_risk", T.DoubleType()),
+    T.StructField("high_risk_events", T.LongType()),
+    T.StructField("window_date", T.DateType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def checkpoint_run(spark: SparkSession, checkpoint_dir: str) -> str:
     """The id of the run that these checkpoints belong to.
 
@@ -79,7 +94,7 @@ def live_events_batch_writer(path: str, run_id: str):
 
 def read_live_events(spark: SparkSession, path: str) -> DataFrame:
     cols = [f.name for f in LIVE_EVENTS_SCHEMA.fields if f.name != "ingest_date"]
-    return spark.read.schema(LIVE_EVENTS_SCHEMA).parquet(path).select(*cols)
+    return read_live_table(spark, path, LIVE_EVENTS_SCHEMA, "ingest_date").select(*cols)
 
 
 def expire_live_events(spark: SparkSession, path: str, now: Column, ttl_hours: int = 24) -> list:
@@ -90,7 +105,7 @@ def expire_live_events(spark: SparkSession, path: str, now: Column, ttl_hours: i
     the shared checkpoint folder) before the date's folder is overwritten,
     so the table is never overwritten while it is being read.
     """
-    table = spark.read.schema(LIVE_EVENTS_SCHEMA).parquet(path)
+    table = read_live_table(spark, path, LIVE_EVENTS_SCHEMA, "ingest_date")
     cutoff = now - F.make_interval(hours=F.lit(ttl_hours))
     # One row per affected ingest date: bounded by the days the table spans.
     # Later dates hold no such rows and are not read.
@@ -101,22 +116,28 @@ def expire_live_events(spark: SparkSession, path: str, now: Column, ttl_hours: i
         keep = checkpointed(retain(part, now, ttl_hours).drop("ingest_date"))
         (keep.write.mode("overwrite").partitionBy("run_id", "batch_id")
          .parquet(f"{path.rstrip('/')}/ingest_date={d.isoformat()}"))
+        forget_copy(spark, path, d)
     return dates
 
 
 def window_batch_writer(path: str, run_id: str):
     """``foreachBatch`` callback for update-mode window aggregates: each
-    batch's changed windows are stored under its run and batch id."""
+    batch's changed windows are stored under their date, its run and batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("bigint")})
-        (stamped.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(path))
+        write_windows(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, run_id)
     return write
 
 
+def write_windows(windows: DataFrame, path: str, run_id: str = "replay") -> None:
+    """Write windows (with ``batch_id``); a repeated batch replaces its own."""
+    stamped = windows.withColumns({"window_date": F.to_date("window_start"), "run_id": F.lit(run_id)})
+    (stamped.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("window_date", "run_id", "batch_id").parquet(path))
+
+
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """The upserted window table: per (state, window_start) the row of the latest run's latest batch."""
-    raw = spark.read.parquet(path)
+    raw = read_live_table(spark, path, LIVE_WINDOWS_SCHEMA, "window_date").drop("window_date")
     version = ["run_id", "batch_id"]
     cols = [c for c in raw.columns if c not in version]
     best = raw.groupBy(F.col("state").alias("_s"), F.col("window_start").alias("_w")).agg(

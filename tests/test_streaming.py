@@ -5,14 +5,15 @@ All messages below are made up for the test.
 
 import json
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from crashlens.operators import events as ev
 from crashlens.plans import live
 from crashlens.schemas import MESSAGE_SCHEMA, ROAD_FLAGS
-from crashlens.streaming import pipeline, sinks
+from crashlens.streaming import pipeline, sinks, upkeep
 
 START = datetime(2026, 7, 1, 12, 0, 0, tzinfo=timezone.utc)
 
@@ -176,3 +177,49 @@ def test_stream_overlays_observed_weather(spark):
     assert live["T-1"]["weather"] == "Snow" and live["T-1"]["is_night"] is True
     assert live["T-1"]["weather_source"] == "open-meteo"
     assert live["T-4"]["weather_source"] == "historic"
+
+
+def test_merging_closed_dates_changes_no_row(spark):
+    root = tempfile.mkdtemp(prefix="crashlens-merge-")
+    batch = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
+    rows = ev.live_event_rows(ev.standin_risk(ev.decode_events(batch)))
+    path = f"{root}/live"
+    write = sinks.live_events_batch_writer(path, "run-1")
+    for minute in range(4):
+        write(rows.where(F.minute("ingested_at") == minute), minute)
+    next_day = rows.limit(2).withColumn("ingested_at", F.lit(datetime(2026, 7, 2, 1, tzinfo=timezone.utc)))
+    write(next_day, 9)
+
+    def read():
+        return sorted(map(repr, sinks.read_live_events(spark, path).collect()))
+
+    def merge():
+        done = upkeep.merge_closed_dates(spark, path, sinks.LIVE_EVENTS_SCHEMA, "ingest_date", date(2026, 7, 2)).collect()
+        return {r["date"].day: (r["table_rows"], r["files_before"], r["files_after"]) for r in done}
+
+    before = read()
+    first = merge()
+    assert first[1][0] == 7 and first[1][1] >= 4 and first[1][2] == 1 and first[2][1] == first[2][2]
+    assert read() == before
+    files = {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    assert merge()[1] == (7, 1, 1)
+    assert {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")} == files
+    # A repeated trigger replaces its own rows, here with one row less; the next run merges them again.
+    again = rows.where(F.minute("ingested_at") == 1).limit(1)
+    write(again, 1)
+    assert len(read()) == len(before) - 1
+    assert merge()[1][0] == 6 and merge()[1] == (6, 1, 1) and len(read()) == len(before) - 1
+    # Expired rows do not come back from the merged copy.
+    now = F.lit(datetime(2026, 7, 2, 12, 1, 30, tzinfo=timezone.utc))
+    left = rows.where("ingested_at >= timestamp'2026-07-01 12:01:30'").count() + 2
+    sinks.expire_live_events(spark, path, now, ttl_hours=24)
+    assert len(read()) in (left, left - 1)
+    assert sinks.read_live_events(spark, path).where("ingested_at < timestamp'2026-07-01 12:01:30'").count() == 0
+
+
+def test_both_live_tables_are_merged(spark, base_dir):
+    done = {(r["table_name"], str(r["date"])): r for r in live.live_table_compaction(spark, base_dir).collect()}
+    assert set(done) == {("live_events", "2026-07-01"), ("live_windows", "2026-07-01")}
+    assert done["live_events", "2026-07-01"]["table_rows"] == live.scored_event_sink(spark, base_dir).count()
+    assert done["live_windows", "2026-07-01"]["table_rows"] == live.live_window_risk(spark, base_dir).count()
+    assert all(r["files_before"] > 100 and r["files_after"] == 1 for r in done.values())
