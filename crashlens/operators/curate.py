@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.parsing import parse_double, parse_flag, parse_int, parse_wall_clock
 from crashlens.functions.timefeat import with_time_features
 from crashlens.functions.weather import weather_bucket
-from crashlens.schemas import CURATED_COLUMNS, ROAD_FLAGS, SEVERE_MIN
+from crashlens.schemas import CURATED_COLUMNS, ROAD_FLAGS
 
 
 def type_incidents(raw: DataFrame) -> DataFrame:
@@ -128,11 +128,6 @@ def ingest_audit(raw: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
-def severe_flag(col: str = "severity"):
-    """1 when the severity is a severe outcome (3 or more), else 0."""
-    return F.when(F.col(col) >= SEVERE_MIN, F.lit(1)).otherwise(F.lit(0))
-
-
 # DuckDB statement of the curated table over a view ``accident_records``,
 # used by the tests to check ``curate``.  Ties left after the four documented
 # keys are broken by the remaining columns, NULL first, as ``dedupe_incidents``

@@ -6,7 +6,6 @@ counts items and mines conditional trees per item group across the cluster.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -86,8 +85,3 @@ def severe_rules(baskets: DataFrame, min_support: float = 0.005, min_confidence:
         F.round("support", 5).alias("support"),
         "rule",
     )
-
-
-def min_count(n: int, min_support: float) -> int:
-    """The frequency threshold FP-Growth applies: ceil(min_support * N)."""
-    return int(math.ceil(min_support * n))

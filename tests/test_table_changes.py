@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.functions.geo import from_geojson, geojson_point
 from crashlens.operators import documents as dc
 from crashlens.operators.reports import leaderboard
 from crashlens.schemas import RAW_COLUMNS
@@ -129,3 +130,14 @@ def test_csv_rows_do_not_depend_on_the_columns_read(spark):
         out.write("\n".join(lines) + "\n")
     raw = read_raw_csv(spark, folder)
     assert len(raw.collect()) == len(raw.select(RAW_COLUMNS[0]).collect()) == raw.count() == 1
+
+
+def test_sql_over_given_tables(spark):
+    got = catalog.run_sql(spark, "SELECT count(*) AS n FROM a JOIN b USING (id)", a=spark.range(5), b=spark.range(3, 9))
+    assert got.first()["n"] == 2
+
+
+def test_points_survive_their_geojson_form(spark):
+    points = spark.createDataFrame([(34.5, -118.25), (None, None)], "lat double, lng double")
+    back = from_geojson(points.select(geojson_point("lat", "lng").alias("location")))
+    assert [(r["lat"], r["lng"]) for r in back.collect()] == [(34.5, -118.25), (None, None)]
