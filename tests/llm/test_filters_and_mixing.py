@@ -1,6 +1,7 @@
 """URL rules, quality rules and source mixing."""
 
 import math
+import re
 
 import pytest
 from llm.rows import DOCS, PROSE, documents
@@ -76,6 +77,22 @@ def test_rules_together_stay_within_the_limit(spark):
     assert any(cutoffs[n] is not None and cutoffs[n] < 0.9 for n in names)
 
 
+def test_counts_of_words_symbols_and_lines(spark):
+    # Made-up texts with repeated lines and windows.
+    odd = ["a b c d e f a b c d e\n x\n\nx\n x\n", "# $5 100% <b>|&*\n#\n#", "é ß\x0b日本 語 " * 9, "\n\n \n"]
+    texts = [d[1] for d in DOCS] + odd
+    docs = documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])
+    for r in quality.measure_texts(docs).collect():
+        text = texts[r.doc.doc_id] or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(found), sum(map(len, found)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)),
+            len(repeated))
+
+
 def test_odd_texts_are_measured(spark):
     rows = quality.measure_texts(documents(spark)).select("doc.doc_id", "n_words", "n_repeat_words").collect()
     assert len(rows) == len(DOCS)
