@@ -5,7 +5,9 @@
     python -m crashlens line-report --input LINES --output DIR --grouping weather|state|city|hour|state-hour
     python -m crashlens top-streets --input LINES --output DIR [--top-n 25] [--min-count 20]
     python -m crashlens hotspots --curated CURATED --output DIR [--k 0] [--candidates 50,100,150,200]
-    python -m crashlens severity-tree --curated CURATED --output DIR [--max-depth 10] [--tune] [--fraction 1.0]
+    python -m crashlens hexagons --curated CURATED --output DIR
+    python -m crashlens same-accidents --curated CURATED --output DIR
+    python -m crashlens severity-tree --curated CURATED --output DIR [--max-depth 10] [--tune] [--calibrate] [--fraction 1.0]
     python -m crashlens forecast --curated CURATED --output DIR [--top-cities 25] [--test-days 90]
     python -m crashlens rules --curated CURATED --output DIR [--min-support 0.005] [--min-confidence 0.2]
     python -m crashlens stats --curated CURATED --output DIR
@@ -24,7 +26,6 @@ import sys
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from crashlens.operators import curate as cur
@@ -35,6 +36,8 @@ from crashlens.operators import rules as ru
 from crashlens.operators import series as se
 from crashlens.operators import severity as sv
 from crashlens.operators import stats as st
+from crashlens.operators.hexagons import hexagon_trend
+from crashlens.operators.same_accident import same_accident_reports
 from crashlens.operators.sampling import sample_rows
 from crashlens.operators.weather_obs import normalize_weather
 from crashlens.plans import publish, reports_docs
@@ -74,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--min-count", type=int, default=20)
     a.add_argument("--overwrite", action="store_true")
 
-    for name in ("hotspots", "severity-tree", "forecast", "rules", "stats"):
+    for name in ("hotspots", "hexagons", "same-accidents", "severity-tree", "forecast", "rules", "stats"):
         a = sub.add_parser(name)
         a.add_argument("--curated", required=True)
         a.add_argument("--output", required=True)
@@ -86,6 +89,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "severity-tree":
             a.add_argument("--max-depth", type=int, default=10)
             a.add_argument("--tune", action="store_true")
+            a.add_argument("--calibrate", action="store_true", help="keep a quarter of the training part for calibration")
             a.add_argument("--fraction", type=float, default=1.0)
         if name == "forecast":
             a.add_argument("--top-cities", type=int, default=25)
@@ -155,7 +159,7 @@ def main(argv: list[str] | None = None) -> int:
             F.col("accidents").cast("string"), F.format_string("%.4f", "avg_severity"),
             F.format_string("%.4f", "severe_ratio"), F.concat_ws("|", "street", "city", "state")).alias("line"))
         catalog.export_report(lines, out, args.overwrite)
-    elif args.job in ("hotspots", "severity-tree", "forecast", "rules", "stats"):
+    elif args.job in ("hotspots", "hexagons", "same-accidents", "severity-tree", "forecast", "rules", "stats"):
         curated = read_curated(spark, args.curated)
         if args.job == "hotspots":
             points = curated.select("id", "lat", "lng", "severity", "city", "state", "street")
@@ -168,6 +172,10 @@ def main(argv: list[str] | None = None) -> int:
             model, assigned = hs.cluster_points(points, k)
             model.write().overwrite().save(f"{out}/model")
             publish.publish_hotspots(assigned, out, run_id, at, args.min_accidents)
+        elif args.job == "hexagons":
+            publish.publish_hexagons(hexagon_trend(curated), out, run_id, at)
+        elif args.job == "same-accidents":
+            catalog.replace_view(same_accident_reports(curated), f"{out}/same_accidents", run_id, at)
         elif args.job == "severity-tree":
             if args.fraction < 1.0:
                 curated = sample_rows(curated, args.fraction)
@@ -177,8 +185,13 @@ def main(argv: list[str] | None = None) -> int:
             if args.tune:
                 depth, min_rows, _ = max(sv.tune_tree(train, weights), key=lambda g: g[2])
                 parameters = {"max_depth": depth, "min_instances": min_rows}
+            calibration = None
+            if args.calibrate:
+                train, held = sv.split_by_id(train, 0.75, seed=12)
             model = sv.train_tree(train, weights, **parameters)
-            publish.publish_severity_model(model, test, f"{out}/model", out, run_id, at)
+            if args.calibrate:
+                calibration = sv.fit_calibration(sv.with_risk_score(sv.predict(model, held)))
+            publish.publish_severity_model(model, test, f"{out}/model", out, run_id, at, calibration)
         elif args.job == "forecast":
             split = se.with_split(checkpointed(se.lag_features(se.fill_calendar(
                 se.top_place_daily_counts(curated, args.top_cities)))), args.test_days)
@@ -201,10 +214,10 @@ def main(argv: list[str] | None = None) -> int:
 
         stream = pipeline.read_event_stream(spark, args.source, fmt=args.format, topic=args.topic,
                                             starting_offsets=args.starting_offsets)
-        model = PipelineModel.load(args.model) if args.model else None
+        model, calibration = sv.load_model(args.model) if args.model else (None, None)
         queries = pipeline.start_live_pipeline(stream, out, args.checkpoints, model=model,
                                                threshold=args.alert_threshold,
-                                               trigger={"processingTime": args.trigger})
+                                               trigger={"processingTime": args.trigger}, calibration=calibration)
         spark.streams.awaitAnyTermination()
         for q in queries:
             q.stop()

@@ -8,11 +8,13 @@ feature column is collected.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,6 +186,55 @@ def with_risk_score(pred: DataFrame) -> DataFrame:
     })
 
 
+def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The rising function from ``p_severe`` to the share of severe incidents, fitted on scored rows.
+
+    The rows must not have trained the model.  They are counted per score
+    first: a tree has no more scores than leaves, so the fit, which Spark
+    ends on one machine, stays small.
+    """
+    severe = (F.col("severity") >= SEVERE_MIN).cast("double")
+    counts = scored.where(severe.isNotNull()).groupBy("p_severe").agg(
+        F.avg(severe).alias("severe"), F.count("*").cast("double").alias("n"))
+    return IsotonicRegression(featuresCol="p_severe", labelCol="severe", weightCol="n",
+                              predictionCol="probability_severe").fit(counts)
+
+
+def save_model(model: PipelineModel, path: str, calibration: IsotonicRegressionModel | None = None) -> None:
+    """Save a severity model, with its calibration in the same folder."""
+    model.write().overwrite().save(path)
+    if calibration is not None:
+        calibration.write().save(f"{path}/calibration")
+
+
+def load_model(path: str) -> tuple[PipelineModel, IsotonicRegressionModel | None]:
+    """A saved severity model and its calibration, None for a model saved without."""
+    model = PipelineModel.load(path)
+    try:
+        return model, IsotonicRegressionModel.load(f"{path}/calibration")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return model, None
+
+
+def calibration_bins(calibrated: DataFrame, bins: int = 10) -> DataFrame:
+    """Raw and calibrated probabilities against what happened, per bin of the calibrated one.
+
+    The errors are mean squared differences from the outcome (Brier scores).
+    """
+    severe = (F.col("severity") >= SEVERE_MIN).cast("double")
+    at = F.least(F.floor(F.col("probability_severe") * bins), F.lit(bins - 1)).cast("int")
+    return calibrated.groupBy(at.alias("bin")).agg(
+        F.count("*").alias("test_rows"),
+        F.sum(severe).cast("bigint").alias("severe_rows"),
+        F.avg("p_severe").alias("raw_mean"),
+        F.avg("probability_severe").alias("calibrated_mean"),
+        F.avg((F.col("p_severe") - severe) ** 2).alias("raw_error"),
+        F.avg((F.col("probability_severe") - severe) ** 2).alias("calibrated_error"),
+    )
+
+
 def tune_tree(train: DataFrame, weights: DataFrame, depths=(6, 10, 14), min_rows=(5, 20, 100),
               seed: int = 11, parallelism: int = 2) -> list[tuple[int, int, float]]:
     """Weighted F1 on a validation split for every grid point.

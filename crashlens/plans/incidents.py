@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import curate as cur
 from crashlens.operators import lines as ln
 from crashlens.operators import reports as rep
+from crashlens.operators.same_accident import same_accident_reports as group_reports
 from crashlens.schemas import RAW_COLUMNS
 from crashlens.session import work_path
 from crashlens.sources.tables import read_curated, read_table, write_curated
@@ -168,6 +169,11 @@ def city_modal_street(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.modal_value(curated(spark, base_dir), ["city", "state"], "street")
 
 
+def same_accident_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The accident that each curated incident reports, so that every accident can be counted once."""
+    return group_reports(curated(spark, base_dir))
+
+
 def sample_incidents(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     from crashlens.operators.sampling import sample_rows
 

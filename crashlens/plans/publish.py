@@ -8,6 +8,7 @@ earlier days and other models stay.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,10 +67,16 @@ def publish_hotspots(assigned: DataFrame, out: str, run_id: str, at: str, min_ac
     catalog.replace_view(located, f"{out}/hotspots", run_id, at)
 
 
-def publish_severity_model(model: PipelineModel, test: DataFrame, location: str, out: str, run_id: str,
-                           at: str) -> None:
-    """Save the severity model at ``location`` and upsert its row in the models table."""
-    model.write().overwrite().save(location)
+def publish_hexagons(trend: DataFrame, out: str, run_id: str, at: str) -> None:
+    """Replace the yearly hotspots on the hexagon grid, each with its centre as a GeoJSON point."""
+    located = trend.withColumn("location", geojson_point("lat", "lng")).drop("lat", "lng")
+    catalog.replace_view(located, f"{out}/hexagon_trend", run_id, at)
+
+
+def publish_severity_model(model: PipelineModel, test: DataFrame, location: str, out: str, run_id: str, at: str,
+                           calibration: IsotonicRegressionModel | None = None) -> None:
+    """Save the severity model (and its calibration) at ``location`` and upsert its row in the models table."""
+    sv.save_model(model, location, calibration)
     _publish_model(severity_model_row(model, test), location, out, run_id, at)
 
 

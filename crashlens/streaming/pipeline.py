@@ -13,6 +13,7 @@ each resumes independently after a restart:
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,12 +54,18 @@ def read_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", to
     return reader.format(fmt).load(source)
 
 
-def score_events(decoded: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+def score_events(decoded: DataFrame, model: PipelineModel | None = None,
+                 calibration: IsotonicRegressionModel | None = None) -> DataFrame:
     """Risk scores of decoded events: the saved severity pipeline when given
-    (loaded once, applied to every micro-batch), else the rule-based score."""
+    (loaded once, applied to every micro-batch), else the rule-based score.
+
+    With the model's calibration, ``p_severe`` is the calibrated probability;
+    ``risk_score`` stays as it is, and so do the thresholds of alerts."""
     if model is None:
         return ev.standin_risk(decoded)
     scored = sv.with_risk_score(model.transform(decoded.withColumn("severity", F.col("severity_actual"))))
+    if calibration is not None:
+        scored = calibration.transform(scored).drop("p_severe").withColumnRenamed("probability_severe", "p_severe")
     return scored.withColumn("p_severe", F.round("p_severe", 4)).drop(
         "features", "rawPrediction", "probability", "prediction", "label", "severity", "bucket_idx",
         *[c for c in scored.columns if c.startswith("f_")],
@@ -68,7 +75,8 @@ def score_events(decoded: DataFrame, model: PipelineModel | None = None) -> Data
 def start_live_pipeline(messages: DataFrame, out_dir: str, checkpoint_dir: str, model: PipelineModel | None = None,
                         threshold: float = ev.HIGH_RISK, trigger: dict | None = None, window: str = "1 minute",
                         delay: str = "2 minutes", alerts_sink: dict | None = None,
-                        observations: DataFrame | None = None, ttl_seconds: int = 900) -> list[StreamingQuery]:
+                        observations: DataFrame | None = None, ttl_seconds: int = 900,
+                        calibration: IsotonicRegressionModel | None = None) -> list[StreamingQuery]:
     """Start the three sinks; returns their queries.
 
     With ``observations`` (the static observation table), fresh observed
@@ -88,7 +96,7 @@ def start_live_pipeline(messages: DataFrame, out_dir: str, checkpoint_dir: str,
     decoded = ev.decode_events(messages, keep=("topic",))
     if observations is not None:
         decoded = overlay_weather(decoded, observations, ttl_seconds)
-    scored = score_events(decoded, model)
+    scored = score_events(decoded, model, calibration)
     base = out_dir.rstrip("/")
     cp = checkpoint_dir.rstrip("/")
     run_id = sinks.checkpoint_run(messages.sparkSession, cp)

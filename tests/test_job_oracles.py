@@ -15,6 +15,8 @@ CASES = [
     (forecast, "naive_forecast_error"),
     (models, "accidents_near_probes"),
     (models, "severity_feature_table"),
+    (models, "hexagon_hotspot_trend"),
+    (models, "live_feature_drift"),
     (live, "event_stream_decode"),
     (live, "live_window_risk"),
     (live, "high_risk_alerts"),
