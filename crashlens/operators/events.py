@@ -207,7 +207,8 @@ def high_risk_alerts(scored: DataFrame, threshold: float = HIGH_RISK) -> DataFra
     """One alert message per event at or above the threshold (late rows and replays too)."""
     hot = scored.where(F.col("risk_score") >= threshold)
     value = F.to_json(F.struct("id", "event_time", "city", "state", "street", "lat", "lng", "weather_bucket",
-                               "predicted_severity", "risk_score"), {"ignoreNullFields": "false"})
+                               "predicted_severity", "risk_score"),
+                      {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return hot.select(
         "kafka_partition", "msg_offset", alerts_topic(F.col("topic")).alias("topic"),
         F.col("state").alias("msg_key"), "id", "event_time", "risk_score", value.alias("value"),

@@ -17,7 +17,7 @@ from crashlens.operators import weather_obs as wo
 from crashlens.plans.incidents import accident_records
 from crashlens.session import work_path
 from crashlens.sources.tables import read_table
-from crashlens.streaming import pipeline, sinks, upkeep
+from crashlens.streaming import notify, pipeline, sinks, upkeep
 
 REPLAY_NOW = "2026-07-01 23:30:00"
 STREAM_START = "2026-07-01 12:00:00"
@@ -90,6 +90,18 @@ def high_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.high_risk_alerts(scored_events(spark, base_dir)).drop("value")
 
 
+def alert_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow the topic's alerts as a stream, deliver a notification for each city's burst of alerts,
+    and return the notifications as they stand in the end."""
+    topic = pipeline.read_event_stream(spark, f"{base_dir.rstrip('/')}/event_messages.parquet*")
+    alerts = ev.high_risk_alerts(ev.standin_risk(ev.decode_events(topic, keep=("topic",))))
+    out = work_path(spark, "notifications")
+    notify.start_notifications(
+        alerts, out, work_path(spark, "notifying"), notify.message_channel({"path": f"{out}/messages"}),
+        trigger={"availableNow": True}).awaitTermination()
+    return notify.read_notifications(spark, out)
+
+
 def live_events_table(spark: SparkSession, base_dir: str, path: str | None = None) -> str:
     """Write the live-events table as the stream's sink would (one partition
     per ingest date and micro-batch) and return its location."""
@@ -271,6 +283,23 @@ SELECT kafka_partition, msg_offset, regexp_replace(topic, '^(.*\\.)?[^.]*$', '\\
 FROM scored WHERE risk_score >= 70
 """
 
+ALERT_NOTIFICATIONS_SQL = _DECODED_SQL.rstrip() + """, alerts AS (
+  SELECT DISTINCT id, event_time, city, state, street, lat, lng, weather_bucket, severity_actual, risk_score
+  FROM scored WHERE risk_score >= 70
+), marked AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER (PARTITION BY state, city ORDER BY event_time)
+                     <= INTERVAL 10 MINUTE, false) AS follows
+  FROM alerts
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT follows) OVER (PARTITION BY state, city ORDER BY event_time
+                                                      ROWS UNBOUNDED PRECEDING) AS burst
+  FROM marked
+)
+SELECT state, city, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS alerts,
+       max(risk_score) AS max_risk
+FROM numbered GROUP BY state, city, burst
+"""
+
 LIVE_KPIS_SQL = _DECODED_SQL + """
 SELECT count(*) AS events, avg(risk_score) AS avg_risk, count(*) FILTER (WHERE risk_score >= 70) AS high_risk,
        count(DISTINCT state) AS states

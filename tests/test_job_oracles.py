@@ -20,6 +20,7 @@ CASES = [
     (live, "event_stream_decode"),
     (live, "live_window_risk"),
     (live, "high_risk_alerts"),
+    (live, "alert_notifications"),
     (live, "live_kpis"),
     (live, "top_live_events"),
     (live, "live_state_rollup"),
