@@ -13,6 +13,7 @@
     python -m crashlens stats --curated CURATED --output DIR
     python -m crashlens reports --docs DOCS --changes CHANGES --output NEW_VERSION
     python -m crashlens live --source SRC --output DIR --checkpoints DIR [--format kafka|parquet] [--topic T]
+    python -m crashlens notify --source SRC --output DIR --checkpoints DIR [--topic T] [--notify-topic T]
     python -m crashlens publish --input RAW (--brokers HOSTS [--topic T] | --output DIR) [--limit 0] [--live-weather REPLIES]
     python -m crashlens daily --tables DIR --output DIR
 
@@ -115,6 +116,15 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--trigger", default="5 seconds")
     a.add_argument("--starting-offsets", default="latest")
 
+    a = sub.add_parser("notify")
+    a.add_argument("--source", required=True, help="brokers that carry the alerts")
+    a.add_argument("--topic", default="incidents.alerts")
+    a.add_argument("--notify-topic", help="topic for the notifications; without it they go to files below the output")
+    a.add_argument("--output", required=True)
+    a.add_argument("--checkpoints", required=True)
+    a.add_argument("--trigger", default="1 minute")
+    a.add_argument("--gap-minutes", type=int, default=10)
+
     a = sub.add_parser("publish")
     a.add_argument("--input", required=True)
     a.add_argument("--format", default="csv", choices=["csv", "parquet"])
@@ -221,6 +231,15 @@ def main(argv: list[str] | None = None) -> int:
         spark.streams.awaitAnyTermination()
         for q in queries:
             q.stop()
+    elif args.job == "notify":
+        from crashlens.streaming import notify, pipeline
+
+        alerts = pipeline.read_event_stream(spark, args.source, fmt="kafka", topic=args.topic)
+        sink = {"path": f"{out}/messages"} if not args.notify_topic else {
+            "format": "kafka", "topic": args.notify_topic, "kafka.bootstrap.servers": args.source}
+        notify.start_notifications(
+            alerts.withColumnRenamed("msg_value", "value"), out, args.checkpoints, notify.message_channel(sink),
+            {"processingTime": args.trigger}, args.gap_minutes).awaitTermination()
     elif args.job == "publish":
         from crashlens.plans.live import publish_export
 
