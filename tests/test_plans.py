@@ -1,5 +1,6 @@
 """Physical plans: pruning, top-k, per-group limits, no Python and no cartesian products."""
 
+from crashlens.operators import hotspots as hs
 from crashlens.operators import reports as rep
 from crashlens.plans import incidents, live, models, statistics
 from crashlens.session import work_path
@@ -39,3 +40,18 @@ def test_no_python_and_no_cartesian_products(spark, base_dir):
         text = plan(df)
         assert "EvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_cells_around_probes_are_not_broadcast(spark, base_dir, monkeypatch):
+    plans, store = [], hs.checkpointed
+
+    def stored(df):
+        plans.append(plan(df))
+        return store(df)
+
+    monkeypatch.setattr(hs, "checkpointed", stored)
+    # The cells of a probe are hundreds of rows, so neither side of their joins may go to every machine.
+    plans.append(plan(models.accidents_near_probes(spark, base_dir)))
+    on_cells = [line for text in plans for line in text.splitlines() if "Join [" in line and "cell#" in line]
+    assert len(on_cells) == 3
+    assert all("SortMergeJoin" in line for line in on_cells)
