@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.geo import haversine_km, neighbour_cells, point_cell
@@ -29,39 +29,51 @@ def same_accident_reports(incidents: DataFrame) -> DataFrame:
     of copies never gives pairs; only different places and times of
     neighbouring cells are compared.
     """
-    seconds = F.unix_seconds(F.col("start_time").cast("timestamp"))
-    quarter = F.floor(seconds / F.lit(60 * MAX_MINUTES))
-    small = point_cell("lat", "lng", SMALL_CELL_DEG)
-    known = seconds.isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    # The precise time decides the distance in time; whole seconds only choose the cells.
-    placed = checkpointed(incidents.select(
-        "id", "start_time", "lat", "lng",
-        F.when(known, F.struct(quarter.alias("quarter"), small["cy"].alias("cy"), small["cx"].alias("cx"))).alias("cell"),
-    ))
-    located = placed.where(F.col("cell").isNotNull())
-    accidents = _components(_linked_cells(located))
-    grouped = located.join(accidents, "cell", "left").select("id", F.coalesce("accident", "cell").alias("accident"))
-    totals = grouped.groupBy("accident").agg(F.min("id").alias("accident_id"), F.count("*").alias("reports"))
-    alone = placed.where(F.col("cell").isNull()).select("id", F.col("id").alias("accident_id"), F.lit(1).alias("reports"))
-    return grouped.join(totals, "accident").select("id", "accident_id", "reports").union(alone)
-
-
-def _linked_cells(placed: DataFrame) -> DataFrame:
-    """Pairs of different small cells (``node``, ``other``) with an incident each that are linked, both ways round."""
-    points = placed.select("cell", "start_time", "lat", "lng").distinct()
+    placed = checkpointed(incidents.select("id", "start_time", "lat", "lng"))
+    known = F.col("start_time").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    located = placed.where(known)
+    named = located.select("id", _small_cell("start_time", "lat", "lng").alias("cell"))
+    cells = named.groupBy("cell").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    # Few cells are linked to others; the rest are accidents of their own.
+    linked = checkpointed(cells.join(_components(_linked_cells(located)), "cell"))
+    totals = linked.groupBy("accident").agg(F.min("first_id").alias("accident_id"), F.sum("n").alias("reports"))
+    linked = linked.join(totals, "accident").select("cell", "accident_id", "reports")
+    accidents = cells.join(linked, "cell", "left").select(
+        "cell", F.coalesce("accident_id", "first_id").alias("accident_id"), F.coalesce("reports", "n").alias("reports"))
+    alone = placed.where(~known).select("id", F.col("id").alias("accident_id"), F.lit(1).alias("reports"))
+    return named.join(accidents, "cell").select("id", "accident_id", "reports").union(alone)
+
+
+def _small_cell(time: str, lat: str, lng: str) -> Column:
+    """The small cell of space and quarter of an hour that a time and place lie in."""
+    quarter = F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / F.lit(60 * MAX_MINUTES))
+    small = point_cell(lat, lng, SMALL_CELL_DEG)
+    return F.struct(quarter.alias("quarter"), small["cy"].alias("cy"), small["cx"].alias("cx"))
+
+
+def _linked_cells(located: DataFrame) -> DataFrame:
+    """Pairs of different small cells (``node``, ``other``) with an incident each that are linked, both ways round.
+
+    Each time and place is sent to every large cell and hour that it reaches,
+    so only the bare numbers travel: the large cell and hour as one hash,
+    and no small cells, which follow from the time and place.
+    """
+    points = located.select("start_time", "lat", "lng").distinct()
     later = F.col("start_time") + F.make_dt_interval(mins=F.lit(MAX_MINUTES))
     hours = F.array_distinct(F.array(F.date_trunc("hour", "start_time"), F.date_trunc("hour", later)))
-    first = points.select(
-        F.col("cell").alias("node"), F.col("start_time").alias("time"), later.alias("until"),
-        F.struct("lat", "lng").alias("place"), F.explode(hours).alias("hour"),
-    ).withColumn("area", F.explode(neighbour_cells("place.lat", "place.lng", MAX_KM, LARGE_CELL_DEG)))
+    first = points.withColumn("hour", F.explode(hours)).withColumn(
+        "area", F.explode(neighbour_cells("lat", "lng", MAX_KM, LARGE_CELL_DEG))
+    ).select(F.xxhash64("hour", "area").alias("key"), F.col("start_time").alias("time"),
+             F.col("lat").alias("from_lat"), F.col("lng").alias("from_lng"))
     second = points.select(
-        F.col("cell").alias("other"), "start_time", "lat", "lng", F.date_trunc("hour", "start_time").alias("hour"),
-        point_cell("lat", "lng", LARGE_CELL_DEG).alias("area"))
-    links = first.join(second, ["hour", "area"]).where(
-        (F.col("node") != F.col("other")) & F.col("start_time").between(F.col("time"), F.col("until"))
-        & (haversine_km("place.lat", "place.lng", "lat", "lng") <= MAX_KM)
-    ).select("node", "other").distinct()
+        F.xxhash64(F.date_trunc("hour", "start_time"), point_cell("lat", "lng", LARGE_CELL_DEG)).alias("key"),
+        "start_time", "lat", "lng")
+    # Spark's size estimates leave out how many cells a place reaches, so neither side may be broadcast.
+    links = first.hint("merge").join(second, "key").where(
+        F.col("start_time").between(F.col("time"), F.col("time") + F.make_dt_interval(mins=F.lit(MAX_MINUTES)))
+        & (haversine_km("from_lat", "from_lng", "lat", "lng") <= MAX_KM)
+    ).select(_small_cell("time", "from_lat", "from_lng").alias("node"), _small_cell("start_time", "lat", "lng").alias("other"))
+    links = links.where(F.col("node") != F.col("other")).distinct()
     return checkpointed(links.union(links.select("other", "node")).distinct())
 
 

@@ -4,6 +4,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
+from crashlens.operators import same_accident
 from crashlens.operators.same_accident import same_accident_reports
 
 SCHEMA = "id string, start_time timestamp_ntz, lat double, lng double"
@@ -60,3 +61,22 @@ def test_long_chains_copies_and_missing_places(spark):
     assert {got[r[0]] for r in chain} == {("C00", 40)} and {got[r[0]] for r in copies} == {("B000", 300)}
     assert all(got[i] == (i, 1) for i in ("D1", "D2", "E1", "E2"))
     assert _groups(spark, []) == []
+
+
+def test_only_bare_numbers_travel_to_the_neighbouring_cells(spark, monkeypatch):
+    plans, store = [], same_accident.checkpointed
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution())
+        return store(df)
+
+    monkeypatch.setattr(same_accident, "checkpointed", stored)
+    same_accident_reports(spark.createDataFrame([("a", datetime(2022, 1, 1, 8), 30.0, -97.0)], SCHEMA))
+    pairs = next(p for p in plans if "from_lat" in p.executedPlan().toString())
+    # Every place is repeated for each cell that it reaches, so its rows are kept small and on many machines.
+    assert "BroadcastHashJoin" not in pairs.executedPlan().toString()
+    join = pairs.optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().head()
+    sides = [side.schema() for side in (join.left(), join.right())]
+    assert all(side.length() == 4 and "struct<" not in side.simpleString()[7:] for side in sides)
