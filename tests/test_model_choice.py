@@ -62,3 +62,10 @@ def test_saved_tree_scores_every_incident(spark):
     assert all(r["risk_score"] == pytest.approx(100 * r["p_severe"], abs=0.0501) and 0 <= r["p_severe"] <= 1 for r in scored)
     # The most likely severity is 3 or 4 only if both together are not unlikely, and 1 or 2 only if these are not.
     assert all(r["p_severe"] >= 0.25 if r["predicted_severity"] > 2 else r["p_severe"] <= 0.75 for r in scored)
+
+
+def test_training_reads_only_what_the_models_use(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    train, _, _ = models._train_parts(spark, base)
+    assert set(train.columns) == {"id", "severity", "weather_bucket", *sv.NUMERIC_FEATURES}
+    assert sv.severe_classifiers()["random_forest"].getCacheNodeIds()
