@@ -69,3 +69,18 @@ def test_training_reads_only_what_the_models_use(spark):
     train, _, _ = models._train_parts(spark, base)
     assert set(train.columns) == {"id", "severity", "weather_bucket", *sv.NUMERIC_FEATURES}
     assert sv.severe_classifiers()["random_forest"].getCacheNodeIds()
+
+
+def test_cached_training_rows_are_narrow_and_dealt_by_size(spark, monkeypatch):
+    train, _, weights = models._train_parts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    seen, fit = [], sv.DecisionTreeClassifier.fit
+
+    def fitted(tree, rows):
+        seen.append((rows.columns, rows._jdf.queryExecution().analyzed().toString()))
+        return fit(tree, rows)
+
+    monkeypatch.setattr(sv.DecisionTreeClassifier, "fit", fitted)
+    sv.train_tree(train, weights, max_depth=2)
+    # Files of a stored table fill tasks unevenly.
+    [(columns, plan)] = seen
+    assert columns == ["features", "label", "weight"] and "RebalancePartitions" in plan
