@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crashlens.operators import hotspots as hs
@@ -137,6 +138,19 @@ def test_comparison_of_severe_classifiers(spark, base_dir):
     assert all(r[3:] == (1.0, 1.0, 1.0) for r in sv.compare_severe_models(*known, several))
 
 
+def test_forest_is_judged_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up incidents: those at 20 o'clock are severe.
+    rows = spark.range(200).select(
+        F.when(F.col("id") % 2 == 0, 3).otherwise(2).alias("severity"), F.lit("Clear").alias("weather_bucket"),
+        *(F.when(F.col("id") % 2 == 0, 20).otherwise(5).alias(c) for c in sv.NUMERIC_FEATURES),
+    )
+    forest = sv.severe_classifiers(max_depth=2)["random_forest"]
+    assert sv.compare_severe_models(rows, rows, {"forest": forest}) == [("forest", 200, 100, 1.0, 1.0, 1.0)]
+
+
 def test_forecasts_do_not_depend_on_later_days(spark, tmp_path):
     # Made-up incidents: three places with some every day.
     first, days = date(2022, 1, 1), 130
